@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from voxtally.functions.stats import anomaly_flag, round_half_away, z_score
 from voxtally.functions.timeutil import as_datetime, date_lit, day_of, ts_lit
 
-ONE = F.lit(1)
 ALERT_COLUMNS = (
     "n_last_48h",
     "baseline_daily_mean",
@@ -62,7 +61,7 @@ def group_day_counts(
     lower = min(_midnight(start_day), cut)
     rows = enriched.filter(F.col("created_at") >= ts_lit(lower))
     return rows.groupBy(*keys, day_of(F.col("created_at")).alias("day")).agg(
-        F.count(ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("created_at") >= ts_lit(cut)).alias("n_recent"),
     )
 
@@ -151,9 +150,9 @@ def baseline_stats(
         (F.col("created_at") >= ts_lit(_midnight(start_day)))
         & (F.col("created_at") < ts_lit(_midnight(end_day)))
     )
-    daily = rows.groupBy(*keys, day_of(F.col("created_at")).alias("day")).agg(F.count(ONE).alias("n"))
+    daily = rows.groupBy(*keys, day_of(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
     return daily.groupBy(*keys).agg(
-        F.count(ONE).alias("baseline_days"),
+        F.count(F.lit(1)).alias("baseline_days"),
         F.avg("n").alias("mean_n"),
         F.stddev_pop("n").alias("stddev_n"),
     )
@@ -167,7 +166,7 @@ def recent_counts(
 ) -> DataFrame:
     """Rows per group at or after ``as_of - hours`` (rows after ``as_of`` included)."""
     rows = enriched.filter(F.col("created_at") >= ts_lit(recent_cut(as_of, hours)))
-    return rows.groupBy(*keys).agg(F.count(ONE).alias("n_last_48h"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_last_48h"))
 
 
 def zero_filled_anomalies(
@@ -255,7 +254,7 @@ def anomaly_history(
     recent_days = hours // 24
     day = day_of(F.col("created_at"))
     daily = enriched.groupBy(*keys, day.alias("day")).agg(
-        F.count(ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("created_at") == day.cast("timestamp_ntz")).alias("n_midnight"),
     )
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()

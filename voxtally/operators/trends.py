@@ -11,19 +11,18 @@ from voxtally.functions.labels import cause_label, day_label, urgency_weight
 from voxtally.functions.stats import percent_1dp
 from voxtally.functions.timeutil import as_datetime, day_of, ts_lit
 
-ONE = F.lit(1)
 
 
 def daily_volume(enriched: DataFrame) -> DataFrame:
     """Rows per (calendar day, root cause); only pairs that occur."""
     return enriched.groupBy(day_of(F.col("created_at")).alias("day"), "root_cause").agg(
-        F.count(ONE).alias("n")
+        F.count(F.lit(1)).alias("n")
     )
 
 
 def daily_total(enriched: DataFrame) -> DataFrame:
     """Rows per calendar day across all causes."""
-    return enriched.groupBy(day_of(F.col("created_at")).alias("day")).agg(F.count(ONE).alias("n"))
+    return enriched.groupBy(day_of(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_for_cause(enriched: DataFrame, cause: str = "billing") -> DataFrame:
@@ -34,7 +33,7 @@ def daily_for_cause(enriched: DataFrame, cause: str = "billing") -> DataFrame:
 def trend_series(enriched: DataFrame, cause: str = "billing") -> DataFrame:
     """Daily total and daily count of one cause in one pass (no join of two series)."""
     return enriched.groupBy(day_of(F.col("created_at")).alias("day")).agg(
-        F.count(ONE).alias("total"),
+        F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("root_cause") == cause).alias("cause_n"),
     )
 
@@ -53,7 +52,7 @@ def display_labels(daily: DataFrame) -> DataFrame:
 def root_cause_mix(enriched: DataFrame) -> DataFrame:
     """All-time volume, high-urgency count and percent negative per cause."""
     agg = enriched.groupBy("root_cause").agg(
-        F.count(ONE).alias("total"),
+        F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("urgency") == "high").alias("high_urgency_count"),
         F.count_if(F.col("sentiment") == "negative").alias("_negative"),
     )
@@ -79,6 +78,6 @@ def pain_score(
     cut = as_datetime(as_of) - dt.timedelta(days=days)
     recent = enriched.filter(F.col("created_at") >= ts_lit(cut))
     return recent.groupBy(*keys).agg(
-        F.count(ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.sum(urgency_weight(F.col("urgency"))).cast("long").alias("pain_score"),
     )
