@@ -280,3 +280,82 @@ def planted_spike_check(spark: SparkSession, root: str, as_of: str = REPORT_AS_O
     tagged = tagging.tag_offline(rows, tables.read_catalog(spark, root))
     e = enrich.enriched_feedback(tagged.select(*tables.FEEDBACK.fieldNames()), tagged)
     return an.detect_anomalies(e, as_of)
+
+
+# ------------------------------------------------------------------ warehouse and files
+
+
+def upsert_feedback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the validated feed into feedback; writes the new table and returns it as written."""
+    from voxtally.sources import warehouse
+    from voxtally.sources.storage import new_run_dir
+
+    path = out or f"{new_run_dir(spark, 'upsert-feedback')}/feedback"
+    warehouse.upsert_feedback(tables.read_feedback(spark, root), valid_feed(spark, root)).write.parquet(path)
+    return spark.read.schema(tables.FEEDBACK).parquet(path)
+
+
+def upsert_tags(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
+    """Upsert offline-tagged feed rows into feedback_tags; writes the new table and returns it."""
+    from voxtally.sources import warehouse
+    from voxtally.sources.storage import new_run_dir
+
+    path = out or f"{new_run_dir(spark, 'upsert-tags')}/feedback_tags"
+    new_tags = warehouse.upsert_tags(tables.read_tags(spark, root), tag_offline(spark, root), loaded_at)
+    new_tags.write.parquet(path)
+    return spark.read.schema(tables.FEEDBACK_TAGS).parquet(path)
+
+
+def load_warehouse(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
+    """Upsert offline-tagged feed rows into both tables, publish together, report row counts."""
+    from voxtally.sources import warehouse
+    from voxtally.sources.storage import new_run_dir
+
+    return warehouse.load_warehouse(
+        spark,
+        tables.read_feedback(spark, root),
+        tables.read_tags(spark, root),
+        tag_offline(spark, root),
+        out or new_run_dir(spark, "warehouse"),
+        loaded_at,
+    )
+
+
+def feedback_end_to_end(
+    spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, loaded_at: str = LOADED_AT, out: str | None = None
+) -> DataFrame:
+    """Ingest, quarantine, tag offline, load, then the spike alerts on the new tables."""
+    from voxtally.plans.pipeline import run_feedback_pipeline
+    from voxtally.sources.storage import new_run_dir
+
+    result = run_feedback_pipeline(
+        spark,
+        tables.read_feed(spark, root),
+        tables.read_feedback(spark, root),
+        tables.read_tags(spark, root),
+        tables.read_catalog(spark, root),
+        out or new_run_dir(spark, "pipeline"),
+        as_of,
+        loaded_at,
+    )
+    return result.alerts
+
+
+def write_partitioned(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write feedback by day and tags clustered by cause and urgency; feedback read back."""
+    from voxtally.sources import warehouse
+    from voxtally.sources.storage import new_run_dir
+
+    path = out or new_run_dir(spark, "layout")
+    warehouse.write_partitioned(tables.read_feedback(spark, root), tables.read_tags(spark, root), path)
+    return warehouse.read_partitioned_feedback(spark, path)
+
+
+def write_feedback_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write offline-tagged rows as CSV (overwriting ``out``) and return the records parsed back."""
+    from voxtally.sources import csv
+    from voxtally.sources.storage import new_run_dir
+
+    path = out or f"{new_run_dir(spark, 'csv')}/tagged"
+    csv.write_csv(tag_offline(spark, root), path)
+    return csv.read_csv_strings(spark, path, empty_as_null=False)
