@@ -359,3 +359,55 @@ def write_feedback_csv(spark: SparkSession, root: str, out: str | None = None) -
     path = out or f"{new_run_dir(spark, 'csv')}/tagged"
     csv.write_csv(tag_offline(spark, root), path)
     return csv.read_csv_strings(spark, path, empty_as_null=False)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _feed_as_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table as a file stream: its own folder, or its single file picked from ``root``."""
+    from voxtally.sources.storage import is_dir
+    from voxtally.streaming.feed_stream import feed_stream
+
+    path = tables.table_path(root, "feedback_feed")
+    if is_dir(spark, path):
+        return feed_stream(spark, path, files_per_trigger=files_per_trigger)
+    return feed_stream(spark, root, "feedback_feed.parquet", files_per_trigger)
+
+
+def stream_ingest_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, state: str | None = None) -> DataFrame:
+    """Stream the feed through ingest, offline tagging and upserts; the alerts after the last batch."""
+    from voxtally.sources.storage import new_run_dir
+    from voxtally.streaming import feed_stream as fs
+
+    state = state or new_run_dir(spark, "stream-alerts")
+    fs.stream_ingest_alerts(
+        spark,
+        _feed_as_stream(spark, root),
+        tables.read_feedback(spark, root),
+        tables.read_tags(spark, root),
+        tables.read_catalog(spark, root),
+        state,
+        as_of,
+    )
+    return fs.published_alerts(spark, state)
+
+
+def stream_tag_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the feed into the tag table; the table after the last batch."""
+    from voxtally.sources.storage import new_run_dir
+    from voxtally.streaming import feed_stream as fs
+
+    state = state or new_run_dir(spark, "stream-tags")
+    fs.stream_tag_upsert(spark, _feed_as_stream(spark, root), state)
+    return fs.upserted_tags(spark, state, tables.read_tags(spark, root), tables.read_catalog(spark, root))
+
+
+def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Daily counts per cause kept over the streamed feed; the counts after the last batch."""
+    from voxtally.sources.storage import new_run_dir
+    from voxtally.streaming import feed_stream as fs
+
+    state = state or new_run_dir(spark, "stream-daily")
+    fs.stream_daily_volume(spark, _feed_as_stream(spark, root), state)
+    return fs.published_daily_volume(spark, state)

@@ -88,3 +88,8 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
