@@ -102,7 +102,9 @@ def summarize_by_cause(tags: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- batching and prompts
 
 
-def assign_batches(rows: DataFrame, batch_size: int = 10, rows_per_task: int = 1_000_000) -> DataFrame:
+def assign_batches(
+    rows: DataFrame, batch_size: int = 10, rows_per_task: int = 1_000_000, namespace: int = 0
+) -> DataFrame:
     """Cut rows into request batches of at most ``batch_size``, each within one calendar day.
 
     Every row lands in exactly one batch and a day with m rows forms exactly
@@ -110,7 +112,9 @@ def assign_batches(rows: DataFrame, batch_size: int = 10, rows_per_task: int = 1
     without ever holding a whole day in one task: a day is split into enough
     hash buckets of the id to keep each near ``rows_per_task`` rows, buckets are
     numbered in parallel, and each bucket's start is the sum of the earlier
-    buckets' counts (a table of days x buckets rows).
+    buckets' counts (a table of days x buckets rows). ``batch_id`` packs
+    (namespace, day, batch number in the day), so runs with different namespaces
+    never reuse an id.
     """
     day = F.to_date("created_at")
     keyed = rows.select("review_id", day.alias("_day"))
@@ -136,7 +140,8 @@ def assign_batches(rows: DataFrame, batch_size: int = 10, rows_per_task: int = 1
     ).select("_day", "_bucket", "_start")
     idx = F.col("_start") + F.col("_rn")
     out = numbered.join(starts, ["_day", "_bucket"])
-    batch = F.unix_date(F.col("_day")).cast("long") * F.lit(1 << 32) + F.floor(idx / F.lit(batch_size)).cast("long")
+    day_key = F.lit(namespace).cast("long") * F.lit(1 << 16) + F.unix_date(F.col("_day")).cast("long")
+    batch = day_key * F.lit(1 << 32) + F.floor(idx / F.lit(batch_size)).cast("long")
     return out.select(
         "review_id",
         batch.alias("batch_id"),

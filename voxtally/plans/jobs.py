@@ -411,3 +411,65 @@ def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None
     state = state or new_run_dir(spark, "stream-daily")
     fs.stream_daily_volume(spark, _feed_as_stream(spark, root), state)
     return fs.published_daily_volume(spark, state)
+
+
+# ------------------------------------------------------------------ live classification
+
+
+def _template_backend(spark: SparkSession, root: str):
+    from voxtally.operators.classify import template_backend_factory
+
+    return template_backend_factory(tables.read_templates(spark, root), tables.read_catalog(spark, root))
+
+
+def classify_batches(spark: SparkSession, root: str, backend_factory=None, out: str | None = None) -> DataFrame:
+    """Re-send every recorded batch's request to a classifier; responses stored, then returned.
+
+    The default backend is the offline template matcher built from the tables.
+    """
+    from voxtally.operators.classify import classify_batches as classify
+    from voxtally.sources.storage import new_run_dir
+
+    replies = tables.read_replies(spark, root)
+    first = replies.groupBy("batch_id").agg(F.min_by("item_ids", "attempt").alias("item_ids"))
+    requests = tagging.build_prompts(replies, latest(spark, root)).join(first, "batch_id")
+    path = out or f"{new_run_dir(spark, 'classify')}/replies"
+    classify(requests, backend_factory or _template_backend(spark, root), pause=0.0).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def tag_live(spark: SparkSession, root: str, backend_factory=None, store: str | None = None) -> DataFrame:
+    """Tag every current feed row through the classifier in batches of ten (resumable via ``store``)."""
+    from voxtally.operators.classify import tag_live as live
+    from voxtally.sources.storage import new_run_dir
+
+    return live(
+        spark,
+        latest(spark, root),
+        backend_factory or _template_backend(spark, root),
+        store or new_run_dir(spark, "tag-live"),
+        pause=0.0,
+    )
+
+
+def retry_failed_batches(
+    spark: SparkSession, root: str, backend_factory=None, max_attempts: int = 3, out: str | None = None
+) -> DataFrame:
+    """Re-send batches that never got a response, with bounded retries and back-off; re-tag their rows."""
+    from voxtally.operators.classify import classify_batches as classify
+    from voxtally.operators.classify import retry_requests
+    from voxtally.sources.storage import new_run_dir
+
+    replies = tables.read_replies(spark, root)
+    rows = latest(spark, root)
+    failed = tagging.failed_batches(replies)
+    requests = retry_requests(failed, rows)
+    path = out or f"{new_run_dir(spark, 'retry')}/replies"
+    classify(
+        requests, backend_factory or _template_backend(spark, root), pause=0.0, max_attempts=max_attempts,
+        backoff=0.1, namespace="retry",
+    ).write.parquet(path)
+    retried = spark.read.parquet(path)
+    every = replies.unionByName(retried.select(*replies.columns))
+    items = failed.select(F.explode("item_ids").alias("review_id"))
+    return tagging.tag_from_replies(rows.join(items, "review_id", "left_semi"), every)
