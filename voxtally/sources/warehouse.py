@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voxtally.functions.timeutil import ts_lit
 from voxtally.operators.feed import latest_feed_rows
@@ -159,5 +160,5 @@ def write_partitioned(feedback: DataFrame, tags: DataFrame, out: str, rows_per_f
 
 def read_partitioned_feedback(spark: SparkSession, out: str) -> DataFrame:
     """Feedback as laid out by :func:`write_partitioned`, with its ``day`` partition column."""
-    schema = FEEDBACK.add("day", "date")
+    schema = T.StructType([*FEEDBACK.fields, T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{out}/feedback").select(*FEEDBACK_COLUMNS, "day")
