@@ -43,21 +43,39 @@ def reply_text(content: Column) -> Column:
     return F.when(content.isNotNull(), _strip(text))
 
 
-def strict_json_array(reply: Column) -> Column:
-    """The elements (``array<variant>``) when ``reply`` is exactly one JSON array, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), reply, F.lit(f',"{_SENTINEL}"]')))
+def wrapped_reply(reply: Column) -> Column:
+    """The reply parsed as the VARIANT ``[reply, SENTINEL]``; null when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), reply, F.lit(f',"{_SENTINEL}"]')))
+
+
+def reply_elements(wrapped: Column) -> Column:
+    """From :func:`wrapped_reply`: the elements (``array<variant>``) when the reply is
+    exactly one JSON array, else null. Keep ``wrapped`` in its own column so the
+    parse runs once."""
     whole = F.try_variant_get(wrapped, "$", "array<variant>")
-    complete = (F.array_size(whole) == 2) & (
-        F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)
-    )
+    complete = (F.array_size(whole) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
     return F.when(complete, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
 
 
+def strict_json_array(reply: Column) -> Column:
+    """The elements when ``reply`` is exactly one JSON array, else null (single expression)."""
+    return reply_elements(wrapped_reply(reply))
+
+
 def is_json_object(element: Column) -> Column:
     return F.coalesce(F.schema_of_variant(element).startswith("OBJECT<"), F.lit(False))
 
 
+def member(element: Column, name: str) -> Column:
+    """The member ``name`` of a JSON object as a VARIANT (null when absent)."""
+    return F.variant_get(element, f"$.{name}", "variant")
+
+
+def variant_string(value: Column) -> Column:
+    """The value when it is a JSON string; null for any other type or when absent."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def string_member(element: Column, name: str) -> Column:
     """The member's value when it is a JSON string; null when absent or of another type."""
-    member = F.variant_get(element, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", F.variant_get(element, f"$.{name}", "string"))
+    return variant_string(member(element, name))

@@ -29,7 +29,15 @@ from voxtally.functions.labels import (
     URGENCIES,
     labels_valid,
 )
-from voxtally.functions.replies import is_json_object, reply_text, strict_json_array, string_member
+from voxtally.functions.replies import (
+    TAG_MEMBERS,
+    is_json_object,
+    member,
+    reply_elements,
+    reply_text,
+    variant_string,
+    wrapped_reply,
+)
 
 TAGGED_COLUMNS = (
     "review_id",
@@ -205,30 +213,33 @@ def extract_reply(replies: DataFrame) -> DataFrame:
     return replies.select("request_id", reply_text(F.col("content")).alias("reply_text"))
 
 
-def parse_tags(extracted: DataFrame) -> DataFrame:
+def parse_tags(extracted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (request_id, pos) of the batch's items, paired by position with the reply.
 
-    ``extracted`` holds ``request_id``, ``item_ids`` and non-null ``reply_text``.
-    ``element_status`` is ``unparseable`` (not exactly one strict JSON array),
-    ``missing`` (no element at pos), ``not_object`` or ``object``; label members
-    are taken only when they are JSON strings.
+    ``extracted`` holds ``request_id``, ``item_ids`` and non-null ``reply_text``
+    (plus any ``keep`` columns, carried through). ``element_status`` is
+    ``unparseable`` (not exactly one strict JSON array), ``missing`` (no element
+    at pos), ``not_object`` or ``object``; label members are taken only when they
+    are JSON strings. Each reply is parsed once, in its own projection.
     """
-    parsed = extracted.select("request_id", "item_ids", strict_json_array(F.col("reply_text")).alias("_elems"))
-    items = parsed.select(
-        "request_id", "_elems", F.posexplode("item_ids").alias("pos", "review_id")
-    )
-    element = F.get(F.col("_elems"), F.col("pos"))
+    staged = extracted.select("request_id", *keep, "item_ids", wrapped_reply(F.col("reply_text")).alias("_wrapped"))
+    parsed = staged.select("request_id", *keep, "item_ids", reply_elements(F.col("_wrapped")).alias("_elems"))
+    items = parsed.select("request_id", *keep, "_elems", F.posexplode("item_ids").alias("pos", "review_id"))
+    located = items.withColumn("_element", F.get(F.col("_elems"), F.col("pos")))
     status = (
         F.when(F.col("_elems").isNull(), F.lit("unparseable"))
         .when(F.col("pos") >= F.array_size("_elems"), F.lit("missing"))
-        .when(~is_json_object(element), F.lit("not_object"))
+        .when(~is_json_object(F.col("_element")), F.lit("not_object"))
         .otherwise(F.lit("object"))
     )
-    with_status = items.withColumn("element_status", status).withColumn("_element", element)
+    with_status = located.select(
+        "request_id", *keep, "pos", "review_id", status.alias("element_status"),
+        *[member(F.col("_element"), m).alias(f"_m_{m}") for m in TAG_MEMBERS],
+    )
     obj = F.col("element_status") == "object"
-    members = [F.when(obj, string_member(F.col("_element"), m)).alias(m) for m in ("sentiment", "root_cause", "urgency", "summary")]
+    members = [F.when(obj, variant_string(F.col(f"_m_{m}"))).alias(m) for m in TAG_MEMBERS]
     return with_status.select(
-        "request_id", F.col("pos").cast("int").alias("pos"), "review_id", "element_status", *members
+        "request_id", *keep, F.col("pos").cast("int").alias("pos"), "review_id", "element_status", *members
     )
 
 
@@ -249,7 +260,7 @@ def _default_tag(status: Column) -> list[Column]:
     ]
 
 
-def default_invalid_tags(validated: DataFrame) -> DataFrame:
+def default_invalid_tags(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep valid tags (status ``ok``); replace all four fields of every other one."""
     status = (
         F.when(F.col("is_valid"), F.lit("ok"))
@@ -257,7 +268,9 @@ def default_invalid_tags(validated: DataFrame) -> DataFrame:
         .otherwise(F.lit("invalid"))
     )
     staged = validated.withColumn("tag_status", status)
-    return staged.select("request_id", "pos", "review_id", *_default_tag(F.col("tag_status")), "tag_status")
+    return staged.select(
+        "request_id", *keep, "pos", "review_id", *_default_tag(F.col("tag_status")), "tag_status"
+    )
 
 
 # ---------------------------------------------------------------- replies to row tags
@@ -285,9 +298,8 @@ def reply_item_tags(replies: DataFrame) -> DataFrame:
     answered = chosen.filter(~F.col("_failed")).select(
         "request_id", "batch_id", "item_ids", reply_text(F.col("content")).alias("reply_text")
     )
-    parsed = parse_tags(answered.select("request_id", "item_ids", "reply_text"))
-    tagged = default_invalid_tags(validate_tags(parsed))
-    tagged = tagged.join(answered.select("request_id", "batch_id"), "request_id")
+    parsed = parse_tags(answered, keep=("batch_id",))
+    tagged = default_invalid_tags(validate_tags(parsed), keep=("batch_id",))
     failed = chosen.filter(F.col("_failed")).select(
         "batch_id", F.posexplode("item_ids").alias("pos", "review_id")
     )
