@@ -473,3 +473,19 @@ def retry_failed_batches(
     every = replies.unionByName(retried.select(*replies.columns))
     items = failed.select(F.explode("item_ids").alias("review_id"))
     return tagging.tag_from_replies(rows.join(items, "review_id", "left_semi"), every)
+
+
+# ------------------------------------------------------------------ monitoring
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per reason: a health signal for the delivery pipeline."""
+    return feed_source.feed_quarantine(tables.read_feed(spark, root)).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def stored_tag_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the stored tags equal the feed's ground-truth labels, per label field."""
+    labels = latest(spark, root).select("review_id", "_true_sentiment", "_true_root_cause", "_true_urgency")
+    return quality.tagger_accuracy(tables.read_tags(spark, root).join(labels, "review_id"))
