@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxtally.sources.storage import shared_root
+
 
 def latest_feed_rows(valid: DataFrame) -> DataFrame:
     """One row per ``review_id``: the whole valid delivery with the largest ``feed_offset``.
@@ -36,7 +38,7 @@ def chronological_feed(latest: DataFrame) -> DataFrame:
         "created_at",
         F.shiftright(mid, 33).alias("_part"),
         mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
-    )
+    ).checkpoint(eager=True)
     counts = sorted(
         (r["_part"], r["_cnt"]) for r in local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect()
     )
