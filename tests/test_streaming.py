@@ -59,9 +59,10 @@ def test_ingest_alerts_survive_restart(spark, landed):
         jobs.REPORT_AS_OF,
     )
     _copy_into(landing, files[:2])
-    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args)
+    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args, compact_every=2)
     _copy_into(landing, files)
-    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args)
+    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args, compact_every=2)
+    assert sorted(os.listdir(f"{state}/snapshots")) == ["batch_id=1", "batch_id=3"]
     batches = [n for n in os.listdir(f"{state}/alerts") if n.startswith("batch_id=")]
     assert len(batches) == 4
     assert_same_rows(fs.published_alerts(spark, state), folder, reference_sql("stream_ingest_alerts"))
@@ -74,9 +75,9 @@ def test_daily_volume_moves_corrected_rows(spark, landed):
     run = new_run_dir(spark, "stream-test")
     landing, state = f"{run}/landing", f"{run}/state"
     _copy_into(landing, files[:3])
-    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state)
+    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=2)
     _copy_into(landing, files)
-    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=2), state)
+    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=2), state, compact_every=2)
     assert_same_rows(fs.published_daily_volume(spark, state), folder, reference_sql("stream_daily_volume"))
 
 
@@ -85,7 +86,7 @@ def test_tag_upsert_matches_batch_upsert(spark, landed):
     run = new_run_dir(spark, "stream-test")
     landing, state = f"{run}/landing", f"{run}/state"
     _copy_into(landing, files)
-    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state)
+    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=3)
     streamed = fs.upserted_tags(spark, state, tables.read_tags(spark, folder), tables.read_catalog(spark, folder))
     fed = jobs.tag_offline(spark, folder).select("review_id")
     base = tables.read_tags(spark, folder)

@@ -7,6 +7,7 @@ from the last written stage and the lineage of each stage stays short.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,14 @@ def run_feedback_pipeline(
     work_dir: str,
     as_of: str | dt.datetime,
     loaded_at: str | dt.datetime,
+    tagger: Callable[[DataFrame], DataFrame] | None = None,
 ) -> PipelineResult:
     """Run the pipeline, writing every stage under ``work_dir``.
 
     1. validate the feed once, writing typed rows and the quarantine together;
-    2. collapse to the current version of each review and tag it offline;
+    2. collapse to the current version of each review and tag it (offline from
+       its labels by default; ``tagger`` maps current rows to tagged rows, e.g. a
+       live classifier);
     3. upsert both warehouse tables and publish them together;
     4. run the spike detector on the published tables;
     5. write the daily volume, cause mix and pain score tables and the report payload.
@@ -49,7 +53,8 @@ def run_feedback_pipeline(
     feed_source.write_ingested(feed, ingested)
     valid, quarantine = feed_source.read_ingested(spark, ingested)
 
-    tagged = tag_offline(latest_feed_rows(valid), catalog)
+    current = latest_feed_rows(valid)
+    tagged = tagger(current) if tagger is not None else tag_offline(current, catalog)
     wh = f"{work_dir}/warehouse"
     counts = warehouse.load_warehouse(spark, current_feedback, current_tags, tagged, wh, loaded_at)
 

@@ -51,21 +51,35 @@ def feed_stream(
 
 
 class FeedChangelog:
-    """Validated feed deliveries stored per micro-batch, and the current versions they give."""
+    """Validated feed deliveries stored per micro-batch, and the current versions they give.
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    Every ``compact_every`` batches the current versions are written as a snapshot
+    (``snapshots/batch_id=N``); the current view then reads the newest snapshot
+    plus only the batches after it, so a micro-batch's cost does not grow with
+    the number of batches before it.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 20):
         self.spark = spark
         self.state_dir = state_dir
         self.path = f"{state_dir}/changelog"
+        self.snapshots = f"{state_dir}/snapshots"
+        self.compact_every = compact_every
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate one micro-batch once and write both outcomes to its own folder."""
+        """Validate one micro-batch once and write both outcomes to its own folder.
+
+        Rows carry ``batch_time``, the batch's latest arrival time: one scalar
+        per batch that a replay reproduces exactly.
+        """
+        batch_time = batch.agg(F.max("ingested_at")).first()[0]
         validated = validate_feed(batch)
         out = validated.select(
             *[c for c in FEED_COLUMNS if c != "created_at"],
             F.col("created_at").alias("created_at_text"),
             F.col("_created_ts").alias("created_at"),
             F.col("_reason").alias("reason"),
+            F.lit(batch_time).cast("timestamp_ntz").alias("batch_time"),
             F.when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
         )
         out.write.mode("overwrite").partitionBy("status").parquet(f"{self.path}/batch_id={batch_id}")
@@ -73,29 +87,38 @@ class FeedChangelog:
     def _all(self) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
-    def valid(self, upto: int | None = None) -> DataFrame:
+    def valid(self, upto: int | None = None, after: int | None = None) -> DataFrame:
+        """Valid rows of batches in (after, upto]; the batch range prunes whole folders."""
         rows = self._all().filter(F.col("status") == "valid")
         if upto is not None:
             rows = rows.filter(F.col("batch_id") <= upto)
-        return rows.select(*FEED_COLUMNS, "batch_id")
-
-    def batch_times(self) -> DataFrame:
-        """(batch_id, batch_time): each micro-batch's latest arrival time, which a
-        replay reproduces exactly. One row per batch, from a partial aggregation."""
-        return self._all().groupBy("batch_id").agg(F.max("ingested_at").alias("batch_time"))
+        if after is not None:
+            rows = rows.filter(F.col("batch_id") > after)
+        return rows.select(*FEED_COLUMNS, "batch_id", "batch_time")
 
     def quarantine(self) -> DataFrame:
         rows = self._all().filter(F.col("status") == "quarantine")
         return rows.select("feed_offset", "review_id", F.col("created_at_text").alias("created_at"), "reason", "batch_id")
 
+    def _snapshot(self, upto: int | None) -> int | None:
+        return _last_batch(self.spark, self.snapshots, before=None if upto is None else upto + 1)
+
     def current(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """Current version per review id (highest offset; among copies, the latest batch)."""
-        rows = self.valid(upto)
+        snap = self._snapshot(upto)
+        rows = self.valid(upto, after=snap)
+        if snap is not None:
+            rows = self.spark.read.parquet(f"{self.snapshots}/batch_id={snap}").unionByName(rows)
         if ids is not None:
             rows = rows.join(ids, "review_id", "left_semi")
         w = Window.partitionBy("review_id").orderBy(F.desc("feed_offset"), F.desc("batch_id"))
         return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
+    def compact(self, batch_id: int) -> None:
+        """Write the snapshot for ``batch_id`` when it falls on the compaction period."""
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.current(batch_id).write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
+
 
 def merged_feedback(base_feedback: DataFrame, tagged: DataFrame) -> DataFrame:
     """Base feedback with the tagged rows' feedback columns upserted by id."""
@@ -119,8 +142,7 @@ def _tagged_current(changelog: FeedChangelog, catalog: DataFrame, upto: int | No
     """Offline tags of the current versions, with the arrival time of the batch holding each."""
     current = changelog.current(upto)
     tagged = tag_offline(current, catalog, with_offset=True)
-    stamped = current.select("review_id", "batch_id").join(changelog.batch_times(), "batch_id")
-    return tagged.join(stamped.select("review_id", "batch_time"), "review_id")
+    return tagged.join(current.select("review_id", "batch_time"), "review_id")
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, available_now: bool):
@@ -150,12 +172,13 @@ def stream_ingest_alerts(
     state_dir: str,
     as_of: str | dt.datetime,
     available_now: bool = True,
+    compact_every: int = 20,
 ):
     """Per micro-batch: validate and quarantine, tag offline, upsert, republish spike alerts.
 
     Returns the streaming query (already finished when ``available_now``).
     """
-    changelog = FeedChangelog(spark, state_dir)
+    changelog = FeedChangelog(spark, state_dir, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.append(batch, batch_id)
@@ -163,6 +186,7 @@ def stream_ingest_alerts(
         feedback, tags = merged_feedback(base_feedback, tagged), merged_tags(base_tags, tagged)
         alerts = anomalies.detect_anomalies(enrich.enriched_feedback(feedback, tags), as_of)
         alerts.write.mode("overwrite").parquet(f"{state_dir}/alerts/batch_id={batch_id}")
+        changelog.compact(batch_id)
 
     return _run(feed, handle, state_dir, available_now)
 
@@ -191,16 +215,18 @@ def stream_tag_upsert(
     feed: DataFrame,
     state_dir: str,
     available_now: bool = True,
+    compact_every: int = 20,
 ):
     """Per micro-batch: validate and record the deliveries; tags are upserted on read.
 
     A review's ``tagged_at`` is the arrival time of the micro-batch holding its
     current version.
     """
-    changelog = FeedChangelog(spark, state_dir)
+    changelog = FeedChangelog(spark, state_dir, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.append(batch, batch_id)
+        changelog.compact(batch_id)
 
     return _run(feed, handle, state_dir, available_now)
 
@@ -213,7 +239,9 @@ def upserted_tags(spark: SparkSession, state_dir: str, base_tags: DataFrame, cat
 # ------------------------------------------------------------------ daily counts
 
 
-def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, available_now: bool = True):
+def stream_daily_volume(
+    spark: SparkSession, feed: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = 20
+):
     """Keep counts per (day, root cause) of current labelled versions, incrementally.
 
     For the ids a micro-batch touches, the version before the batch is retracted
@@ -221,7 +249,7 @@ def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, av
     update the previous batch's counts table (days x causes rows). A late row
     lands in its own day; no row is dropped for lateness.
     """
-    changelog = FeedChangelog(spark, state_dir)
+    changelog = FeedChangelog(spark, state_dir, compact_every)
     daily_dir = f"{state_dir}/daily"
 
     def counted(versions: DataFrame, sign: int) -> DataFrame:
@@ -236,7 +264,7 @@ def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, av
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.append(batch, batch_id)
-        touched = changelog.valid().filter(F.col("batch_id") == batch_id).select("review_id").distinct()
+        touched = changelog.valid(batch_id, after=batch_id - 1).select("review_id").distinct()
         before = changelog.current(batch_id - 1, touched)
         after = changelog.current(batch_id, touched)
         deltas = counted(before, -1).unionByName(counted(after, 1))
@@ -245,6 +273,7 @@ def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, av
             deltas = spark.read.parquet(f"{daily_dir}/batch_id={previous}").unionByName(deltas)
         counts = deltas.groupBy("day", "root_cause").agg(F.sum("n").cast("long").alias("n"))
         counts.filter(F.col("n") != 0).write.mode("overwrite").parquet(f"{daily_dir}/batch_id={batch_id}")
+        changelog.compact(batch_id)
 
     return _run(feed, handle, state_dir, available_now)
 
