@@ -112,3 +112,80 @@ def test_status_summary_adds_up(spark, tables):
     for row in expected_tags(folder):
         want[row[-1]] = want.get(row[-1], 0) + 1
     assert counts == want
+
+
+def _tables(folder):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _element_status(elements, pos):
+    if elements is None:
+        return "unparseable", (None,) * 4
+    if pos >= len(elements):
+        return "missing", (None,) * 4
+    e = elements[pos]
+    if not isinstance(e, dict):
+        return "not_object", (None,) * 4
+    return "object", tuple(e.get(k) if isinstance(e.get(k), str) else None for k in
+                           ("sentiment", "root_cause", "urgency", "summary"))
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_parse_tags_matches_plain_python(spark, tables):
+    folder = tables_dir(tables)
+    want = []
+    for request_id, item_ids, content in _tables(folder).execute(
+        "SELECT request_id, item_ids, content FROM model_replies WHERE content IS NOT NULL"
+    ).fetchall():
+        elements = _parse(_reply_text(content))
+        for pos, rid in enumerate(item_ids):
+            status, members = _element_status(elements, pos)
+            want.append((request_id, pos, rid, status, *members))
+    got = sorted(_norm(tuple(r)) for r in jobs.parse_tags(spark, folder).collect())
+    assert got == sorted(_norm(r) for r in want)
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_confusion_and_accuracy_match_plain_python(spark, tables):
+    folder = tables_dir(tables)
+    labels = {r[0]: r[1:] for r in _tables(folder).execute(
+        f"SELECT review_id, _true_sentiment, _true_root_cause, _true_urgency FROM ({reference_sql('latest_feed_rows')})"
+    ).fetchall()}
+    confusion, accuracy = {}, {}
+    for row in expected_tags(folder):
+        truth = labels[row[0]]
+        for i, field in enumerate(("sentiment", "root_cause", "urgency")):
+            n, correct = accuracy.get(field, (0, 0))
+            if truth[i] is None:
+                accuracy[field] = (n, correct)
+                continue
+            key = (field, truth[i], row[5 + i])
+            confusion[key] = confusion.get(key, 0) + 1
+            accuracy[field] = (n + 1, correct + (truth[i] == row[5 + i]))
+    got = {(r["field"], r["truth"], r["predicted"]): r["n"] for r in jobs.tagger_confusion(spark, folder).collect()}
+    assert got == confusion
+    acc = {r["field"]: (r["n"], r["correct"]) for r in jobs.tagger_accuracy(spark, folder).collect()}
+    assert acc == accuracy
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_build_prompts_matches_plain_python(spark, tables):
+    folder = tables_dir(tables)
+    con = _tables(folder)
+    text = dict(con.execute(f"SELECT review_id, raw_text FROM ({reference_sql('latest_feed_rows')})").fetchall())
+    first = {}
+    for batch_id, attempt, item_ids in con.execute("SELECT batch_id, attempt, item_ids FROM model_replies").fetchall():
+        if batch_id not in first or attempt < first[batch_id][0]:
+            first[batch_id] = (attempt, item_ids)
+    want = {
+        b: (len(ids), "\n".join(f"{p}. [{rid}] {text.get(rid, '')}" for p, rid in enumerate(ids, start=1)))
+        for b, (_, ids) in first.items()
+    }
+    rows = jobs.build_prompts(spark, folder).collect()
+    assert {r["batch_id"]: (r["n_items"], r["items_text"]) for r in rows} == want
+    for r in rows:
+        assert r["prompt"].endswith(r["items_text"])
+        assert all(v in r["system"] for v in ("positive", "support_responsiveness", "feature_praise", "medium"))
