@@ -12,9 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from voxtally.plans import jobs
+from voxtally.session import BASE_SETTINGS, CLUSTER_SETTINGS
 
 
 def job_names() -> list[str]:
@@ -34,13 +33,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    parser.add_argument("--cluster", action="store_true", help="use the large-cluster partition settings")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"voxtally-{args.job}").config("spark.ui.enabled", "false")
+    from pyspark.sql import SparkSession
+
+    builder = SparkSession.builder.appName(f"voxtally-{args.job}")
     if args.master:
         builder = builder.master(args.master)
-    for item in args.conf:
-        key, _, value = item.partition("=")
+    settings = dict(CLUSTER_SETTINGS if args.cluster else BASE_SETTINGS)
+    settings.update(item.partition("=")[::2] for item in args.conf)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)

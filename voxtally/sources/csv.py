@@ -53,13 +53,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str, empty_as_null: bool) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, empty_as_null: bool, multi_line: bool = True) -> DataFrame:
     """Every column of headered CSV as text, by header name.
 
     With ``empty_as_null`` an empty field reads as null and ``""`` as an empty
     string; otherwise both read as an empty string, as standard CSV readers do.
+    ``multi_line=False`` lets Spark split large files, for data known to have no
+    line breaks inside quoted fields.
     """
-    raw = spark.read.options(**_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
+    raw = spark.read.options(**options).option("emptyValue", _EMPTY_MARK).csv(path)
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
@@ -82,13 +85,15 @@ FEEDBACK_CSV_COLUMNS = (
 )
 
 
-def read_feedback_csv(spark: SparkSession, path: str, columns: Sequence[str] = FEEDBACK_CSV_COLUMNS) -> DataFrame:
+def read_feedback_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] = FEEDBACK_CSV_COLUMNS, multi_line: bool = True
+) -> DataFrame:
     """Feedback CSV read by header name with the declared types; other columns are ignored.
 
     ``created_at`` must be 'yyyy-MM-dd HH:mm:ss' and becomes ``timestamp_ntz``;
     every other column stays text exactly as written (CR, LF, quotes, outer spaces).
     """
-    text = read_csv_strings(spark, path, empty_as_null=True)
+    text = read_csv_strings(spark, path, empty_as_null=True, multi_line=multi_line)
     missing = [c for c in columns if c not in text.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
