@@ -81,8 +81,8 @@ def _score(agg: DataFrame, keys: Sequence[str], hours: int, threshold: float) ->
     )
 
 
-def scored_anomalies(
-    enriched: DataFrame,
+def score_day_counts(
+    daily: DataFrame,
     as_of: str | dt.datetime,
     keys: Sequence[str] = ("root_cause",),
     hours: int = 48,
@@ -90,10 +90,13 @@ def scored_anomalies(
     exclude_days: int = 2,
     threshold: float = 2.0,
 ) -> DataFrame:
-    """Detector rows with the unrounded z kept as ``_z`` (for ranking)."""
+    """Score a (keys..., day, n, n_recent) table; keeps the unrounded z as ``_z``.
+
+    ``n`` counts a group's rows per day and ``n_recent`` those written at or after
+    ``as_of - hours``; any table of that shape will do (see :func:`group_day_counts`).
+    """
     keys = tuple(keys)
     start_day, end_day = baseline_range(as_of, baseline_days, exclude_days)
-    daily = group_day_counts(enriched, as_of, keys, hours, baseline_days, exclude_days)
     in_base = (F.col("day") >= date_lit(start_day)) & (F.col("day") < date_lit(end_day))
     agg = daily.groupBy(*keys).agg(
         F.sum("n_recent").alias("n_last_48h"),
@@ -105,6 +108,20 @@ def scored_anomalies(
     return _score(both, keys, hours, threshold)
 
 
+def scored_anomalies(
+    enriched: DataFrame,
+    as_of: str | dt.datetime,
+    keys: Sequence[str] = ("root_cause",),
+    hours: int = 48,
+    baseline_days: int = 30,
+    exclude_days: int = 2,
+    threshold: float = 2.0,
+) -> DataFrame:
+    """Detector rows with the unrounded z kept as ``_z`` (for ranking)."""
+    daily = group_day_counts(enriched, as_of, keys, hours, baseline_days, exclude_days)
+    return score_day_counts(daily, as_of, keys, hours, baseline_days, exclude_days, threshold)
+
+
 def _ordered(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.orderBy(F.desc_nulls_last("z_score"), *[F.asc(k) for k in keys]).drop("_z")
 

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.labels import ANOMALY_FLAG
+from voxtally.functions.labels import ANOMALY_FLAG, urgency_weight
+from voxtally.functions.stats import percent_1dp
 from voxtally.functions.timeutil import as_datetime, ts_lit
 
 
@@ -170,6 +171,55 @@ def report_payload(
     )
 
 
+def report_cube(
+    enriched: DataFrame, as_of: str | dt.datetime, hours: int = 48, pain_days: int = 7
+) -> DataFrame:
+    """Every figure the report needs per (root_cause, day), from one pass over the view.
+
+    Columns: n, high_urgency, negative, n_recent (at or after as_of - hours),
+    n_week and pain_week (at or after as_of - pain_days x 24 h). The cube has
+    causes x days rows, so every report dataset is then derived from a small
+    table instead of re-joining feedback and tags once per dataset.
+    """
+    end = as_datetime(as_of)
+    recent = F.col("created_at") >= ts_lit(end - dt.timedelta(hours=hours))
+    week = F.col("created_at") >= ts_lit(end - dt.timedelta(days=pain_days))
+    return enriched.groupBy("root_cause", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("urgency") == "high").alias("high_urgency"),
+        F.count_if(F.col("sentiment") == "negative").alias("negative"),
+        F.count_if(recent).alias("n_recent"),
+        F.count_if(week).alias("n_week"),
+        F.sum(F.when(week, urgency_weight(F.col("urgency"))).otherwise(0)).cast("long").alias("pain_week"),
+    )
+
+
+def cube_daily_total(cube: DataFrame) -> DataFrame:
+    return cube.groupBy("day").agg(F.sum("n").cast("long").alias("n"))
+
+
+def cube_daily_for_cause(cube: DataFrame, cause: str = "billing") -> DataFrame:
+    return cube.filter(F.col("root_cause") == cause).select("day", F.col("n").cast("long"))
+
+
+def cube_root_cause_mix(cube: DataFrame) -> DataFrame:
+    agg = cube.groupBy("root_cause").agg(
+        F.sum("n").cast("long").alias("total"),
+        F.sum("high_urgency").cast("long").alias("high_urgency_count"),
+        F.sum("negative").cast("long").alias("_negative"),
+    )
+    return agg.select(
+        "root_cause", "total", "high_urgency_count", percent_1dp(F.col("_negative"), F.col("total")).alias("pct_negative")
+    )
+
+
+def cube_pain_score(cube: DataFrame) -> DataFrame:
+    agg = cube.groupBy("root_cause").agg(
+        F.sum("n_week").cast("long").alias("n"), F.sum("pain_week").cast("long").alias("pain_score")
+    )
+    return agg.filter(F.col("n") > 0)
+
+
 def write_report_json(payload: DataFrame, path: str) -> None:
     """Write the one-row payload as a single JSON document (one small file)."""
     doc = payload.select(F.to_json(F.struct(*payload.columns)).alias("value"))

@@ -134,14 +134,19 @@ def flagged_tickets(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, c
 
 
 def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS_OF, cause: str = FOCUS_CAUSE) -> DataFrame:
-    """The report's one-row payload computed from a feedback and a tag table."""
+    """The report's one-row payload computed from a feedback and a tag table.
+
+    One pass over the joined view builds the (cause, day) cube that the series,
+    mix, pain ranking and alerts come from; only the ticket sample reads rows.
+    """
     e = enrich.enriched_feedback(feedback, tags)
+    cube = report.report_cube(e, as_of)
     return report.report_payload(
-        trends.daily_total(e),
-        trends.daily_for_cause(e, cause),
-        trends.root_cause_mix(e),
-        trends.pain_score(e, as_of),
-        an.scored_anomalies(e, as_of).drop("_z"),
+        report.cube_daily_total(cube),
+        report.cube_daily_for_cause(cube, cause),
+        report.cube_root_cause_mix(cube),
+        report.cube_pain_score(cube),
+        an.score_day_counts(cube.select("root_cause", "day", "n", "n_recent"), as_of).drop("_z"),
         report.flagged_tickets(e, as_of, cause),
         feedback.agg(F.count(F.lit(1)).alias("total_rows")),
     )

@@ -11,8 +11,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxtally.operators import anomalies, enrich, report, trends
+from voxtally.operators import anomalies, enrich, report
 from voxtally.operators.feed import latest_feed_rows
 from voxtally.operators.tagging import tag_offline
 from voxtally.sources import feed as feed_source
@@ -46,8 +47,9 @@ def run_feedback_pipeline(
        its labels by default; ``tagger`` maps current rows to tagged rows, e.g. a
        live classifier);
     3. upsert both warehouse tables and publish them together;
-    4. run the spike detector on the published tables;
-    5. write the daily volume, cause mix and pain score tables and the report payload.
+    4. aggregate the published tables once into a (cause, day) cube;
+    5. from the cube, write the daily volume, cause mix, pain score and spike
+       alert tables and the report payload.
     """
     ingested = f"{work_dir}/ingested"
     feed_source.write_ingested(feed, ingested)
@@ -65,22 +67,27 @@ def run_feedback_pipeline(
     e = enrich.enriched_feedback(new_feedback, new_tags)
 
     reports = f"{work_dir}/reports"
-    trends.daily_volume(e).write.mode("overwrite").parquet(f"{reports}/daily_volume")
-    trends.root_cause_mix(e).write.mode("overwrite").parquet(f"{reports}/root_cause_mix")
-    trends.pain_score(e, as_of).write.mode("overwrite").parquet(f"{reports}/pain_score")
+    report.report_cube(e, as_of).write.mode("overwrite").parquet(f"{reports}/cube")
+    cube = spark.read.parquet(f"{reports}/cube")
+    cube.select("day", "root_cause", F.col("n").cast("long")).write.mode("overwrite").parquet(
+        f"{reports}/daily_volume"
+    )
+    report.cube_root_cause_mix(cube).write.mode("overwrite").parquet(f"{reports}/root_cause_mix")
+    report.cube_pain_score(cube).write.mode("overwrite").parquet(f"{reports}/pain_score")
+    scored = anomalies.score_day_counts(cube.select("root_cause", "day", "n", "n_recent"), as_of)
+    alerts = scored.orderBy(F.desc_nulls_last("z_score"), "root_cause").drop("_z")
+    alerts.write.mode("overwrite").parquet(f"{reports}/anomalies")
     payload = report.report_payload(
-        trends.daily_total(e),
-        trends.daily_for_cause(e),
-        trends.root_cause_mix(e),
-        trends.pain_score(e, as_of),
-        anomalies.scored_anomalies(e, as_of).drop("_z"),
+        report.cube_daily_total(cube),
+        report.cube_daily_for_cause(cube),
+        report.cube_root_cause_mix(cube),
+        report.cube_pain_score(cube),
+        spark.read.parquet(f"{reports}/anomalies"),
         report.flagged_tickets(e, as_of),
         new_feedback.groupBy().count().withColumnRenamed("count", "total_rows"),
     )
     report.write_report_json(payload, f"{reports}/payload")
 
-    alerts = anomalies.detect_anomalies(e, as_of)
-    alerts.write.mode("overwrite").parquet(f"{reports}/anomalies")
     return PipelineResult(
         alerts=spark.read.parquet(f"{reports}/anomalies"),
         quarantine=quarantine,

@@ -92,19 +92,25 @@ def load_warehouse(
     (table_name, row_count) of the tables as published afterwards, which are the
     unchanged current tables when the load is refused.
     """
-    nulls = incoming.filter(
+    version = _new_version()
+    base = f"{warehouse}/versions/{version}"
+    # Stage the incoming rows once: the checks and both tables read the staged
+    # copy, so the work that produced them (dedupe, tagging) runs once.
+    incoming.select(*FEEDBACK_COLUMNS, "sentiment", "root_cause", "urgency", "summary").write.mode(
+        "errorifexists"
+    ).parquet(f"{base}/_incoming")
+    staged = spark.read.parquet(f"{base}/_incoming")
+    nulls = staged.filter(
         F.exists(F.array(*[F.col(c).isNull() for c in REQUIRED_INCOMING]), lambda x: x)
     ).limit(1).count()
     if nulls:
+        storage.remove_own_dir(spark, base)
         return _counts(spark, current_feedback, current_tags)
 
     new_feedback = current_feedback.select(*FEEDBACK_COLUMNS).join(
-        incoming.select("review_id"), "review_id", "left_anti"
-    ).unionByName(incoming.select(*FEEDBACK_COLUMNS))
-    new_tags = upsert_tags(current_tags, incoming, loaded_at)
-
-    version = _new_version()
-    base = f"{warehouse}/versions/{version}"
+        staged.select("review_id"), "review_id", "left_anti"
+    ).unionByName(staged.select(*FEEDBACK_COLUMNS))
+    new_tags = upsert_tags(current_tags, staged, loaded_at)
     new_feedback.write.mode("errorifexists").parquet(f"{base}/feedback")
     new_tags.write.mode("errorifexists").parquet(f"{base}/feedback_tags")
     written_feedback = spark.read.schema(FEEDBACK).parquet(f"{base}/feedback")
