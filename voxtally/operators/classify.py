@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 
 from voxtally.functions.labels import DEFAULT_ROOT_CAUSE, DEFAULT_SENTIMENT, DEFAULT_URGENCY
 from voxtally.operators.tagging import assign_batches, render_batches, resume_tagging, tag_from_replies
+from voxtally.session import ship_package
+from voxtally.sources import storage
 from voxtally.sources.tables import CONTENT_BLOCKS
 
 Backend = Callable[[str, str, int], list]
@@ -96,6 +98,7 @@ def classify_batches(
     content, error and responded_at, the shape of recorded replies. Only the
     columns the call needs are shipped to Python.
     """
+    ship_package(requests.sparkSession)
     if "first_attempt" not in requests.columns:
         requests = requests.withColumn("first_attempt", F.lit(1))
     shipped = requests.select("batch_id", "item_ids", "system", "prompt", F.col("first_attempt").cast("int"))
@@ -134,8 +137,6 @@ def tag_live(
     its ``tag_status``.
     """
     replies_dir = f"{store}/replies"
-    from voxtally.sources import storage
-
     runs = [n for n in storage.list_names(spark, replies_dir) if n.startswith("run=")]
     previous = spark.read.parquet(replies_dir).drop("run") if runs else None
     tags = stored_tags if stored_tags is not None else spark.createDataFrame([], "review_id string")

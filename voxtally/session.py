@@ -43,3 +43,41 @@ def build_session(app_name: str = "voxtally", master: str | None = None, cluster
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``voxtally`` importable in the Python workers of this application.
+
+    Python workers start without the driver's import path, so before a job runs
+    Python tasks (``mapInPandas``) the package is zipped once per application into
+    the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    from voxtally.sources.storage import hadoop_fs, new_run_dir
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.join("voxtally", os.path.relpath(full, package_dir)))
+    target = f"{new_run_dir(spark, 'pyfiles')}/voxtally.zip"
+    fs, path = hadoop_fs(spark, target)
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
