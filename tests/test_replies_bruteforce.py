@@ -11,7 +11,7 @@ from tests.compare import TABLES, _norm
 from tests.conftest import table_sets, tables_dir
 from voxtally.functions.labels import ROOT_CAUSES, SENTIMENTS, URGENCIES
 from voxtally.plans import jobs
-from voxtally.sqlref import reference_sql
+from voxtally.resultsql import result_sql
 
 DEFAULT = ("neutral", "other", "low", "(validation failed, defaulted)")
 WS = " \t\r\n"
@@ -71,7 +71,7 @@ def expected_tags(folder: str):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     replies = con.execute("SELECT batch_id, attempt, item_ids, content, error FROM model_replies").fetchall()
     latest = {r[0]: r for r in con.execute(
-        f"SELECT review_id, created_at, source, product, raw_text FROM ({reference_sql('latest_feed_rows')})"
+        f"SELECT review_id, created_at, source, product, raw_text FROM ({result_sql('latest_feed_rows')})"
     ).fetchall()}
     by_batch = {}
     for batch_id, attempt, item_ids, content, error in replies:
@@ -152,7 +152,7 @@ def test_parse_tags_matches_plain_python(spark, tables):
 def test_confusion_and_accuracy_match_plain_python(spark, tables):
     folder = tables_dir(tables)
     labels = {r[0]: r[1:] for r in _tables(folder).execute(
-        f"SELECT review_id, _true_sentiment, _true_root_cause, _true_urgency FROM ({reference_sql('latest_feed_rows')})"
+        f"SELECT review_id, _true_sentiment, _true_root_cause, _true_urgency FROM ({result_sql('latest_feed_rows')})"
     ).fetchall()}
     confusion, accuracy = {}, {}
     for row in expected_tags(folder):
@@ -175,7 +175,7 @@ def test_confusion_and_accuracy_match_plain_python(spark, tables):
 def test_build_prompts_matches_plain_python(spark, tables):
     folder = tables_dir(tables)
     con = _tables(folder)
-    text = dict(con.execute(f"SELECT review_id, raw_text FROM ({reference_sql('latest_feed_rows')})").fetchall())
+    text = dict(con.execute(f"SELECT review_id, raw_text FROM ({result_sql('latest_feed_rows')})").fetchall())
     first = {}
     for batch_id, attempt, item_ids in con.execute("SELECT batch_id, attempt, item_ids FROM model_replies").fetchall():
         if batch_id not in first or attempt < first[batch_id][0]:

@@ -12,7 +12,7 @@ from tests.conftest import tables_dir
 from voxtally.plans import jobs
 from voxtally.sources import tables
 from voxtally.sources.storage import new_run_dir
-from voxtally.sqlref import reference_sql
+from voxtally.resultsql import result_sql
 from voxtally.streaming import feed_stream as fs
 
 
@@ -65,9 +65,9 @@ def test_ingest_alerts_survive_restart(spark, landed):
     assert sorted(os.listdir(f"{state}/snapshots")) == ["batch_id=1", "batch_id=3"]
     batches = [n for n in os.listdir(f"{state}/alerts") if n.startswith("batch_id=")]
     assert len(batches) == 4
-    assert_same_rows(fs.published_alerts(spark, state), folder, reference_sql("stream_ingest_alerts"))
+    assert_same_rows(fs.published_alerts(spark, state), folder, result_sql("stream_ingest_alerts"))
     quarantined = fs.FeedChangelog(spark, state).quarantine().drop("batch_id")
-    assert_same_rows(quarantined, folder, reference_sql("feed_quarantine"))
+    assert_same_rows(quarantined, folder, result_sql("feed_quarantine"))
 
 
 def test_daily_volume_moves_corrected_rows(spark, landed):
@@ -78,7 +78,7 @@ def test_daily_volume_moves_corrected_rows(spark, landed):
     fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=2)
     _copy_into(landing, files)
     fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=2), state, compact_every=2)
-    assert_same_rows(fs.published_daily_volume(spark, state), folder, reference_sql("stream_daily_volume"))
+    assert_same_rows(fs.published_daily_volume(spark, state), folder, result_sql("stream_daily_volume"))
 
 
 def test_tag_upsert_matches_batch_upsert(spark, landed):

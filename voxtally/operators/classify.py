@@ -222,7 +222,7 @@ class TemplateMatchBackend:
 def template_backend_factory(templates: DataFrame, catalog: DataFrame, max_rows: int = 10_000):
     """A factory for :class:`TemplateMatchBackend` from the template and cause tables.
 
-    Both are small reference tables; their sizes are checked before they are
+    Both are small lookup tables; their sizes are checked before they are
     collected into the (picklable) factory.
     """
     for name, df in (("templates", templates), ("catalog", catalog)):

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside each query's code, as an independent statement of its result.
+"""Result SQL kept beside each query's code, as an independent statement of its result.
 
 Each ``<query>.sql`` file is plain DuckDB SQL over the tables registered as
 views under their own names; the test suite runs it and compares the result
@@ -12,8 +12,8 @@ from importlib import resources
 _PACKAGES = ("voxtally.operators", "voxtally.sources", "voxtally.plans", "voxtally.streaming")
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+def result_sql(name: str) -> str:
+    """The result SQL of query ``name``."""
     for package in _PACKAGES:
         candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
@@ -21,8 +21,8 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
+def all_result_sql() -> dict[str, str]:
+    """Every query that has result SQL, by name."""
     out = {}
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():
