@@ -162,3 +162,18 @@ def test_failing_backend_leaves_error_rows(spark, scratch_dir):
 
     out = classify.tag_live(spark, rows, factory, f"{scratch_dir}/failing", pause=0.0, max_attempts=2, backoff=0.0)
     assert out.count() == 12 and {r["tag_status"] for r in out.collect()} == {"error"}
+
+
+def test_http_backend_builds_a_plain_json_request(monkeypatch):
+    # The key is made up for the test.
+    monkeypatch.setenv("VOXTALLY_TEST_KEY", "made-up-key")
+    backend = classify.MessagesApiBackend("https://models.example.invalid/v1/messages", "some-model", "VOXTALLY_TEST_KEY")
+    request = backend.request("system text", "1. [FB-00001] hello", 2000)
+    body = json.loads(request.data.decode("utf-8"))
+    assert body == {
+        "model": "some-model",
+        "max_tokens": 2000,
+        "system": "system text",
+        "messages": [{"role": "user", "content": "1. [FB-00001] hello"}],
+    }
+    assert request.get_header("X-api-key") == "made-up-key" and request.get_method() == "POST"

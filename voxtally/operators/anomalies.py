@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxtally.functions.stats import anomaly_flag, round_half_away, z_score
@@ -304,6 +304,23 @@ def anomaly_history(
     return _score(both, ("as_of_day", *keys), hours, threshold).drop("_z")
 
 
+def alert_transitions(history: DataFrame, keys: Sequence[str] = ("root_cause",)) -> DataFrame:
+    """From :func:`anomaly_history`: the as-of days on which a group's flag changes.
+
+    ``previous_flag`` is the flag on the group's previous scored day (null for its
+    first day, which is listed only when flagged). A window per group, ordered by
+    day, so each group's history is read by one task and groups spread out.
+    """
+    w = Window.partitionBy(*keys).orderBy("as_of_day")
+    with_prev = history.withColumn("previous_flag", F.lag("flag").over(w))
+    changed = F.when(
+        F.col("previous_flag").isNull(), F.col("flag") != "normal"
+    ).otherwise(F.col("flag") != F.col("previous_flag"))
+    return with_prev.filter(changed).select(
+        *keys, "as_of_day", "previous_flag", "flag", "n_last_48h", "z_score"
+    )
+
+
 def headline_alert(scored: DataFrame, prefer: str = "billing") -> DataFrame:
     """The preferred cause's row, flagged or not; else the highest unrounded z (nulls last).
 

@@ -81,3 +81,23 @@ def pain_score(
         F.count(F.lit(1)).alias("n"),
         F.sum(urgency_weight(F.col("urgency"))).cast("long").alias("pain_score"),
     )
+
+
+def cause_mix_by_source(enriched: DataFrame) -> DataFrame:
+    """Per (root_cause, source): volume, high-urgency count and percent negative.
+
+    Tickets and reviews skew differently (tickets run urgent), so the split shows
+    which channel a cause's pain arrives through.
+    """
+    agg = enriched.groupBy("root_cause", "source").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("urgency") == "high").alias("high_urgency_count"),
+        F.count_if(F.col("sentiment") == "negative").alias("_negative"),
+    )
+    return agg.select(
+        "root_cause",
+        "source",
+        "total",
+        "high_urgency_count",
+        percent_1dp(F.col("_negative"), F.col("total")).alias("pct_negative"),
+    )

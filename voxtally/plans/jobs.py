@@ -494,3 +494,13 @@ def stored_tag_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """How often the stored tags equal the feed's ground-truth labels, per label field."""
     labels = latest(spark, root).select("review_id", "_true_sentiment", "_true_root_cause", "_true_urgency")
     return quality.tagger_accuracy(tables.read_tags(spark, root).join(labels, "review_id"))
+
+
+def alert_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a cause's spike alert switches on or off, from the daily alert history."""
+    return an.alert_transitions(an.anomaly_history(enriched(spark, root)))
+
+
+def cause_mix_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per cause and channel (review, ticket, ...): volume, high urgency and percent negative."""
+    return trends.cause_mix_by_source(enriched(spark, root))
