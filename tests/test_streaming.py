@@ -70,10 +70,17 @@ def test_ingest_alerts_survive_restart(spark, landed):
     assert_same_rows(quarantined, folder, result_sql("feed_quarantine"))
 
 
+def _empty_feed_file(spark) -> str:
+    path = f"{new_run_dir(spark, 'empty-feed')}/part"
+    spark.createDataFrame([], tables.FEEDBACK_FEED).coalesce(1).write.parquet(path)
+    return next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet"))
+
+
 def test_daily_volume_moves_corrected_rows(spark, landed):
     folder, files = landed
     run = new_run_dir(spark, "stream-test")
     landing, state = f"{run}/landing", f"{run}/state"
+    files = [_empty_feed_file(spark)] + files
     _copy_into(landing, files[:3])
     fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=2)
     _copy_into(landing, files)

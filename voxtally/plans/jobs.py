@@ -386,16 +386,12 @@ def stream_ingest_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_
     from voxtally.streaming import feed_stream as fs
 
     state = state or new_run_dir(spark, "stream-alerts")
+    base_feedback, base_tags = tables.read_feedback(spark, root), tables.read_tags(spark, root)
     fs.stream_ingest_alerts(
-        spark,
-        _feed_as_stream(spark, root),
-        tables.read_feedback(spark, root),
-        tables.read_tags(spark, root),
-        tables.read_catalog(spark, root),
-        state,
-        as_of,
+        spark, _feed_as_stream(spark, root), base_feedback, base_tags, tables.read_catalog(spark, root), state, as_of
     )
-    return fs.published_alerts(spark, state)
+    before_any = an.detect_anomalies(enrich.enriched_feedback(base_feedback, base_tags), as_of)
+    return fs.published_alerts(spark, state, before_any)
 
 
 def stream_tag_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

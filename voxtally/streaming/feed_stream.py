@@ -28,6 +28,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voxtally.operators import anomalies, enrich
 from voxtally.operators.tagging import tag_offline
@@ -37,6 +38,26 @@ from voxtally.sources.tables import FEEDBACK_FEED, FEEDBACK_TAGS
 
 TAG_COLUMNS = tuple(FEEDBACK_TAGS.fieldNames())
 
+# Layout of the changelog (partition columns last) and of its snapshots.
+CHANGELOG_SCHEMA = T.StructType(
+    [f for f in FEEDBACK_FEED.fields if f.name != "created_at"]
+    + [
+        T.StructField("created_at_text", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch_time", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        *[T.StructField(c, FEEDBACK_FEED[c].dataType if c != "created_at" else T.TimestampNTZType()) for c in FEED_COLUMNS],
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("batch_time", T.TimestampNTZType()),
+    ]
+)
+
 
 def feed_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None
@@ -85,7 +106,13 @@ class FeedChangelog:
         out.write.mode("overwrite").partitionBy("status").parquet(f"{self.path}/batch_id={batch_id}")
 
     def _all(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        if not storage.list_names(self.spark, self.path):
+            return self.spark.createDataFrame([], CHANGELOG_SCHEMA)
+        return (
+            self.spark.read.schema(CHANGELOG_SCHEMA)
+            .option("basePath", self.path)
+            .parquet(f"{self.path}/batch_id=*")
+        )
 
     def valid(self, upto: int | None = None, after: int | None = None) -> DataFrame:
         """Valid rows of batches in (after, upto]; the batch range prunes whole folders."""
@@ -108,7 +135,8 @@ class FeedChangelog:
         snap = self._snapshot(upto)
         rows = self.valid(upto, after=snap)
         if snap is not None:
-            rows = self.spark.read.parquet(f"{self.snapshots}/batch_id={snap}").unionByName(rows)
+            snapshot = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.snapshots}/batch_id={snap}")
+            rows = snapshot.unionByName(rows)
         if ids is not None:
             rows = rows.join(ids, "review_id", "left_semi")
         w = Window.partitionBy("review_id").orderBy(F.desc("feed_offset"), F.desc("batch_id"))
@@ -191,10 +219,16 @@ def stream_ingest_alerts(
     return _run(feed, handle, state_dir, available_now)
 
 
-def published_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The alerts published after the latest completed micro-batch."""
+def published_alerts(spark: SparkSession, state_dir: str, before_any: DataFrame | None = None) -> DataFrame:
+    """The alerts published after the latest completed micro-batch.
+
+    ``before_any`` is returned while no micro-batch has completed (for example the
+    detector over the base tables); without it that case is an error.
+    """
     last = _last_batch(spark, f"{state_dir}/alerts")
     if last is None:
+        if before_any is not None:
+            return before_any
         raise FileNotFoundError(f"no alerts published under {state_dir}")
     return spark.read.parquet(f"{state_dir}/alerts/batch_id={last}")
 
