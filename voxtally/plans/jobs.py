@@ -137,10 +137,14 @@ def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS
     """The report's one-row payload computed from a feedback and a tag table.
 
     One pass over the joined view builds the (cause, day) cube that the series,
-    mix, pain ranking and alerts come from; only the ticket sample reads rows.
+    mix, pain ranking and alerts come from (checkpointed, so that pass runs once);
+    only the ticket sample reads rows.
     """
+    from voxtally.sources.storage import shared_root
+
     e = enrich.enriched_feedback(feedback, tags)
-    cube = report.report_cube(e, as_of)
+    shared_root(feedback.sparkSession)
+    cube = report.report_cube(e, as_of).checkpoint()
     return report.report_payload(
         report.cube_daily_total(cube),
         report.cube_daily_for_cause(cube, cause),
