@@ -94,6 +94,7 @@ def test_untagged_and_orphans_drop_out_of_the_view(spark):
     assert [r["review_id"] for r in enrich.orphan_tags(fb, tags).collect()] == ["FB-00404"]
 
 
+# Texts made up for the test, each carrying a character CSV must protect.
 ODD_TEXTS = ["a,b", 'say "hi"', "l1\nl2", "l1\r\nl2", "cr\ronly", "back\\slash", "  padded  ", "", "éß 中文 🙂"]
 
 

@@ -223,4 +223,4 @@ def cube_pain_score(cube: DataFrame) -> DataFrame:
 def write_report_json(payload: DataFrame, path: str) -> None:
     """Write the one-row payload as a single JSON document (one small file)."""
     doc = payload.select(F.to_json(F.struct(*payload.columns)).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode("errorifexists").text(path)

@@ -67,16 +67,16 @@ def run_feedback_pipeline(
     e = enrich.enriched_feedback(new_feedback, new_tags)
 
     reports = f"{work_dir}/reports"
-    report.report_cube(e, as_of).write.mode("overwrite").parquet(f"{reports}/cube")
+    report.report_cube(e, as_of).write.mode("errorifexists").parquet(f"{reports}/cube")
     cube = spark.read.parquet(f"{reports}/cube")
-    cube.select("day", "root_cause", F.col("n").cast("long")).write.mode("overwrite").parquet(
+    cube.select("day", "root_cause", F.col("n").cast("long")).write.mode("errorifexists").parquet(
         f"{reports}/daily_volume"
     )
-    report.cube_root_cause_mix(cube).write.mode("overwrite").parquet(f"{reports}/root_cause_mix")
-    report.cube_pain_score(cube).write.mode("overwrite").parquet(f"{reports}/pain_score")
+    report.cube_root_cause_mix(cube).write.mode("errorifexists").parquet(f"{reports}/root_cause_mix")
+    report.cube_pain_score(cube).write.mode("errorifexists").parquet(f"{reports}/pain_score")
     scored = anomalies.score_day_counts(cube.select("root_cause", "day", "n", "n_recent"), as_of)
     alerts = scored.orderBy(F.desc_nulls_last("z_score"), "root_cause").drop("_z")
-    alerts.write.mode("overwrite").parquet(f"{reports}/anomalies")
+    alerts.write.mode("errorifexists").parquet(f"{reports}/anomalies")
     payload = report.report_payload(
         report.cube_daily_total(cube),
         report.cube_daily_for_cause(cube),

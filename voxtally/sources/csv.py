@@ -43,7 +43,10 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headered RFC 4180 CSV; timestamps as 'yyyy-MM-dd HH:mm:ss'."""
+    """Write ``df`` to ``path`` as headered RFC 4180 CSV; timestamps as 'yyyy-MM-dd HH:mm:ss'.
+
+    An export replaces its target folder: whatever ``path`` held is overwritten.
+    """
     cols = [
         format_timestamp(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voxtally.functions.timeutil import parse_strict_timestamp
+from voxtally.sources.tables import FEEDBACK_FEED
 
 # Accepted review id: 'FB-' and five or more ASCII digits, the whole text.
 REVIEW_ID_PATTERN = r"\AFB-[0-9]{5,}\z"
@@ -87,13 +89,24 @@ def write_ingested(feed: DataFrame, path: str) -> tuple[str, str]:
         F.col("_reason").alias("reason"),
         F.when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    out.write.mode("errorifexists").partitionBy("status").parquet(path)
     return f"{path}/status=valid", f"{path}/status=quarantine"
 
 
+INGESTED_SCHEMA = T.StructType(
+    [f for f in FEEDBACK_FEED.fields if f.name != "created_at"]
+    + [
+        T.StructField("created_at_text", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 def read_ingested(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """The typed valid rows and the quarantine rows written by :func:`write_ingested`."""
-    both = spark.read.parquet(path)
+    both = spark.read.schema(INGESTED_SCHEMA).parquet(path)
     valid = both.filter(F.col("status") == "valid").select(*FEED_COLUMNS)
     quarantine = both.filter(F.col("status") == "quarantine").select(
         "feed_offset", "review_id", F.col("created_at_text").alias("created_at"), "reason"

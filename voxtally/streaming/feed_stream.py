@@ -10,10 +10,11 @@ published outputs, all under one state folder next to the query checkpoint::
     <state>/alerts/batch_id=N/           spike alerts after batch N
     <state>/daily/batch_id=N/            daily counts after batch N
 
-Every write of batch N goes to batch N's own folders in overwrite mode and
-depends only on committed earlier batches, so a batch replayed after a crash
-rewrites exactly what it wrote before: the upserts are idempotent, and a restart
-neither skips nor repeats feed rows (the checkpoint tracks the files read).
+Every write of batch N goes to batch N's own folders, which only this job
+creates, in overwrite mode, and depends only on committed earlier batches, so a
+batch replayed after a crash rewrites exactly what it wrote before: the upserts
+are idempotent, and a restart neither skips nor repeats feed rows (the
+checkpoint tracks the files read).
 
 The current version of a review is the valid delivery with the highest feed
 offset seen so far; the warehouse is the given base tables with those versions
