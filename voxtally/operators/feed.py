@@ -28,9 +28,12 @@ def chronological_feed(latest: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` yields the partition and the local position;
     each partition's start is the sum of the earlier partitions' counts. The
     counts table has one row per partition, so it is small and safe to broadcast;
-    no task ever sees more than its own range.
+    no task ever sees more than its own range. The numbered two-column frame is
+    checkpointed to the shared checkpoint folder, so the sort runs once and the
+    counts and the numbering see the same positions even if an executor is lost.
     """
     spark = latest.sparkSession
+    shared_root(spark)
     keyed = latest.select("review_id", "created_at").repartitionByRange("created_at", "review_id")
     mid = F.monotonically_increasing_id()
     local = keyed.sortWithinPartitions("created_at", "review_id").select(

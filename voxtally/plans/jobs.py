@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from voxtally.operators import anomalies as an
 from voxtally.operators import enrich, feed, quality, report, synth, tagging, trends
+from voxtally.operators.classify import classify_batches as classify
+from voxtally.operators.classify import retry_requests, template_backend_factory
+from voxtally.operators.classify import tag_live as live
+from voxtally.plans.pipeline import run_feedback_pipeline
+from voxtally.sources import csv, warehouse
 from voxtally.sources import feed as feed_source
 from voxtally.sources import tables
+from voxtally.sources.storage import is_dir, new_run_dir, shared_root
+from voxtally.streaming import feed_stream as fs
+from voxtally.streaming.feed_stream import feed_stream
 
 # Instant the report is computed at; the data runs to the end of this day.
 REPORT_AS_OF = "2026-08-30 17:00:00"
@@ -140,8 +148,6 @@ def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS
     mix, pain ranking and alerts come from (checkpointed, so that pass runs once);
     only the ticket sample reads rows.
     """
-    from voxtally.sources.storage import shared_root
-
     e = enrich.enriched_feedback(feedback, tags)
     shared_root(feedback.sparkSession)
     cube = report.report_cube(e, as_of).checkpoint()
@@ -158,8 +164,6 @@ def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS
 
 def report_payload(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out: str | None = None) -> DataFrame:
     """The payload; also written as one JSON document to ``out`` (a new run folder by default)."""
-    from voxtally.sources.storage import new_run_dir
-
     payload = report_datasets(tables.read_feedback(spark, root), tables.read_tags(spark, root), as_of)
     report.write_report_json(payload, out or f"{new_run_dir(spark, 'report')}/payload")
     return payload
@@ -296,9 +300,6 @@ def planted_spike_check(spark: SparkSession, root: str, as_of: str = REPORT_AS_O
 
 def upsert_feedback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the validated feed into feedback; writes the new table and returns it as written."""
-    from voxtally.sources import warehouse
-    from voxtally.sources.storage import new_run_dir
-
     path = out or f"{new_run_dir(spark, 'upsert-feedback')}/feedback"
     warehouse.upsert_feedback(tables.read_feedback(spark, root), valid_feed(spark, root)).write.parquet(path)
     return spark.read.schema(tables.FEEDBACK).parquet(path)
@@ -306,9 +307,6 @@ def upsert_feedback(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def upsert_tags(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
     """Upsert offline-tagged feed rows into feedback_tags; writes the new table and returns it."""
-    from voxtally.sources import warehouse
-    from voxtally.sources.storage import new_run_dir
-
     path = out or f"{new_run_dir(spark, 'upsert-tags')}/feedback_tags"
     new_tags = warehouse.upsert_tags(tables.read_tags(spark, root), tag_offline(spark, root), loaded_at)
     new_tags.write.parquet(path)
@@ -317,9 +315,6 @@ def upsert_tags(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out:
 
 def load_warehouse(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
     """Upsert offline-tagged feed rows into both tables, publish together, report row counts."""
-    from voxtally.sources import warehouse
-    from voxtally.sources.storage import new_run_dir
-
     return warehouse.load_warehouse(
         spark,
         tables.read_feedback(spark, root),
@@ -334,9 +329,6 @@ def feedback_end_to_end(
     spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, loaded_at: str = LOADED_AT, out: str | None = None
 ) -> DataFrame:
     """Ingest, quarantine, tag offline, load, then the spike alerts on the new tables."""
-    from voxtally.plans.pipeline import run_feedback_pipeline
-    from voxtally.sources.storage import new_run_dir
-
     result = run_feedback_pipeline(
         spark,
         tables.read_feed(spark, root),
@@ -352,9 +344,6 @@ def feedback_end_to_end(
 
 def write_partitioned(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write feedback by day and tags clustered by cause and urgency; feedback read back."""
-    from voxtally.sources import warehouse
-    from voxtally.sources.storage import new_run_dir
-
     path = out or new_run_dir(spark, "layout")
     warehouse.write_partitioned(tables.read_feedback(spark, root), tables.read_tags(spark, root), path)
     return warehouse.read_partitioned_feedback(spark, path)
@@ -362,9 +351,6 @@ def write_partitioned(spark: SparkSession, root: str, out: str | None = None) ->
 
 def write_feedback_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write offline-tagged rows as CSV (overwriting ``out``) and return the records parsed back."""
-    from voxtally.sources import csv
-    from voxtally.sources.storage import new_run_dir
-
     path = out or f"{new_run_dir(spark, 'csv')}/tagged"
     csv.write_csv(tag_offline(spark, root), path)
     return csv.read_csv_strings(spark, path, empty_as_null=False)
@@ -375,9 +361,6 @@ def write_feedback_csv(spark: SparkSession, root: str, out: str | None = None) -
 
 def _feed_as_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """The feed table as a file stream: its own folder, or its single file picked from ``root``."""
-    from voxtally.sources.storage import is_dir
-    from voxtally.streaming.feed_stream import feed_stream
-
     path = tables.table_path(root, "feedback_feed")
     if is_dir(spark, path):
         return feed_stream(spark, path, files_per_trigger=files_per_trigger)
@@ -386,9 +369,6 @@ def _feed_as_stream(spark: SparkSession, root: str, files_per_trigger: int | Non
 
 def stream_ingest_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, state: str | None = None) -> DataFrame:
     """Stream the feed through ingest, offline tagging and upserts; the alerts after the last batch."""
-    from voxtally.sources.storage import new_run_dir
-    from voxtally.streaming import feed_stream as fs
-
     state = state or new_run_dir(spark, "stream-alerts")
     base_feedback, base_tags = tables.read_feedback(spark, root), tables.read_tags(spark, root)
     fs.stream_ingest_alerts(
@@ -400,9 +380,6 @@ def stream_ingest_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_
 
 def stream_tag_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the feed into the tag table; the table after the last batch."""
-    from voxtally.sources.storage import new_run_dir
-    from voxtally.streaming import feed_stream as fs
-
     state = state or new_run_dir(spark, "stream-tags")
     fs.stream_tag_upsert(spark, _feed_as_stream(spark, root), state)
     return fs.upserted_tags(spark, state, tables.read_tags(spark, root), tables.read_catalog(spark, root))
@@ -410,9 +387,6 @@ def stream_tag_upsert(spark: SparkSession, root: str, state: str | None = None)
 
 def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Daily counts per cause kept over the streamed feed; the counts after the last batch."""
-    from voxtally.sources.storage import new_run_dir
-    from voxtally.streaming import feed_stream as fs
-
     state = state or new_run_dir(spark, "stream-daily")
     fs.stream_daily_volume(spark, _feed_as_stream(spark, root), state)
     return fs.published_daily_volume(spark, state)
@@ -422,7 +396,6 @@ def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None
 
 
 def _template_backend(spark: SparkSession, root: str):
-    from voxtally.operators.classify import template_backend_factory
 
     return template_backend_factory(tables.read_templates(spark, root), tables.read_catalog(spark, root))
 
@@ -432,9 +405,6 @@ def classify_batches(spark: SparkSession, root: str, backend_factory=None, out:
 
     The default backend is the offline template matcher built from the tables.
     """
-    from voxtally.operators.classify import classify_batches as classify
-    from voxtally.sources.storage import new_run_dir
-
     replies = tables.read_replies(spark, root)
     first = replies.groupBy("batch_id").agg(F.min_by("item_ids", "attempt").alias("item_ids"))
     requests = tagging.build_prompts(replies, latest(spark, root)).join(first, "batch_id")
@@ -445,9 +415,6 @@ def classify_batches(spark: SparkSession, root: str, backend_factory=None, out:
 
 def tag_live(spark: SparkSession, root: str, backend_factory=None, store: str | None = None) -> DataFrame:
     """Tag every current feed row through the classifier in batches of ten (resumable via ``store``)."""
-    from voxtally.operators.classify import tag_live as live
-    from voxtally.sources.storage import new_run_dir
-
     return live(
         spark,
         latest(spark, root),
@@ -461,10 +428,6 @@ def retry_failed_batches(
     spark: SparkSession, root: str, backend_factory=None, max_attempts: int = 3, out: str | None = None
 ) -> DataFrame:
     """Re-send batches that never got a response, with bounded retries and back-off; re-tag their rows."""
-    from voxtally.operators.classify import classify_batches as classify
-    from voxtally.operators.classify import retry_requests
-    from voxtally.sources.storage import new_run_dir
-
     replies = tables.read_replies(spark, root)
     rows = latest(spark, root)
     failed = tagging.failed_batches(replies)
