@@ -163,3 +163,19 @@ def test_report_payload_is_one_json_document(spark):
     assert len(docs) == 1
     doc = json.loads(docs[0])
     assert doc["total_rows"] == 1 and doc["anomaly"] == [] and doc["sample_tickets"][0]["review_id"] == "FB-00001"
+
+
+def test_trusted_chain_of_loads_checks_only_incoming(spark):
+    base_f, base_t = _feedback(spark, ["FB-00001"]), _tags(spark, ["FB-00001"])
+    wh = new_run_dir(spark, "wh-test")
+    first = _tagged(spark, [("FB-00002", T0, "ticket", "p", "t", "negative", "billing", "high", "s")])
+    warehouse.load_warehouse(spark, base_f, base_t, first, wh, "2026-09-01 00:00:00")
+    f1, t1 = warehouse.read_published(spark, wh)
+    v1 = warehouse.published_version(spark, wh)
+    doubled = _tagged(spark, [("FB-00003", T0, "ticket", "p", "t", "negative", "billing", "high", "s")] * 2)
+    warehouse.load_warehouse(spark, f1, t1, doubled, wh, "2026-09-02 00:00:00", trust_current=True)
+    assert warehouse.published_version(spark, wh) == v1
+    single = _tagged(spark, [("FB-00003", T0, "ticket", "p", "t", "negative", "billing", "high", "s")])
+    counts = warehouse.load_warehouse(spark, f1, t1, single, wh, "2026-09-02 00:00:00", trust_current=True)
+    assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"feedback": 3, "feedback_tags": 3}
+    assert warehouse.published_version(spark, wh) != v1

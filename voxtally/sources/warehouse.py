@@ -55,8 +55,11 @@ def upsert_tags(current: DataFrame, tagged: DataFrame, loaded_at: str | dt.datet
     return kept.unionByName(incoming)
 
 
-def _new_version() -> str:
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, warehouse: str) -> str:
+    """A version name sorting after every existing one (millisecond clock, bumped if needed)."""
+    stamps = [int(n[1:16]) for n in storage.list_names(spark, f"{warehouse}/versions") if n[1:16].isdigit()]
+    stamp = max([int(time.time() * 1000), *[t + 1 for t in stamps]])
+    return f"v{stamp:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def published_version(spark: SparkSession, warehouse: str) -> str | None:
@@ -84,6 +87,7 @@ def load_warehouse(
     incoming: DataFrame,
     warehouse: str,
     loaded_at: str | dt.datetime,
+    trust_current: bool = False,
 ) -> DataFrame:
     """Upsert tagged rows into both tables and publish them together.
 
@@ -91,8 +95,14 @@ def load_warehouse(
     source, product, raw_text, sentiment, root_cause, urgency, summary). Returns
     (table_name, row_count) of the tables as published afterwards, which are the
     unchanged current tables when the load is refused.
+
+    By default the new tables are checked whole (not-null and primary-key rules,
+    a shuffle of each table by id). With ``trust_current`` the current tables are
+    taken as already valid (for instance a version this module published), so
+    only the incoming rows are checked: the anti join keeps every kept id out of
+    the incoming ids, so no other violation can arise.
     """
-    version = _new_version()
+    version = _new_version(spark, warehouse)
     base = f"{warehouse}/versions/{version}"
     # Stage the incoming rows once: the checks and both tables read the staged
     # copy, so the work that produced them (dedupe, tagging) runs once.
@@ -107,6 +117,12 @@ def load_warehouse(
         storage.remove_own_dir(spark, base)
         return _counts(spark, current_feedback, current_tags)
 
+    if trust_current:
+        repeated = staged.groupBy("review_id").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
+        if repeated.limit(1).count():
+            storage.remove_own_dir(spark, base)
+            return _counts(spark, current_feedback, current_tags)
+
     new_feedback = current_feedback.select(*FEEDBACK_COLUMNS).join(
         staged.select("review_id"), "review_id", "left_anti"
     ).unionByName(staged.select(*FEEDBACK_COLUMNS))
@@ -116,7 +132,7 @@ def load_warehouse(
     written_feedback = spark.read.schema(FEEDBACK).parquet(f"{base}/feedback")
     written_tags = spark.read.schema(FEEDBACK_TAGS).parquet(f"{base}/feedback_tags")
 
-    if blocking_violations(check_constraints(written_feedback, written_tags)).limit(1).count():
+    if not trust_current and blocking_violations(check_constraints(written_feedback, written_tags)).limit(1).count():
         storage.remove_own_dir(spark, base)
         return _counts(spark, current_feedback, current_tags)
 
