@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from voxtally.functions.stats import anomaly_flag, round_half_away, z_score
 from voxtally.functions.timeutil import as_datetime, date_lit, day_of, ts_lit
-from voxtally.sources.storage import shared_root
+from voxtally.sources.storage import materialize
 
 ALERT_COLUMNS = (
     "n_last_48h",
@@ -271,13 +271,15 @@ def anomaly_history(
     keys = tuple(keys)
     recent_days = hours // 24
     day = day_of(F.col("created_at"))
-    # The (group, day) table is small; checkpointing it makes the join behind it
+    # The (group, day) table is small; writing it once makes the join behind it
     # run once for both the day bounds and the fan-out.
-    shared_root(enriched.sparkSession)
-    daily = enriched.groupBy(*keys, day.alias("day")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("created_at") == day.cast("timestamp_ntz")).alias("n_midnight"),
-    ).checkpoint()
+    daily = materialize(
+        enriched.groupBy(*keys, day.alias("day")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("created_at") == day.cast("timestamp_ntz")).alias("n_midnight"),
+        ),
+        "alert-history",
+    )
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         first_d = last_d = dt.date(1970, 1, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtally.sources.storage import shared_root
+from voxtally.sources.storage import materialize
 
 
 def latest_feed_rows(valid: DataFrame) -> DataFrame:
@@ -29,11 +29,10 @@ def chronological_feed(latest: DataFrame) -> DataFrame:
     each partition's start is the sum of the earlier partitions' counts. The
     counts table has one row per partition, so it is small and safe to broadcast;
     no task ever sees more than its own range. The numbered two-column frame is
-    checkpointed to the shared checkpoint folder, so the sort runs once and the
+    written once to the shared checkpoint folder, so the sort runs once and the
     counts and the numbering see the same positions even if an executor is lost.
     """
     spark = latest.sparkSession
-    shared_root(spark)
     keyed = latest.select("review_id", "created_at").repartitionByRange("created_at", "review_id")
     mid = F.monotonically_increasing_id()
     local = keyed.sortWithinPartitions("created_at", "review_id").select(
@@ -41,7 +40,8 @@ def chronological_feed(latest: DataFrame) -> DataFrame:
         "created_at",
         F.shiftright(mid, 33).alias("_part"),
         mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
-    ).checkpoint(eager=True)
+    )
+    local = materialize(local, "chronological")
     counts = sorted(
         (r["_part"], r["_cnt"]) for r in local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect()
     )

@@ -21,7 +21,7 @@ from voxtally.plans.pipeline import run_feedback_pipeline
 from voxtally.sources import csv, warehouse
 from voxtally.sources import feed as feed_source
 from voxtally.sources import tables
-from voxtally.sources.storage import is_dir, new_run_dir, shared_root
+from voxtally.sources.storage import is_dir, materialize, new_run_dir
 from voxtally.streaming import feed_stream as fs
 from voxtally.streaming.feed_stream import feed_stream
 
@@ -145,12 +145,11 @@ def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS
     """The report's one-row payload computed from a feedback and a tag table.
 
     One pass over the joined view builds the (cause, day) cube that the series,
-    mix, pain ranking and alerts come from (checkpointed, so that pass runs once);
+    mix, pain ranking and alerts come from (written once, so that pass runs once);
     only the ticket sample reads rows.
     """
     e = enrich.enriched_feedback(feedback, tags)
-    shared_root(feedback.sparkSession)
-    cube = report.report_cube(e, as_of).checkpoint()
+    cube = materialize(report.report_cube(e, as_of), "report-cube")
     return report.report_payload(
         report.cube_daily_total(cube),
         report.cube_daily_for_cause(cube, cause),

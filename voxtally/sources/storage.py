@@ -99,3 +99,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a new run folder and return the table read back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` a single time
+    (a reliable checkpoint of an unpersisted frame computes it twice), and a lost
+    executor then costs a re-read, not a recomputation of everything before it.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
