@@ -351,7 +351,7 @@ def write_partitioned(spark: SparkSession, root: str, out: str | None = None) ->
 def write_feedback_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write offline-tagged rows as CSV (overwriting ``out``) and return the records parsed back."""
     path = out or f"{new_run_dir(spark, 'csv')}/tagged"
-    csv.write_csv(tag_offline(spark, root), path)
+    csv.write_feedback_csv(tag_offline(spark, root), path)
     return csv.read_csv_strings(spark, path, empty_as_null=False)
 
 

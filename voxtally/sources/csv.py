@@ -56,6 +56,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+TAGGED_CSV_COLUMNS = (
+    "review_id",
+    "created_at",
+    "source",
+    "product",
+    "raw_text",
+    "sentiment",
+    "root_cause",
+    "urgency",
+    "summary",
+)
+
+
+def write_feedback_csv(tagged: DataFrame, path: str) -> None:
+    """Export tagged feedback (the nine tagged columns, in order) as CSV, replacing ``path``."""
+    write_csv(tagged.select(*TAGGED_CSV_COLUMNS), path)
+
+
 def read_csv_strings(spark: SparkSession, path: str, empty_as_null: bool, multi_line: bool = True) -> DataFrame:
     """Every column of headered CSV as text, by header name.
 
