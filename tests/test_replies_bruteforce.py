@@ -189,3 +189,36 @@ def test_build_prompts_matches_plain_python(spark, tables):
     for r in rows:
         assert r["prompt"].endswith(r["items_text"])
         assert all(v in r["system"] for v in ("positive", "support_responsiveness", "feature_praise", "medium"))
+
+
+def test_mutated_replies_parse_like_python(spark):
+    """Randomly corrupted replies (made up for the test) get the same element statuses."""
+    import random
+
+    from voxtally.operators import tagging
+
+    rng = random.Random(11)
+    seed = json.dumps([{"sentiment": "negative", "root_cause": "billing", "urgency": "high", "summary": "x"},
+                       3, "s", None, [1, {"a": 2.5e10}]])
+    pieces = list('[]{},:"\\ 0123456789.eE-+tfnul\n\t') + ["NaN", "\\u00e9", "1e400", "01", ",]", '"a":1,"a":2']
+    texts = {seed, '[{"a":1,"a":2}]', "[1e400]", "[-0]", "[ ]", "[123456789012345678901234567890]"}
+    for _ in range(3000):
+        text = seed
+        for _ in range(rng.randint(1, 3)):
+            i = rng.randint(0, len(text))
+            op = rng.random()
+            if op < 0.4:
+                text = text[:i] + rng.choice(pieces) + text[i:]
+            elif op < 0.8:
+                text = text[:i] + text[i + 1:]
+            else:
+                text = text[:i] + text[i:i + 1] * 2 + text[i + 1:]
+        texts.add(text)
+    texts = sorted(texts)
+    rows = [(i, [f"FB-{p:05d}" for p in range(6)], t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "request_id long, item_ids array<string>, reply_text string")
+    got = {(r["request_id"], r["pos"]): r["element_status"] for r in tagging.parse_tags(df).collect()}
+    for i, text in enumerate(texts):
+        elements = _parse(text)
+        for pos in range(6):
+            assert got[(i, pos)] == _element_status(elements, pos)[0], (text, pos)

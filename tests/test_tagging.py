@@ -87,6 +87,13 @@ def test_unparseable_replies_default_every_item(spark, reply):
     assert [got[p]["tag_status"] for p in range(3)] == ["unparseable"] * 3
 
 
+def test_repeated_member_names_take_the_last(spark):
+    reply = '[{"sentiment": "neutral", "sentiment": "negative", "root_cause": "billing", "urgency": "high"}]'
+    got = _statuses(spark, [(_text(reply), 1)])[1][0]
+    assert got["tag_status"] == "ok" and got["sentiment"] == "negative"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) in (None, "false")
+
+
 def test_escapes_are_decoded(spark):
     reply = '[{"sentiment": "negative", "root_cause": "billing", "urgency": "high", "summary": "caf\\u00e9 \\"ok\\""}]'
     got = _statuses(spark, [(_text(reply), 1)])[1][0]

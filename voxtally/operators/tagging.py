@@ -15,6 +15,9 @@ whole batch ``unparseable``, a failed batch makes its items ``error``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,6 +211,20 @@ def build_prompts(replies: DataFrame, latest: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reply parsing
 
 
+@contextmanager
+def session_setting(spark, key: str, value: str) -> Iterator[None]:
+    """Set a SQL setting while a DataFrame is built, then restore the previous value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def extract_reply(replies: DataFrame) -> DataFrame:
     """(request_id, reply_text): the reply of every recorded call; null when it failed."""
     return replies.select("request_id", reply_text(F.col("content")).alias("reply_text"))
@@ -222,7 +239,13 @@ def parse_tags(extracted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     at pos), ``not_object`` or ``object``; label members are taken only when they
     are JSON strings. Each reply is parsed once, in its own projection.
     """
-    staged = extracted.select("request_id", *keep, "item_ids", wrapped_reply(F.col("reply_text")).alias("_wrapped"))
+    # JSON allows repeated member names (the last one counts); the VARIANT parser
+    # takes that reading only when asked, and the setting is fixed when the
+    # projection is built, so it is set for this projection alone.
+    with session_setting(extracted.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        staged = extracted.select(
+            "request_id", *keep, "item_ids", wrapped_reply(F.col("reply_text")).alias("_wrapped")
+        )
     parsed = staged.select("request_id", *keep, "item_ids", reply_elements(F.col("_wrapped")).alias("_elems"))
     items = parsed.select("request_id", *keep, "_elems", F.posexplode("item_ids").alias("pos", "review_id"))
     located = items.withColumn("_element", F.get(F.col("_elems"), F.col("pos")))
