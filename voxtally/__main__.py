@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
+    owned = SparkSession.getActiveSession() is None
     builder = SparkSession.builder.appName(f"voxtally-{args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
-    spark.stop()
+    if owned:
+        spark.stop()
 
 
 if __name__ == "__main__":
