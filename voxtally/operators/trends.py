@@ -101,3 +101,11 @@ def cause_mix_by_source(enriched: DataFrame) -> DataFrame:
         "high_urgency_count",
         percent_1dp(F.col("_negative"), F.col("total")).alias("pct_negative"),
     )
+
+
+def weekly_cause_volume(enriched: DataFrame) -> DataFrame:
+    """Rows per ISO week (starting Monday) and root cause: a smoother trend for long ranges."""
+    day = day_of(F.col("created_at"))
+    # dayofweek is 1 for Sunday .. 7 for Saturday, so this steps back to Monday.
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)).cast("int"))
+    return enriched.groupBy(week.alias("week_start"), "root_cause").agg(F.count(F.lit(1)).alias("n"))

@@ -466,3 +466,8 @@ def alert_transitions(spark: SparkSession, root: str) -> DataFrame:
 def cause_mix_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per cause and channel (review, ticket, ...): volume, high urgency and percent negative."""
     return trends.cause_mix_by_source(enriched(spark, root))
+
+
+def weekly_cause_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Tagged feedback per ISO week and root cause."""
+    return trends.weekly_cause_volume(enriched(spark, root))
