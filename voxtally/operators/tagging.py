@@ -316,28 +316,24 @@ def chosen_responses(replies: DataFrame) -> DataFrame:
 
 def reply_item_tags(replies: DataFrame) -> DataFrame:
     """(batch_id, pos, review_id, sentiment, root_cause, urgency, summary, tag_status) for
-    every item of every batch, from its chosen response."""
-    chosen = chosen_responses(replies)
-    answered = chosen.filter(~F.col("_failed")).select(
-        "request_id", "batch_id", "item_ids", reply_text(F.col("content")).alias("reply_text")
-    )
-    parsed = parse_tags(answered, keep=("batch_id",))
-    tagged = default_invalid_tags(validate_tags(parsed), keep=("batch_id",))
-    failed = chosen.filter(F.col("_failed")).select(
-        "batch_id", F.posexplode("item_ids").alias("pos", "review_id")
-    )
-    failed = failed.select(
+    every item of every batch, from its chosen response.
+
+    One pass: a batch whose every attempt failed has no reply text, so its items
+    come out of parsing defaulted and are then marked ``error``.
+    """
+    chosen = chosen_responses(replies).select(
+        "request_id",
         "batch_id",
-        F.col("pos").cast("int").alias("pos"),
-        "review_id",
-        F.lit(DEFAULT_SENTIMENT).alias("sentiment"),
-        F.lit(DEFAULT_ROOT_CAUSE).alias("root_cause"),
-        F.lit(DEFAULT_URGENCY).alias("urgency"),
-        F.lit(DEFAULT_SUMMARY).alias("summary"),
-        F.lit("error").alias("tag_status"),
+        "_failed",
+        "item_ids",
+        F.when(~F.col("_failed"), reply_text(F.col("content"))).alias("reply_text"),
+    )
+    parsed = parse_tags(chosen, keep=("batch_id", "_failed"))
+    tagged = default_invalid_tags(validate_tags(parsed), keep=("batch_id", "_failed"))
+    status = F.when(F.col("_failed"), F.lit("error")).otherwise(F.col("tag_status"))
+    return tagged.select(
+        "batch_id", "pos", "review_id", "sentiment", "root_cause", "urgency", "summary", status.alias("tag_status")
     )
-    cols = ["batch_id", "pos", "review_id", "sentiment", "root_cause", "urgency", "summary", "tag_status"]
-    return tagged.select(*cols).unionByName(failed.select(*cols))
 
 
 def tag_from_replies(latest: DataFrame, replies: DataFrame, keep_labels: bool = False) -> DataFrame:
