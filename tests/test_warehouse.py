@@ -179,3 +179,24 @@ def test_trusted_chain_of_loads_checks_only_incoming(spark):
     counts = warehouse.load_warehouse(spark, f1, t1, single, wh, "2026-09-02 00:00:00", trust_current=True)
     assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"feedback": 3, "feedback_tags": 3}
     assert warehouse.published_version(spark, wh) != v1
+
+
+def test_tag_files_are_sorted_by_cause_then_urgency(spark):
+    import pyarrow.parquet as pq
+
+    out = new_run_dir(spark, "layout-test")
+    causes = ["billing", "ui_ux", "other", "reliability"]
+    tags = spark.createDataFrame(
+        [(f"FB-{i:05d}", "neutral", causes[i % 4], ["low", "high", "medium"][i % 3], None, None) for i in range(400)],
+        FEEDBACK_TAGS,
+    ).repartition(4)
+    warehouse.write_partitioned(_feedback(spark, ["FB-00001"]), tags, out)
+    files = glob.glob(os.path.join(out, "feedback_tags", "part-*.parquet"))
+    assert files
+    total = 0
+    for f in files:
+        t = pq.read_table(f, columns=["root_cause", "urgency"]).to_pylist()
+        keys = [(r["root_cause"], r["urgency"]) for r in t]
+        assert keys == sorted(keys)
+        total += len(keys)
+    assert total == 400
