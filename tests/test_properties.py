@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -83,3 +84,31 @@ def test_strict_timestamps_agree_with_python(spark):
     got = {r["t"]: r["ts"] for r in df.select("t", parse_strict_timestamp(F.col("t")).alias("ts")).collect()}
     for t in texts:
         assert got[t] == _python_parse(t), t
+
+
+def test_hot_day_and_hot_id_stay_exact(spark):
+    """Made-up feed where one day and one id each hold a third of all rows."""
+    from voxtally.operators import feed as feed_ops
+    from voxtally.operators import tagging
+    from voxtally.sources.tables import FEEDBACK_FEED
+
+    rows = []
+    for i in range(900):
+        day = "2026-08-01" if i % 3 == 0 else f"2026-08-{2 + i % 20:02d}"
+        rid = "FB-00042" if i % 3 == 1 else f"FB-{10000 + i:05d}"
+        rows.append((i, rid, f"{day} 10:00:{i % 60:02d}", "review", "p", "t", "negative", "billing", "high",
+                     dt.datetime(2026, 8, 25)))
+    feed = spark.createDataFrame(rows, FEEDBACK_FEED).repartition(6)
+    feed = feed.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    latest = feed_ops.latest_feed_rows(feed)
+    hot = latest.filter(F.col("review_id") == "FB-00042").collect()
+    assert len(hot) == 1 and hot[0]["feed_offset"] == max(r[0] for r in rows if r[1] == "FB-00042")
+    assert latest.count() == 601
+    batches = tagging.assign_batches(latest, 10, rows_per_task=40)
+    joined = batches.join(latest.select("review_id", F.to_date("created_at").alias("day")), "review_id")
+    sizes = joined.groupBy("day", "batch_id").count().groupBy("day").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("count").alias("rows"), F.max("count").alias("biggest")
+    ).collect()
+    for r in sizes:
+        assert r["batches"] == math.ceil(r["rows"] / 10) and r["biggest"] <= 10
+    assert sum(r["rows"] for r in sizes) == 601
