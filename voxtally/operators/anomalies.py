@@ -25,15 +25,6 @@ from voxtally.functions.stats import anomaly_flag, round_half_away, z_score
 from voxtally.functions.timeutil import as_datetime, date_lit, day_of, ts_lit
 from voxtally.sources.storage import materialize
 
-ALERT_COLUMNS = (
-    "n_last_48h",
-    "baseline_daily_mean",
-    "baseline_daily_stddev",
-    "z_score",
-    "flag",
-)
-
-
 def baseline_range(as_of: str | dt.datetime, baseline_days: int = 30, exclude_days: int = 2):
     """First baseline day (inclusive) and the day after the last one (exclusive)."""
     day = as_datetime(as_of).date()

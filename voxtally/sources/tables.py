@@ -33,8 +33,6 @@ FEEDBACK_TAGS = T.StructType(
     ]
 )
 
-LABEL_COLUMNS = ("_true_sentiment", "_true_root_cause", "_true_urgency")
-
 FEEDBACK_FEED = T.StructType(
     [
         T.StructField("feed_offset", T.LongType()),
