@@ -184,3 +184,16 @@ def test_http_backend_builds_a_plain_json_request(monkeypatch):
         "messages": [{"role": "user", "content": "1. [FB-00001] hello"}],
     }
     assert request.get_header("X-api-key") == "made-up-key" and request.get_method() == "POST"
+
+
+def test_offline_tagging_keeps_unknown_causes(spark):
+    rows = _feed_rows(spark, 3).withColumn(
+        "_true_root_cause", F.when(F.col("feed_offset") == 0, "Billing").when(F.col("feed_offset") == 1, "billing")
+        .otherwise(F.lit(None))
+    )
+    catalog = spark.createDataFrame([(0, "billing", "A charge."), (9, "other", "Something else.")],
+                                    "cause_no int, root_cause string, summary string")
+    got = {r["review_id"]: r for r in tagging.tag_offline(rows, catalog).collect()}
+    assert set(got) == {"FB-00000", "FB-00001"}
+    assert (got["FB-00000"]["root_cause"], got["FB-00000"]["summary"]) == ("Billing", "General feedback.")
+    assert got["FB-00001"]["summary"] == "A charge."
