@@ -103,6 +103,28 @@ def cause_mix_by_source(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_sentiment(enriched: DataFrame) -> DataFrame:
+    """Rows per calendar day by sentiment, and the percent negative.
+
+    A negative share that climbs while volume holds steady is a warning the
+    count-based spike detector cannot see.
+    """
+    agg = enriched.groupBy(day_of(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("sentiment") == "positive").alias("positive"),
+        F.count_if(F.col("sentiment") == "neutral").alias("neutral"),
+        F.count_if(F.col("sentiment") == "negative").alias("negative"),
+    )
+    return agg.select(
+        "day",
+        "total",
+        "positive",
+        "neutral",
+        "negative",
+        percent_1dp(F.col("negative"), F.col("total")).alias("pct_negative"),
+    )
+
+
 def weekly_cause_volume(enriched: DataFrame) -> DataFrame:
     """Rows per ISO week (starting Monday) and root cause: a smoother trend for long ranges."""
     day = day_of(F.col("created_at"))

@@ -471,3 +471,8 @@ def cause_mix_by_source(spark: SparkSession, root: str) -> DataFrame:
 def weekly_cause_volume(spark: SparkSession, root: str) -> DataFrame:
     """Tagged feedback per ISO week and root cause."""
     return trends.weekly_cause_volume(enriched(spark, root))
+
+
+def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Tagged feedback per calendar day by sentiment, with the percent negative."""
+    return trends.daily_sentiment(enriched(spark, root))
