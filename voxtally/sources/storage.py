@@ -106,9 +106,14 @@ def materialize(df, name: str):
 
     This cuts the lineage like a checkpoint, but computes ``df`` a single time
     (a reliable checkpoint of an unpersisted frame computes it twice), and a lost
-    executor then costs a re-read, not a recomputation of everything before it.
+    executor then costs a re-read, not a recomputation of everything before it. The
+    run's folder goes when the application ends.
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/data"
+    folder = new_run_dir(spark, name)
+    path = f"{folder}/data"
+    fs, jfolder = hadoop_fs(spark, folder)
+    fs.mkdirs(jfolder)
+    fs.deleteOnExit(jfolder)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
