@@ -5,8 +5,8 @@ elements in a common order. The join therefore looks at these prefixes alone:
 
 1. Every shingle is counted in a table of fixed size; frequent ones go last in the order,
    so prefixes hold rare shingles and boilerplate makes no candidates.
-2. Documents with the same prefix and size collapse into one group, and only groups that
-   share a prefix shingle meet, subject to a size and a position filter.
+2. Documents with the same prefix and size collapse into one group. Only groups that share
+   a prefix shingle meet, and filters on size, position and common prefix drop most pairs.
 3. Groups are expanded and their members compared on whole sets. Each member first meets
    one pivot of its group or shingle. Only pairs not yet connected by that are compared
    after it, so a large group of copies costs its size, not its square, and no link
@@ -31,6 +31,8 @@ from voxtally.sources.storage import materialize
 COUNTERS = 1 << 22
 """Counters of the frequency table: 4 MB as broadcast, whatever the corpus."""
 SLICES = 64
+BROADCAST_ROWS = 2_000_000
+"""Tables of numbers are broadcast up to so many rows, and shuffled beyond."""
 
 
 def _document_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -91,6 +93,10 @@ def _digest(*parts: bytes) -> bytes:
     return digest.digest()
 
 
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: set size, digest of its set, digest of its group, and its prefix."""
     classes = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
@@ -114,21 +120,36 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(groups, pa.binary()),
                  pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n", "node", "group", "prefix"],
+                ["id", "n", "node", "key", "prefix"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, n bigint, node binary, group binary, prefix array<bigint>")
+    signed = docs.mapInArrow(sign, f"id {kind}, n bigint, node binary, key binary, prefix array<bigint>")
+    return signed.withColumn("row", F.monotonically_increasing_id())
+
 
+def _reachable(percent: int, common: str, left: str, right: str) -> str:
+    """SQL: ``common`` shingles and the rest after positions ``left``, ``right`` can suffice."""
+    return f"{100 + percent} * ({common} + least(x.n - {left}, y.n - {right})) >= {percent} * (x.n + y.n)"
 
-def _fits(percent: int, positions: bool = True) -> str:
-    """SQL filter on two sides ``x`` and ``y`` with set size ``n`` and prefix position ``pos``."""
-    sizes = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    overlap = f"{100 + percent} * least(x.n - x.pos, y.n - y.pos) >= {percent} * (x.n + y.n)"
-    return f"{sizes} AND {overlap}" if positions else sizes
+
+def _alike_prefixes(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs of groups (``x``, ``y``) whose prefixes have too little in common to link.
+
+    Shingles after the last common one of both prefixes can't make up for those missed
+    before it, which prefixes, a fraction of the sets, tell exactly.
+    """
+    pairs = _small(materialize(pairs.distinct(), "group-pairs"))
+    whole = groups.select(F.struct("group", "n", "prefix").alias("side"))
+    both = pairs.join(whole.withColumnRenamed("side", "left"), F.col("x") == F.col("left.group"))
+    both = both.join(whole.withColumnRenamed("side", "right"), F.col("y") == F.col("right.group"))
+    both = both.select(F.col("left").alias("x"), F.col("right").alias("y"), F.array_intersect("left.prefix", "right.prefix").alias("common")).where("size(common) > 0")
+    both = both.withColumn("last", F.element_at("common", -1))
+    fits = _reachable(percent, "size(common)", "array_position(x.prefix, last)", "array_position(y.prefix, last)")
+    return materialize(both.where(fits).select(F.col("x.group").alias("x"), F.col("y.group").alias("y")), "close-groups")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs ``a``, ``b`` of sets that reach the similarity, compared on whole sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,17 +160,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, p
                 ["node", "shingles"],
             )
 
-    pairs = materialize(pairs.select("a", "b").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = wanted.join(owners, "node").select("id").distinct()
-    whole = docs.join(wanted, "id", "left_semi").select("text").mapInArrow(sets, "node binary, shingles array<bigint>")
-    whole = materialize(whole.dropDuplicates(["node"]), "sets")
-    left = whole.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = whole.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("both")
-    )
-    return materialize(common.where(f"100 * common >= {percent} * (both - common)").select("a", "b"), "links")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    owners = materialize(placed.join(_small(ends), "row").select("id", "node", F.col("row").alias("set")), "wanted-sets")
+    whole = docs.join(_small(owners.select("id").distinct()), "id", "left_semi").select("text").mapInArrow(sets, "node binary, shingles array<bigint>")
+    whole = materialize(whole.join(_small(owners.select("node", "set")), "node").select("set", "shingles"), "sets")
+    left = whole.select(F.col("set").alias("a"), F.col("shingles").alias("left")).join(_small(pairs), "a")
+    both = left.join(whole.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
+    common = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total"))
+    return materialize(common.where(f"100 * common >= {percent} * (total - common)").select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -166,44 +184,50 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = materialize(_signatures(docs, shingle_words, min_percent), "signatures")
-    owners = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("group").alias("group"))
-    owners = materialize(owners, "sets-of-documents")
-    groups = owners.groupBy("group").agg(F.min_by("id", "node").alias("id"), F.min("node").alias("lead"), F.count("*").alias("members"))
-
-    # one row per group and prefix shingle, for shingles that several groups share
-    leaders = signed.where("node IS NOT NULL").groupBy("group").agg(F.min("n").alias("n"), F.min("node").alias("lead"), F.first("prefix").alias("prefix"))
-    leaders = materialize(leaders, "groups")
-    heads = leaders.select("group", "lead", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    pivots = heads.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("pos", "n", "lead")).alias("pivot")).where("groups > 1")
-    heads = materialize(heads.join(pivots.select("shingle", "pivot"), "shingle"), "shared-shingles")
-
-    in_group = owners.join(groups.where("members > 1").select("group", "lead"), "group").select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    to_pivot = heads.select(F.struct("lead", "n", "pos").alias("x"), F.col("pivot").alias("y")).where(_fits(min_percent))
-    first = in_group.unionByName(to_pivot.select(F.col("x.lead").alias("a"), F.col("y.lead").alias("b")))
-    links = _verified(first, docs, owners.select("node", "id"), shingle_words, min_percent)
-    labels = connected_components(links)
 
-    # expand groups to members; compare those that the pivots have not connected
-    members = owners.join(labels, "node", "left").select("node", "group", "n", F.coalesce("component", "node").alias("component"))
-    spread = heads.select("shingle", "group", "lead", "pos", F.col("pivot.lead").alias("pivot")).join(members, "group")
-    alone = members.join(groups.where("members > 1").select("group", "lead"), "group").select(
-        F.col("group").alias("key"), "node", "component", "n", F.lit(0).alias("pos"), F.lit(True).alias("leads"), (F.col("node") == F.col("lead")).alias("pivots")
-    )
-    rows = spread.select(
-        F.col("shingle").cast("string").cast("binary").alias("key"), "node", "component", "n", "pos",
-        (F.col("node") == F.col("lead")).alias("leads"), (F.col("node") == F.col("pivot")).alias("pivots"),
-    ).unionByName(alone)
-    rows = materialize(rows, "open-shingles")
-    split = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rows = rows.join(split, "key", "left_semi")
-    rest = rows.alias("x").join(
-        rows.alias("y"),
-        F.expr(f"x.key = y.key AND x.component < y.component AND {_fits(min_percent)} AND NOT (x.leads AND y.leads AND (x.pivots OR y.pivots))"),
-    )
-    more = _verified(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), docs, owners.select("node", "id"), shingle_words, min_percent)
-    labels = connected_components(links.unionByName(more))
+    # equal sets are one set, known by its first row; sets of equal prefix and size one group
+    rows = signed.select("row", "id", "n", "node", "key")
+    first = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("set"))
+    placed = materialize(rows.join(first, "node", "left"), "placed-documents")
+    sets = placed.where("row = set").select("set", "n", "key")
+    leads = sets.groupBy("key").agg(F.min("set").alias("group"), F.count("*").alias("size"))
+    members = materialize(sets.join(leads, "key").select("set", "group", "n", "size"), "group-members")
+    groups = materialize(signed.join(_small(members.where("set = group").select(F.col("set").alias("row"))), "row", "left_semi").select(F.col("row").alias("group"), "n", "prefix"), "groups")
+
+    heads = groups.select("group", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    shared = heads.groupBy("shingle").count().where("count > 1").select("shingle")
+    heads = materialize(heads.join(shared, "shingle"), "shared-shingles")
+    sizes = f"100 * least(x.n, y.n) >= {min_percent} * greatest(x.n, y.n)"
+    fits = f"{sizes} AND {_reachable(min_percent, '0', 'x.pos', 'y.pos')}"
+
+    # every group meets the pivot of each of its shingles, every set the first of its group
+    pivots = heads.groupBy("shingle").agg(F.min(F.struct("pos", "n", "group")).alias("y"))
+    stars = heads.select("shingle", F.struct("pos", "n", "group").alias("x")).join(pivots, "shingle").where(f"x.group <> y.group AND {fits}")
+    stars = stars.select(F.least("x.group", "y.group").alias("x"), F.greatest("x.group", "y.group").alias("y"))
+    tried = _alike_prefixes(stars, groups, min_percent).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    tried = materialize(tried.unionByName(members.where("set <> group").select(F.col("group").alias("a"), F.col("set").alias("b"))), "first-pairs")
+    links = _verified(tried, docs, placed, shingle_words, min_percent)
+    labels = connected_components(links)
 
-    placed = signed.select("id", "n", "node").join(labels, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component"))
+    # then those that are still apart meet, groups first, then their members
+    members = members.join(labels, F.col("set") == F.col("node"), "left").select("set", "group", "n", "size", F.coalesce("component", "set").alias("component"))
+    members = materialize(members, "labelled-members")
+    spans = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    heads = materialize(heads.join(spans, "group"), "labelled-shingles")
+    apart = heads.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("shingle")
+    heads = heads.join(apart, "shingle", "left_semi")
+    met = heads.alias("x").join(heads.alias("y"), F.expr(f"x.shingle = y.shingle AND x.group < y.group AND least(x.low, y.low) <> greatest(x.high, y.high) AND {fits}"))
+    close = _alike_prefixes(met.select(F.col("x.group").alias("x"), F.col("y.group").alias("y")), groups, min_percent)
+    split = spans.where("low <> high").select(F.col("group").alias("x"), F.col("group").alias("y"))
+    left, right = (members.select(F.col("group").alias(side), F.struct("set", "component").alias(name)) for side, name in (("x", "left"), ("y", "right")))
+    rest = close.unionByName(split).join(left, "x").join(right, "y").where("left.component <> right.component")
+    rest = rest.select(F.least("left.set", "right.set").alias("a"), F.greatest("left.set", "right.set").alias("b")).distinct()
+    rest = materialize(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    if not rest.isEmpty():
+        labels = connected_components(links.unionByName(_verified(rest, docs, placed, shingle_words, min_percent)))
+
+    placed = placed.join(labels.withColumnRenamed("node", "label"), F.col("set") == F.col("label"), "left")
+    placed = placed.select("id", "n", F.coalesce("component", "set").alias("component"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
