@@ -15,6 +15,8 @@ from voxtally.llm.boilerplate import remove_boilerplate
 from voxtally.llm.bpe import WordBpe, load_vocabulary
 from voxtally.llm.decontaminate import find_contamination
 from voxtally.llm.near_duplicates import near_duplicates
+from voxtally.llm.quality import judge_quality
+from voxtally.llm.secrets import KINDS, find_secrets
 from voxtally.llm.toxicity import FactorizationMachine, learn_toxicity, score_toxicity
 
 
@@ -83,3 +85,22 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Documents without the lines that many sites share."""
     return remove_boilerplate(read_table(spark, tables, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
+    return judge_quality(docs).drop("source", "text")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its credentials: counts of the known forms, their digest, and all spans."""
+    found = find_secrets(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
