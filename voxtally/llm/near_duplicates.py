@@ -16,7 +16,6 @@ elements in a common order. The join therefore looks at these prefixes alone:
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.llm.components import connected_components
+from voxtally.llm.counters import sum_counters
 from voxtally.llm.textblocks import shingle_hashes, text_blocks, word_hashes
 from voxtally.sources.storage import materialize
 
 COUNTERS = 1 << 22
 """Counters of the frequency table: 4 MB as broadcast, whatever the corpus."""
-SLICES = 64
 BROADCAST_ROWS = 2_000_000
 """Tables of numbers are broadcast up to so many rows, and shuffled beyond."""
 
@@ -46,43 +45,17 @@ def _document_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """Frequency class per counter: 0 for the usual load, more for every doubling above it.
 
-    Documents are counted where they are read; tasks ship compressed slices of their
-    counters, which are added slice by slice. The classes only order shingles, so
-    shingles that share a counter cost time, never a link.
+    The classes only order shingles, so shingles that share a counter cost time, never a
+    link.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        waiting: list[np.ndarray] = []
-        held = 0
-        for batch in batches:
-            for shingles in _document_sets(batch.column(0), size):
-                waiting.append((shingles & np.uint64(COUNTERS - 1)).astype(np.int64))
-                held += len(shingles)
-                if held > COUNTERS:
-                    total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-                    waiting, held = [], 0
-        if held:
-            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-        if total.any():
-            parts = [zlib.compress(part.tobytes(), 1) for part in total.reshape(SLICES, -1)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // SLICES, np.uint64)
-        number = 0
-        for batch in batches:
-            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    slices = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.uint64)
-    for row in slices:  # SLICES rows at most
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint64)
+    def buckets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for shingles in _document_sets(batch.column(0), size):
+            yield (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+    counts = sum_counters(docs.select("text"), buckets, COUNTERS)
     usual = float(np.median(counts))
-    above = counts.reshape(-1) / (usual + 5 * np.sqrt(usual) + 8)
+    above = counts / (usual + 5 * np.sqrt(usual) + 8)
     return np.ceil(np.log2(np.maximum(above, 1))).astype(np.uint8)
 
 
