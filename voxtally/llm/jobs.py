@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voxtally.llm.boilerplate import remove_boilerplate
 from voxtally.llm.bpe import WordBpe, load_vocabulary
 from voxtally.llm.decontaminate import find_contamination
+from voxtally.llm.language import learn_languages, predict_language
 from voxtally.llm.near_duplicates import near_duplicates
 from voxtally.llm.quality import judge_quality
 from voxtally.llm.secrets import KINDS, find_secrets
@@ -104,3 +105,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     known = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the labels is held out."""
+    docs = read_table(spark, tables, "documents")
+    model = learn_languages(docs.where(fold("doc_id", 4) != 2))
+    found = predict_language(docs.select("doc_id", "text"), model, score_column="score")
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
