@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voxtally.llm.boilerplate import remove_boilerplate
 from voxtally.llm.bpe import WordBpe, load_vocabulary
 from voxtally.llm.decontaminate import find_contamination
+from voxtally.llm.fluency import score_fluency
 from voxtally.llm.language import learn_languages, predict_language
 from voxtally.llm.near_duplicates import near_duplicates
 from voxtally.llm.quality import judge_quality
@@ -113,3 +114,8 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
     model = learn_languages(docs.where(fold("doc_id", 4) != 2))
     found = predict_language(docs.select("doc_id", "text"), model, score_column="score")
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def fluency_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return score_fluency(read_table(spark, tables, "documents"))
