@@ -17,6 +17,7 @@ from voxtally.llm.decontaminate import find_contamination
 from voxtally.llm.fluency import score_fluency
 from voxtally.llm.language import learn_languages, predict_language
 from voxtally.llm.near_duplicates import near_duplicates
+from voxtally.llm.passages import shared_passages
 from voxtally.llm.quality import judge_quality
 from voxtally.llm.secrets import KINDS, find_secrets
 from voxtally.llm.toxicity import FactorizationMachine, learn_toxicity, score_toxicity
@@ -119,3 +120,8 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return score_fluency(read_table(spark, tables, "documents"))
+
+
+def passage_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 or more words that documents share."""
+    return shared_passages(read_table(spark, tables, "documents"))
