@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.llm.textblocks import hash_spans, mix, text_blocks, word_spans
+from voxtally.sources.storage import materialize
 
 TRAINING_DOCS = 12_000
 """Labelled documents to learn from, at most about so many."""
 MAX_TERMS = 4096
+LEAST_Z = 5.0
+"""How many deviations from chance a term's share of toxic documents must lie."""
 STEM_BYTES = 5
 BETWEEN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -73,27 +76,34 @@ def _known_terms(known: np.ndarray, texts: np.ndarray, terms: np.ndarray) -> tup
     return pairs // len(known), pairs % len(known)
 
 
-def telling_terms(texts: np.ndarray, terms: np.ndarray, labels: np.ndarray, least_z: float = 5.0) -> np.ndarray:
+def telling_terms(sample: DataFrame, least_z: float = LEAST_Z) -> np.ndarray:
     """The terms whose share of documents differs clearly between the labels, sorted."""
-    every, number = np.unique(terms, return_inverse=True)
-    pairs = np.unique(number * len(labels) + texts)
-    number, texts = pairs // len(labels), pairs % len(labels)
-    having = np.bincount(number, minlength=len(every))
-    toxic = np.bincount(number, labels[texts], len(every))
-    share = labels.mean()
-    z = (toxic - having * share) / np.sqrt(having * share * (1 - share) + 1)
-    telling = np.flatnonzero(np.abs(z) >= least_z)
-    return np.sort(every[telling[np.argsort(-np.abs(z[telling]), kind="stable")[:MAX_TERMS]]])
-
-
-def train(texts: np.ndarray, terms: np.ndarray, labels: np.ndarray, rank: int = 4, steps: int = 400, seed: int = 7) -> FactorizationMachine:
-    """Fit the machine to documents' (text, term) pairs by full-batch Adam on logistic loss."""
-    labels = labels.astype(float)
-    if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
-        certain = 4.0 if len(labels) and labels[0] else -4.0
-        return FactorizationMachine(np.empty(0, np.uint64), certain, np.empty(0), np.empty((0, rank)))
-    chosen = telling_terms(texts, terms, labels)
-    rows, known = _known_terms(chosen, texts, terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, row = batch.column(1).to_numpy(), 0
+            for texts, terms, size in document_terms(batch.column(0)):
+                order = np.lexsort((texts, terms))
+                texts, terms = texts[order], terms[order]
+                fresh = np.append(True, (np.diff(texts) != 0) | (terms[1:] != terms[:-1]))[: len(terms)]
+                found, number = np.unique(terms[fresh], return_inverse=True)
+                toxic = np.bincount(number, labels[row + texts[fresh]], len(found))
+                row += size
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(number, minlength=len(found))), pa.array(toxic)], ["term", "docs", "toxic"])
+
+    share = sample.agg(F.avg("label")).first()[0]
+    counts = sample.select("text", "label").mapInArrow(count, "term bigint, docs bigint, toxic double")
+    counts = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+    z = F.abs(F.col("toxic") - F.col("docs") * share) / F.sqrt(F.col("docs") * share * (1 - share) + 1)
+    telling = counts.select("term", z.alias("z")).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(MAX_TERMS)
+    return np.sort(np.asarray(telling.toArrow()["term"], np.int64).view(np.uint64))
+
+
+def train(chosen: np.ndarray, rows: np.ndarray, known: np.ndarray, labels: np.ndarray, rank: int = 4, steps: int = 400, seed: int = 7) -> FactorizationMachine:
+    """Fit the machine to labels by full-batch Adam on logistic loss.
+
+    ``rows`` and ``known`` list which documents have which of the ``chosen`` terms.
+    """
     draw = np.random.default_rng(seed)
     share = labels.mean()
     model = FactorizationMachine(chosen, float(np.log(share / (1 - share))), np.zeros(len(chosen)), draw.normal(0, 0.1, (len(chosen), rank)))
@@ -128,24 +138,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     share = min(1.0, max_docs / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).groupBy("id").agg(F.max("label").alias("label"))
 
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = materialize(texts.join(known, "id").select("text", "label"), "labelled-texts")
+    found = [row["label"] for row in sample.select("label").distinct().collect()]
+    if len(found) < 2:  # nothing to tell apart
+        return FactorizationMachine(np.empty(0, np.uint64), 4.0 if found == [1.0] else -4.0, np.empty(0), np.empty((0, 1)))
+    chosen = telling_terms(sample)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for texts, terms, count in document_terms(batch.column(0)):
-                pairs = np.lexsort((terms, texts))
-                texts, terms = texts[pairs], terms[pairs]
-                fresh = np.append(True, (np.diff(texts) != 0) | (terms[1:] != terms[:-1]))[: len(terms)]
-                texts, terms = texts[fresh], terms[fresh]
-                bounds = pa.array(np.searchsorted(texts, np.arange(count + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, count), pa.ListArray.from_arrays(bounds, pa.array(terms.view(np.int64)))], ["label", "terms"])
-                row += count
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.join(known, "id").select("text", "label").mapInArrow(gather, "label double, terms array<bigint>").toArrow()
-    terms = sample["terms"].combine_chunks()
-    lengths = np.array([len(x) for x in terms], np.int64)
-    found = np.asarray(terms.flatten() if len(terms) else [], np.int64).view(np.uint64)
-    return train(np.repeat(np.arange(len(lengths)), lengths), found, sample["label"].to_numpy())
+            for texts, terms, size in document_terms(batch.column(0)):
+                rows, known = _known_terms(chosen, texts, terms)
+                bounds = pa.array(np.searchsorted(rows, np.arange(size + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, size), pa.ListArray.from_arrays(bounds, pa.array(known))], ["label", "known"])
+                row += size
+
+    table = sample.mapInArrow(gather, "label double, known array<bigint>").toArrow()
+    known_terms = table["known"].combine_chunks()
+    rows = np.repeat(np.arange(len(table)), known_terms.value_lengths().to_numpy())
+    return train(chosen, rows, known_terms.flatten().to_numpy(), table["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
