@@ -104,3 +104,17 @@ def test_tag_upsert_matches_batch_upsert(spark, landed):
     batch = jobs.upsert_tags(spark, folder).select(*cols)
     assert streamed.select(*cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_a_snapshot_left_unfinished_by_a_crash_is_ignored(spark, scratch_dir):
+    state = f"{scratch_dir}/crashed-snapshot"
+    log = fs.FeedChangelog(spark, state, compact_every=1)
+    deliveries = tables.read_feed(spark, tables_dir("sf0.001"))
+    log.append(deliveries, 0)
+    log.compact(0)
+    expected = log.current(0).count()
+    os.makedirs(f"{state}/snapshots/batch_id=1/_temporary")  # as a stopped write leaves it
+    log.append(deliveries.where("feed_offset < 0"), 1)
+    assert expected > 0 and log.current(1).count() == expected == log.current().count()
+    os.makedirs(f"{state}/alerts/batch_id=0/_temporary")
+    assert fs.published_alerts(spark, state, deliveries).count() == deliveries.count()

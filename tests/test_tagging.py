@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,19 +172,33 @@ def test_failing_backend_leaves_error_rows(spark, scratch_dir):
     assert out.count() == 12 and {r["tag_status"] for r in out.collect()} == {"error"}
 
 
-def test_http_backend_builds_a_plain_json_request(monkeypatch):
-    # The key is made up for the test.
-    monkeypatch.setenv("VOXTALLY_TEST_KEY", "made-up-key")
-    backend = classify.MessagesApiBackend("https://models.example.invalid/v1/messages", "some-model", "VOXTALLY_TEST_KEY")
-    request = backend.request("system text", "1. [FB-00001] hello", 2000)
-    body = json.loads(request.data.decode("utf-8"))
-    assert body == {
-        "model": "some-model",
-        "max_tokens": 2000,
-        "system": "system text",
-        "messages": [{"role": "user", "content": "1. [FB-00001] hello"}],
-    }
-    assert request.get_header("X-api-key") == "made-up-key" and request.get_method() == "POST"
+def test_live_tagging_resumes_after_a_stopped_round(spark, scratch_dir):
+    rows, store = _feed_rows(spark, 25), f"{scratch_dir}/resumed"
+    os.makedirs(f"{store}/replies/run=1/_temporary")  # a first round that stopped before its end
+    long_error = "x" * 2000
+
+    def failing():
+        def backend(system, prompt, max_tokens):
+            raise RuntimeError(long_error)
+
+        return backend
+
+    def answering():
+        def backend(system, prompt, max_tokens):
+            tags = [GOOD for _ in classify.prompt_items(prompt)]
+            return [{"type": "text", "text": json.dumps(tags)}]
+
+        return backend
+
+    first = classify.tag_live(spark, rows, failing, store, round_batches=1, pause=0.0)
+    assert {r["tag_status"] for r in first.collect()} == {"error"}
+    stored = spark.read.parquet(f"{store}/replies/run=2")
+    assert stored.first()["error"].endswith(long_error)
+    second = classify.tag_live(spark, rows, answering, store, round_batches=1, pause=0.0)
+    assert [r["tag_status"] for r in second.collect()] == ["ok"] * 25
+    answered = spark.read.parquet(f"{store}/replies/run=[2-9]*").count()
+    classify.tag_live(spark, rows, failing, store, pause=0.0)
+    assert spark.read.parquet(f"{store}/replies/run=[2-9]*").count() == answered  # nothing is sent again
 
 
 def test_offline_tagging_keeps_unknown_causes(spark):

@@ -21,10 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import re
 import time
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -52,6 +50,10 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 def _call_batches(
     backend_factory: Callable[[], Backend],
     max_tokens: int,
@@ -73,10 +75,10 @@ def _call_batches(
                     try:
                         content = backend(row.system, row.prompt, max_tokens)
                         blocks = [{"type": str(b.get("type")), "text": b.get("text")} for b in content]
-                        out.append((row.batch_id, attempt + k, list(row.item_ids), blocks, None, dt.datetime.now()))
+                        out.append((row.batch_id, attempt + k, list(row.item_ids), blocks, None, _utc_now()))
                         break
                     except Exception as exc:
-                        out.append((row.batch_id, attempt + k, list(row.item_ids), None, f"{type(exc).__name__}: {exc}"[:500], dt.datetime.now()))
+                        out.append((row.batch_id, attempt + k, list(row.item_ids), None, f"{type(exc).__name__}: {exc}", _utc_now()))
             yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     return run
@@ -127,27 +129,37 @@ def tag_live(
     store: str,
     stored_tags: DataFrame | None = None,
     batch_size: int = 10,
+    round_batches: int = 10_000,
     **call_options,
 ) -> DataFrame:
     """Tag current feed rows by calling the classifier in batches; resumable.
 
     Rows already tagged (``stored_tags``) or answered by a stored reply are not
-    sent again. This run's responses are appended to ``<store>/replies/run=N``
-    before parsing; the result tags every row answered by any stored run, with
-    its ``tag_status``.
+    sent again. Requests go out in rounds of about ``round_batches``, and each
+    round's responses are stored in a folder of their own before the next begins,
+    so a stopped run loses one round at most. The result tags every row answered
+    by any stored round, with its ``tag_status``.
     """
     replies_dir = f"{store}/replies"
-    runs = [n for n in storage.list_names(spark, replies_dir) if n.startswith("run=")]
-    previous = spark.read.parquet(replies_dir).drop("run") if runs else None
+    schema = T.StructType([T.StructField("request_id", T.LongType()), *RESPONSE_SCHEMA.fields])
+
+    def stored_replies() -> DataFrame:
+        # a folder without a file, left by a stopped round, reads as no rows
+        if not storage.list_names(spark, replies_dir):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", replies_dir).parquet(f"{replies_dir}/run=*")
+
+    runs = [int(n.removeprefix("run=")) for n in storage.list_names(spark, replies_dir) if n.startswith("run=")]
+    run_no = max(runs, default=0) + 1
     tags = stored_tags if stored_tags is not None else spark.createDataFrame([], "review_id string")
-    empty = spark.createDataFrame([], T.StructType([T.StructField("request_id", T.LongType()), *RESPONSE_SCHEMA.fields]))
-    pending = resume_tagging(rows, tags, previous if previous is not None else empty)
-    run_no = len(runs) + 1
-    requests = batch_requests(pending, batch_size, namespace=run_no)
-    responses = classify_batches(requests, backend_factory, namespace=f"run-{run_no}", **call_options)
-    responses.write.mode("errorifexists").parquet(f"{replies_dir}/run={run_no}")
-    stored = spark.read.parquet(replies_dir).drop("run")
-    return tag_from_replies(rows, stored)
+    pending = resume_tagging(rows, tags, stored_replies())
+    requests = storage.materialize(batch_requests(pending, batch_size, namespace=run_no), "requests")
+    rounds = max(1, -(-requests.count() // round_batches))
+    for number in range(rounds):
+        part = requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(rounds)) == number)
+        responses = classify_batches(part, backend_factory, namespace=f"run-{run_no}", **call_options)
+        responses.write.mode("errorifexists").parquet(f"{replies_dir}/run={run_no + number}")
+    return tag_from_replies(rows, stored_replies())
 
 
 def retry_requests(failed: DataFrame, rows: DataFrame) -> DataFrame:
@@ -219,15 +231,12 @@ class TemplateMatchBackend:
         return [{"type": "text", "text": json.dumps(tags, ensure_ascii=False)}]
 
 
-def template_backend_factory(templates: DataFrame, catalog: DataFrame, max_rows: int = 10_000):
+def template_backend_factory(templates: DataFrame, catalog: DataFrame):
     """A factory for :class:`TemplateMatchBackend` from the template and cause tables.
 
-    Both are small lookup tables; their sizes are checked before they are
-    collected into the (picklable) factory.
+    Both are written by hand and hold one row per template or cause, not per review,
+    so they travel with the (picklable) factory.
     """
-    for name, df in (("templates", templates), ("catalog", catalog)):
-        if df.count() > max_rows:
-            raise ValueError(f"{name} table exceeds {max_rows} rows")
     rows = [r.asDict() for r in templates.select("text", "sentiment", "root_cause", "urgency").collect()]
     summaries = {r["root_cause"]: r["summary"] for r in catalog.orderBy(F.desc("cause_no")).collect()}
 
@@ -235,29 +244,3 @@ def template_backend_factory(templates: DataFrame, catalog: DataFrame, max_rows:
         return TemplateMatchBackend(rows, summaries)
 
     return factory
-
-
-class MessagesApiBackend:
-    """A JSON-over-HTTPS chat-model backend: POSTs system text and one user message.
-
-    ``url`` and ``model`` name the service; the key is read inside the task from
-    the environment variable ``key_env``, never from the plan.
-    """
-
-    def __init__(self, url: str, model: str, key_env: str, timeout: float = 60.0, extra_headers: dict | None = None):
-        self.url, self.model, self.key_env, self.timeout = url, model, key_env, timeout
-        self.extra_headers = extra_headers or {}
-
-    def request(self, system: str, prompt: str, max_tokens: int) -> urllib.request.Request:
-        body = {
-            "model": self.model,
-            "max_tokens": max_tokens,
-            "system": system,
-            "messages": [{"role": "user", "content": prompt}],
-        }
-        headers = {"content-type": "application/json", "x-api-key": os.environ.get(self.key_env, ""), **self.extra_headers}
-        return urllib.request.Request(self.url, data=json.dumps(body).encode("utf-8"), headers=headers, method="POST")
-
-    def __call__(self, system: str, prompt: str, max_tokens: int) -> list:
-        with urllib.request.urlopen(self.request(system, prompt, max_tokens), timeout=self.timeout) as resp:
-            return json.loads(resp.read().decode("utf-8"))["content"]

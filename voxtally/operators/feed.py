@@ -21,27 +21,30 @@ def latest_feed_rows(valid: DataFrame) -> DataFrame:
 
 
 def chronological_feed(latest: DataFrame) -> DataFrame:
-    """Number rows from 1 by ``created_at``, ties by ``review_id`` in binary order.
+    """Number rows from 1 by ``created_at``, ties by ``review_id`` in binary order."""
+    numbered = number_rows(latest.select("review_id", "created_at"), "created_at", "review_id")
+    return numbered.select("seq", "review_id", "created_at")
+
+
+def number_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add ``seq``: 1, 2, 3, ... in the order of ``keys``.
 
     A distributed global numbering (the DataFrame form of ``zipWithIndex``): rows
-    are range-partitioned on the sort key and sorted within each partition, where
+    are range-partitioned on the keys and sorted within each partition, where
     ``monotonically_increasing_id`` yields the partition and the local position;
     each partition's start is the sum of the earlier partitions' counts. The
     counts table has one row per partition, so it is small and safe to broadcast;
-    no task ever sees more than its own range. The numbered two-column frame is
-    written once to the shared checkpoint folder, so the sort runs once and the
-    counts and the numbering see the same positions even if an executor is lost.
+    no task ever sees more than its own range. The rows are written once to the
+    shared checkpoint folder, so the sort runs once and the counts and the
+    numbering see the same positions even if an executor is lost.
     """
-    spark = latest.sparkSession
-    keyed = latest.select("review_id", "created_at").repartitionByRange("created_at", "review_id")
     mid = F.monotonically_increasing_id()
-    local = keyed.sortWithinPartitions("created_at", "review_id").select(
-        "review_id",
-        "created_at",
+    local = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "*",
         F.shiftright(mid, 33).alias("_part"),
         mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
     )
-    local = materialize(local, "chronological")
+    local = materialize(local, "numbered")
     counts = sorted(
         (r["_part"], r["_cnt"]) for r in local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect()
     )
@@ -49,7 +52,6 @@ def chronological_feed(latest: DataFrame) -> DataFrame:
     for part, cnt in counts:
         starts.append((part, running))
         running += cnt
-    offsets = spark.createDataFrame(starts, "_part long, _offset long")
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_local") + 1).cast("long").alias("seq"), "review_id", "created_at"
-    )
+    offsets = rows.sparkSession.createDataFrame(starts, "_part long, _offset long")
+    seq = (F.col("_offset") + F.col("_local") + 1).cast("long").alias("seq")
+    return local.join(F.broadcast(offsets), "_part").select(*rows.columns, seq)

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.timeutil import as_datetime, ts_lit
-
-# Largest template table the generator indexes on the driver.
-MAX_TEMPLATES = 10_000
+from voxtally.operators.feed import number_rows
 
 SYNTH_COLUMNS = (
     "review_id",
@@ -37,12 +35,8 @@ def _draw(seed: int, row: Column, purpose: str, modulus: Column | int) -> Column
 
 def _indexed_templates(templates: DataFrame) -> tuple[DataFrame, int]:
     """Templates numbered 0..T-1 by template_id, and T."""
-    count = templates.count()
-    if count > MAX_TEMPLATES:
-        raise ValueError(f"template table has {count} rows; at most {MAX_TEMPLATES} are supported")
-    ids = sorted(r["template_id"] for r in templates.select("template_id").collect())
-    lookup = F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<int>")
-    return templates.withColumn("_idx", (F.array_position(lookup, F.col("template_id")) - 1).cast("long")), len(ids)
+    numbered = number_rows(templates, "template_id").withColumn("_idx", F.col("seq") - 1).drop("seq")
+    return numbered, numbered.count()
 
 
 def _generate(

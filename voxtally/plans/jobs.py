@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.functions.replies import reply_text
 from voxtally.operators import anomalies as an
 from voxtally.operators import enrich, feed, quality, report, synth, tagging, trends
 from voxtally.operators.classify import classify_batches as classify
@@ -190,12 +191,20 @@ def tag_domain_audit(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ feed
 
 
-def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    return valid_feed(spark, root)
+def _ingested(spark: SparkSession, root: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    path = out or f"{new_run_dir(spark, 'ingest')}/feed"
+    feed_source.write_ingested(tables.read_feed(spark, root), path)
+    return feed_source.read_ingested(spark, path)
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return feed_source.feed_quarantine(tables.read_feed(spark, root))
+def ingest_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feed's valid rows as a typed table and the rest to quarantine; the typed table."""
+    return _ingested(spark, root, out)[0]
+
+
+def feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write both sides like :func:`ingest_feed`; the quarantined rows with their reasons."""
+    return _ingested(spark, root, out)[1]
 
 
 def latest_feed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -231,8 +240,7 @@ def extract_reply(spark: SparkSession, root: str) -> DataFrame:
 
 def _extracted(spark: SparkSession, root: str) -> DataFrame:
     replies = tables.read_replies(spark, root)
-    text = tagging.extract_reply(replies).filter(F.col("reply_text").isNotNull())
-    return text.join(replies.select("request_id", "item_ids"), "request_id")
+    return replies.select("request_id", "item_ids", reply_text(F.col("content")).alias("reply_text")).where("reply_text IS NOT NULL")
 
 
 def parse_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -394,37 +402,45 @@ def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None
 # ------------------------------------------------------------------ live classification
 
 
-def _template_backend(spark: SparkSession, root: str):
+CALLER_PAUSE = 0.2
+"""Seconds between the calls of one task to a caller's backend; the offline one needs none."""
+
 
+def _template_backend(spark: SparkSession, root: str):
     return template_backend_factory(tables.read_templates(spark, root), tables.read_catalog(spark, root))
 
 
-def classify_batches(spark: SparkSession, root: str, backend_factory=None, out: str | None = None) -> DataFrame:
+def _pace(backend_factory, call_options: dict) -> dict:
+    return {"pause": CALLER_PAUSE if backend_factory else 0.0} | call_options
+
+
+def classify_batches(spark: SparkSession, root: str, backend_factory=None, out: str | None = None, **call_options) -> DataFrame:
     """Re-send every recorded batch's request to a classifier; responses stored, then returned.
 
     The default backend is the offline template matcher built from the tables.
+    ``call_options`` set the pause, concurrency, attempts, back-off and token cap.
     """
     replies = tables.read_replies(spark, root)
     first = replies.groupBy("batch_id").agg(F.min_by("item_ids", "attempt").alias("item_ids"))
     requests = tagging.build_prompts(replies, latest(spark, root)).join(first, "batch_id")
     path = out or f"{new_run_dir(spark, 'classify')}/replies"
-    classify(requests, backend_factory or _template_backend(spark, root), pause=0.0).write.parquet(path)
+    classify(requests, backend_factory or _template_backend(spark, root), **_pace(backend_factory, call_options)).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def tag_live(spark: SparkSession, root: str, backend_factory=None, store: str | None = None) -> DataFrame:
+def tag_live(spark: SparkSession, root: str, backend_factory=None, store: str | None = None, **call_options) -> DataFrame:
     """Tag every current feed row through the classifier in batches of ten (resumable via ``store``)."""
     return live(
         spark,
         latest(spark, root),
         backend_factory or _template_backend(spark, root),
         store or new_run_dir(spark, "tag-live"),
-        pause=0.0,
+        **_pace(backend_factory, call_options),
     )
 
 
 def retry_failed_batches(
-    spark: SparkSession, root: str, backend_factory=None, max_attempts: int = 3, out: str | None = None
+    spark: SparkSession, root: str, backend_factory=None, max_attempts: int = 3, out: str | None = None, **call_options
 ) -> DataFrame:
     """Re-send batches that never got a response, with bounded retries and back-off; re-tag their rows."""
     replies = tables.read_replies(spark, root)
@@ -433,8 +449,8 @@ def retry_failed_batches(
     requests = retry_requests(failed, rows)
     path = out or f"{new_run_dir(spark, 'retry')}/replies"
     classify(
-        requests, backend_factory or _template_backend(spark, root), pause=0.0, max_attempts=max_attempts,
-        backoff=0.1, namespace="retry",
+        requests, backend_factory or _template_backend(spark, root), max_attempts=max_attempts, namespace="retry",
+        **_pace(backend_factory, {"backoff": 1.0 if backend_factory else 0.0} | call_options),
     ).write.parquet(path)
     retried = spark.read.parquet(path)
     every = replies.unionByName(retried.select(*replies.columns))
@@ -446,10 +462,9 @@ def retry_failed_batches(
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected feed rows per reason: a health signal for the delivery pipeline."""
-    return feed_source.feed_quarantine(tables.read_feed(spark, root)).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """Rejected feed rows per arrival day and reason: a health signal for the delivery pipeline."""
+    rejected = feed_source.validate_feed(tables.read_feed(spark, root)).where("_reason IS NOT NULL")
+    return rejected.groupBy(F.to_date("ingested_at").alias("day"), F.col("_reason").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stored_tag_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -232,7 +232,7 @@ def write_partitioned(feedback: DataFrame, tags: DataFrame, out: str, rows_per_f
     per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("_m")).select(
         "day", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(float(rows_per_file)))).cast("long").alias("_nb")
     )
-    salted = dated.join(per_day, "day").withColumn("_bucket", F.pmod(F.xxhash64("review_id"), F.col("_nb")))
+    salted = dated.join(F.broadcast(per_day), "day").withColumn("_bucket", F.pmod(F.xxhash64("review_id"), F.col("_nb")))
     (
         salted.repartition("day", "_bucket")
         .sortWithinPartitions("day", "created_at")

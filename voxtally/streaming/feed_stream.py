@@ -129,7 +129,8 @@ class FeedChangelog:
         return rows.select("feed_offset", "review_id", F.col("created_at_text").alias("created_at"), "reason", "batch_id")
 
     def _snapshot(self, upto: int | None) -> int | None:
-        return _last_batch(self.spark, self.snapshots, before=None if upto is None else upto + 1)
+        # a batch that runs again may rewrite its own snapshot, so it reads an older one
+        return _last_batch(self.spark, self.snapshots, before=upto)
 
     def current(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """Current version per review id (highest offset; among copies, the latest batch)."""
@@ -169,9 +170,7 @@ def merged_tags(base_tags: DataFrame, tagged: DataFrame) -> DataFrame:
 
 def _tagged_current(changelog: FeedChangelog, catalog: DataFrame, upto: int | None) -> DataFrame:
     """Offline tags of the current versions, with the arrival time of the batch holding each."""
-    current = changelog.current(upto)
-    tagged = tag_offline(current, catalog, with_offset=True)
-    return tagged.join(current.select("review_id", "batch_time"), "review_id")
+    return tag_offline(changelog.current(upto), catalog, with_offset=True, keep=("batch_time",))
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, available_now: bool):
@@ -184,9 +183,10 @@ def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], state_d
 
 
 def _last_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The latest batch whose folder was written to its end; a crash leaves others behind."""
     ids = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, folder) if n.startswith("batch_id=")]
-    ids = [i for i in ids if before is None or i < before]
-    return max(ids) if ids else None
+    newest_first = sorted((i for i in ids if before is None or i < before), reverse=True)
+    return next((i for i in newest_first if storage.path_exists(spark, f"{folder}/batch_id={i}/_SUCCESS")), None)
 
 
 # ------------------------------------------------------------------ ingest, tag, upsert, alert
