@@ -1,164 +1,93 @@
 """Language-model scores of documents, from the word pairs of the whole corpus.
 
-The model is a bigram with stupid backoff. Its counts cover all documents and are split by
-hash into parts of bounded size; every part receives the pairs of all documents that fall
-into it, counts them, scores them, and returns a sum per document. Pairs of two frequent
-words, which would crowd single parts, are counted in a table of fixed size instead.
+The model is a bigram with stupid backoff. Counts of all pairs form a table that is
+partitioned by their hash; every document's pairs are joined to it, scored, and summed per
+document. Nothing but the number of words reaches the driver. A pair has one row in the
+table, so the documents' side of a very frequent one can be split over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.llm.counters import sum_counters
 from voxtally.llm.textblocks import mix, text_blocks, word_hashes
 from voxtally.sources.storage import materialize
 
-VOCABULARY = 65_535
-"""Most frequent words that the model tells apart; all others are one unknown word."""
-FREQUENT = 1024
-PART_PAIRS = 4_000_000
 BACKOFF = 0.4
+START = np.uint64(0)
+"""Stands for the word before a text's first."""
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass
-class Vocabulary:
-    """Words by hash, numbered from 1 by falling frequency; 0 stands for all others."""
+def _block_pairs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of a word and the one before it, block by block: row number, pair hash, both words."""
+    row = 0
+    for _, data, offsets in text_blocks(column):
+        words, bounds = word_hashes(data, offsets)
+        before = np.concatenate([[START], words[:-1]]) if len(words) else words
+        before[bounds[:-1][np.diff(bounds) > 0]] = START
+        yield np.repeat(np.arange(row, row + len(bounds) - 1), np.diff(bounds)), mix(before * _FACTOR + words), before, words
+        row += len(bounds) - 1
 
-    hashes: np.ndarray
-    numbers: np.ndarray
-    counts: np.ndarray
-    total: int
 
-    def texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Word numbers of the texts block by block, their bounds, and the number of texts."""
-        for _, data, offsets in text_blocks(column):
-            words, bounds = word_hashes(data, offsets)
-            at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-            yield np.where(self.hashes[at] == words, self.numbers[at], 0), bounds, len(bounds) - 1
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """Count the word pairs of all texts: ``pair``, ``times``, and how often each word occurs.
 
-    def score(self, before: np.ndarray, after: np.ndarray, together: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Log scores of pairs, from counts without the document's ``own`` uses of the pair."""
-        seen = together - own
-        known = seen / np.maximum(self.counts[before] - own, 1)
-        return np.log(np.where(seen > 0, known, BACKOFF * self.alone(after, own)))
+    ``n_before`` is null for a text's first word, which has none before it.
+    """
 
-    def alone(self, word: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Share of a word in all others' words; half an occurrence if they have none."""
-        return np.maximum(self.counts[word] - own, 0.5) / max(self.total, 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, pairs, before, after in _block_pairs(batch.column(0)):
+                pairs, first, times = np.unique(pairs, return_index=True, return_counts=True)
+                hashes = (pa.array(values.view(np.int64)) for values in (pairs, before[first], after[first]))
+                yield pa.RecordBatch.from_arrays([*hashes, pa.array(times, pa.int64())], ["pair", "before", "after", "times"])
 
+    found = docs.select("text").mapInArrow(count, "pair bigint, before bigint, after bigint, times bigint")
+    pairs = found.groupBy("pair").agg(F.min("before").alias("before"), F.min("after").alias("after"), F.sum("times").alias("times"))
+    pairs = materialize(pairs, "pair-counts")
+    words = materialize(pairs.groupBy(F.col("after").alias("word")).agg(F.sum("times").alias("uses")), "word-counts")
+    named = lambda word, uses: words.select(F.col("word").alias(word), F.col("uses").alias(uses))
+    return pairs.join(named("after", "n_after"), "after").join(named("before", "n_before"), "before", "left").select("pair", "times", "n_before", "n_after")
 
-def learn_vocabulary(docs: DataFrame, words: int = VOCABULARY) -> Vocabulary:
-    """Count the words of all texts and number the most frequent."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0)):
-                found, times = np.unique(word_hashes(data, offsets)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["word", "times"])
-
-    counts = docs.select("text").mapInArrow(count, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
-    counts = materialize(counts, "word-counts")
-    total = counts.agg(F.sum("times")).first()[0] or 0
-    top = counts.orderBy(F.desc("times"), "word").limit(min(words, VOCABULARY)).toArrow()
-    hashes, times = np.asarray(top["word"], np.int64).view(np.uint64), np.asarray(top["times"], np.int64)
-    if not len(hashes):
-        hashes, times = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + 1, np.concatenate([[total - times.sum()], times]).astype(float), total)
-
-
-def _pairs(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct neighbouring words per text: text number, both words, and how often."""
-    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    inside = texts[1:] == texts[:-1]
-    keys = (texts[1:][inside] << 32) | (numbers[:-1][inside] << 16) | numbers[1:][inside]
-    keys, times = np.unique(keys, return_counts=True)
-    return keys >> 32, keys >> 16 & 0xFFFF, keys & 0xFFFF, times
-
-
-def score_fluency(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = VOCABULARY) -> DataFrame:
+def score_fluency(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document by how well the rest of the corpus predicts its word pairs.
 
     Each word scores the share of its predecessor's uses that it follows, or
-    ``BACKOFF`` times its own share of all words where no other text has the pair. Uses by
-    the document itself don't count. Words are lower-cased (A-Z) and cut at white space.
+    ``BACKOFF`` times its own share of all words where no other text has the pair. A text's
+    first word scores its share of all words. Uses by the document itself don't count; a
+    word that no other has counts as half a use. Words are lower-cased (A-Z) and cut at
+    white space.
 
     Returns one row per id: the id, ``n_words``, ``log_score`` (the sum of log scores) and
-    ``mean_score`` (per word; null without words). Null and empty texts have no words; rows
-    that share an id are scored as one document. Other columns are ignored.
+    ``mean_score`` (per word; null without words). Null and empty texts have no words; the
+    scores of rows that share an id are added up. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    context = docs.sparkSession.sparkContext
-    vocabulary = learn_vocabulary(docs, words)
-    shared = context.broadcast(vocabulary)
+    counts = materialize(pair_counts(docs), "scored-pairs")
+    total = counts.agg(F.sum("times")).first()[0] or 1
 
-    def frequent_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for numbers, bounds, _ in shared.value.texts(batch.column(0)):
-            _, before, after, times = _pairs(numbers, bounds)
-            both = (np.maximum(before, after) < FREQUENT) & (np.minimum(before, after) > 0)
-            yield np.repeat(before[both] * FREQUENT + after[both], times[both])
-
-    table = context.broadcast(sum_counters(docs.select("text"), frequent_pairs, FREQUENT * FREQUENT))
-    parts = max(1, vocabulary.total // PART_PAIRS)
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, sizes = [np.empty(0)], [np.empty(0, np.int64)]
-            for numbers, bounds, count in model.texts(batch.column(1)):
-                texts, before, after, times = _pairs(numbers, bounds)
-                both = (np.maximum(before, after) < FREQUENT) & (np.minimum(before, after) > 0)
-                texts, before, after, times = texts[both], before[both], after[both], times[both]
-                scores = model.score(before, after, table.value[before * FREQUENT + after], times)
-                total = np.bincount(texts, scores * times, count)
-                some = np.diff(bounds) > 0
-                total[some] += np.log(model.alone(numbers[bounds[:-1][some]], np.ones(some.sum())))
-                sums.append(total), sizes.append(np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["id", "n_words", "score"])
+            for rows, pairs, _, _ in _block_pairs(batch.column(1)):
+                order = np.lexsort((pairs, rows))
+                rows, pairs = rows[order], pairs[order]
+                first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (pairs[1:] != pairs[:-1])])[: len(rows)])
+                own = np.diff(np.append(first, len(rows)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[first])), pa.array(pairs[first].view(np.int64)), pa.array(own, pa.int32())], ["id", "pair", "own"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    frequent = docs.mapInArrow(score_frequent, f"id {kind}, n_words bigint, score double")
-
-    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "ids", "sizes", "pairs", "times"]
-        for batch in batches:
-            row = 0
-            for numbers, bounds, count in shared.value.texts(batch.column(1)):
-                ids = batch.column(0).slice(row, count)
-                row += count
-                texts, before, after, times = _pairs(numbers, bounds)
-                rare = (np.maximum(before, after) >= FREQUENT) | (np.minimum(before, after) == 0)
-                texts, pairs, times = texts[rare], (before[rare] << 16) | after[rare], times[rare]
-                part = (mix(pairs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                for number in np.flatnonzero(np.diff(cuts)):
-                    some = order[cuts[number] : cuts[number + 1]]
-                    owners, sizes = np.unique(texts[some], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([number], pa.int32()), pa.array([ids.take(pa.array(owners)).to_pylist()], pa.list_(ids.type)),
-                        *(pa.array([values.astype(np.uint32).view(np.int32)], pa.list_(pa.int32())) for values in (sizes, pairs[some], times[some])),
-                    ], names)
-
-    def score_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        held = pa.Table.from_batches(list(batches)).combine_chunks()
-        ids = held["ids"].combine_chunks().flatten()
-        sizes, pairs, times = (np.asarray(held[name].combine_chunks().flatten()).view(np.uint32).astype(np.int64) for name in ("sizes", "pairs", "times"))
-        _, inverse = np.unique(pairs, return_inverse=True)
-        together = np.bincount(inverse, times)[inverse]
-        scores = model.score(pairs >> 16, pairs & 0xFFFF, together, times) * times
-        sums = np.add.reduceat(scores, np.cumsum(sizes) - sizes)
-        yield pa.RecordBatch.from_arrays([ids, pa.array(np.zeros(len(sums), np.int64)), pa.array(sums)], ["id", "n_words", "score"])
-
-    dealt = docs.mapInArrow(deal_out, f"part int, ids array<{kind}>, sizes array<int>, pairs array<int>, times array<int>")
-    rare = dealt.groupBy("part").applyInArrow(score_part, f"id {kind}, n_words bigint, score double")
-    total = frequent.unionByName(rare).groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
-    return total.select(F.col("id").alias(id_column), "n_words", "log_score", F.expr("log_score / nullif(n_words, 0)").alias("mean_score"))
+    pairs = docs.mapInArrow(explode, f"id {kind}, pair bigint, own int").join(counts, "pair")
+    alone = F.greatest(F.col("n_after") - F.col("own"), F.lit(0.5)) / total
+    followed = (F.col("times") - F.col("own")) / (F.col("n_before") - F.col("own"))
+    share = F.when(F.col("n_before").isNull(), alone).when(F.col("times") > F.col("own"), followed).otherwise(BACKOFF * alone)
+    scored = pairs.select("id", F.col("own").cast("bigint").alias("n_words"), (F.col("own") * F.log(share)).alias("score"))
+    every = docs.select("id", F.lit(0).cast("bigint").alias("n_words"), F.lit(0.0).alias("score"))
+    result = scored.unionByName(every).groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
+    return result.select(F.col("id").alias(id_column), "n_words", "log_score", F.expr("log_score / nullif(n_words, 0)").alias("mean_score"))
