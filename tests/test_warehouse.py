@@ -202,33 +202,29 @@ def test_tag_files_are_sorted_by_cause_then_urgency(spark):
     assert total == 400
 
 
-def test_delta_loads_read_like_full_loads(spark):
-    base_f, base_t = _feedback(spark, ["FB-00001", "FB-00002"]), _tags(spark, ["FB-00001", "FB-00002"])
+def test_chained_loads_and_a_refused_one(spark):
+    wh = new_run_dir(spark, "wh-test")
     first = _tagged(spark, [("FB-00002", T0, "ticket", "p", "v1", "negative", "billing", "high", "s"),
                             ("FB-00003", T0, "ticket", "p", "v1", "negative", "billing", "high", "s")])
     second = _tagged(spark, [("FB-00003", T0, "review", "p", "v2", "positive", "ui_ux", "low", None)])
-    full = new_run_dir(spark, "wh-test")
-    warehouse.load_warehouse(spark, base_f, base_t, first, full, "2026-09-01 00:00:00")
-    f1, t1 = warehouse.read_published(spark, full)
-    full2 = new_run_dir(spark, "wh-test")
-    warehouse.load_warehouse(spark, f1, t1, second, full2, "2026-09-02 00:00:00")
-    want_f, want_t = warehouse.read_published(spark, full2)
-
-    wh = new_run_dir(spark, "wh-test")
-    warehouse.load_warehouse(spark, base_f, base_t, _tagged(spark, []), wh, "2026-08-31 00:00:00")
-    warehouse.append_load(spark, first, wh, "2026-09-01 00:00:00")
-    counts = warehouse.append_load(spark, second, wh, "2026-09-02 00:00:00")
-    got_f, got_t = warehouse.read_published(spark, wh)
+    warehouse.load_warehouse(
+        spark, _feedback(spark, ["FB-00001", "FB-00002"]), _tags(spark, ["FB-00001", "FB-00002"]), first, wh, "2026-09-01 00:00:00")
+    counts = warehouse.load_warehouse(spark, *warehouse.read_published(spark, wh), second, wh, "2026-09-02 00:00:00")
     assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"feedback": 3, "feedback_tags": 3}
-    for got, want in ((got_f, want_f), (got_t, want_t)):
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    feedback, tags = warehouse.read_published(spark, wh)
+    texts = {r["review_id"]: r["raw_text"] for r in feedback.collect()}
+    assert texts["FB-00002"] == "v1" and texts["FB-00003"] == "v2" and len(texts) == 3
+    causes = {r["review_id"]: r["root_cause"] for r in tags.collect()}
+    assert causes["FB-00002"] == "billing" and causes["FB-00003"] == "ui_ux"
 
     refused = _tagged(spark, [("FB-00004", T0, "ticket", None, "t", "negative", "billing", "high", "s")])
     before = warehouse.published_version(spark, wh)
-    warehouse.append_load(spark, refused, wh, "2026-09-03 00:00:00")
+    warehouse.load_warehouse(spark, feedback, tags, refused, wh, "2026-09-03 00:00:00")
     assert warehouse.published_version(spark, wh) == before
 
-    warehouse.compact_warehouse(spark, wh)
-    comp_f, comp_t = warehouse.read_published(spark, wh)
-    assert comp_t.exceptAll(want_t).count() == 0 and want_t.exceptAll(comp_t).count() == 0
-    assert comp_f.count() == 3
+
+def test_day_layout_keeps_rows_without_a_time(spark):
+    rows = [("FB-00001", T0, "review", "p", "t"), ("FB-00002", None, "review", "p", "t"), ("FB-00003", None, "review", "p", "t")]
+    out = warehouse.write_partitioned(spark.createDataFrame(rows, FEEDBACK), _tags(spark, ["FB-00001"]), new_run_dir(spark, "layout-test"))
+    days = {r["review_id"]: r["day"] for r in warehouse.read_partitioned_feedback(spark, out).collect()}
+    assert days == {"FB-00001": T0.date(), "FB-00002": None, "FB-00003": None}

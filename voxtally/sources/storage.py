@@ -71,16 +71,6 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, jpath = hadoop_fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, jpath = hadoop_fs(spark, path)

@@ -20,7 +20,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,6 @@ from voxtally.sources.tables import FEEDBACK, FEEDBACK_TAGS
 
 FEEDBACK_COLUMNS = tuple(FEEDBACK.fieldNames())
 TAG_COLUMNS = tuple(FEEDBACK_TAGS.fieldNames())
-STAGED_SCHEMA = T.StructType(
-    [*FEEDBACK.fields, *[f for f in FEEDBACK_TAGS.fields if f.name != "review_id"]]
-)
 REQUIRED_INCOMING = ("review_id", "created_at", "source", "product", "raw_text", "sentiment", "root_cause", "urgency")
 
 
@@ -71,44 +68,13 @@ def published_version(spark: SparkSession, warehouse: str) -> str | None:
     return names[-1] if names else None
 
 
-FULL, DELTA = "full", "delta"
-
-
-def _kind(spark: SparkSession, warehouse: str, version: str) -> str:
-    """A published version is a full snapshot unless its marker says ``delta``."""
-    return DELTA if storage.read_marker(spark, f"{warehouse}/_published/{version}") == DELTA else FULL
-
-
 def read_published(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """(feedback, feedback_tags) as published: the newest full snapshot with every
-    later delta applied on read (a later delta replaces an earlier row per id)."""
-    names = storage.list_names(spark, f"{warehouse}/_published")
-    deltas, full = [], None
-    for name in reversed(names):
-        if _kind(spark, warehouse, name) == DELTA:
-            deltas.append(name)
-        else:
-            full = name
-            break
-    if full is None:
-        raise FileNotFoundError(f"no full version published under {warehouse}")
-    base = f"{warehouse}/versions/{full}"
-    feedback = spark.read.schema(FEEDBACK).parquet(f"{base}/feedback")
-    tags = spark.read.schema(FEEDBACK_TAGS).parquet(f"{base}/feedback_tags")
-    if not deltas:
-        return feedback, tags
-    staged = None
-    for name in deltas:
-        part = spark.read.schema(STAGED_SCHEMA).parquet(f"{warehouse}/versions/{name}/_incoming").withColumn(
-            "_version", F.lit(name)
-        )
-        staged = part if staged is None else staged.unionByName(part)
-    w = Window.partitionBy("review_id").orderBy(F.desc("_version"))
-    current = staged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    ids = current.select("review_id")
-    feedback = feedback.join(ids, "review_id", "left_anti").unionByName(current.select(*FEEDBACK_COLUMNS))
-    tags = tags.join(ids, "review_id", "left_anti").unionByName(current.select(*TAG_COLUMNS))
-    return feedback, tags
+    """(feedback, feedback_tags) as last published."""
+    version = published_version(spark, warehouse)
+    if version is None:
+        raise FileNotFoundError(f"no version published under {warehouse}")
+    base = f"{warehouse}/versions/{version}"
+    return spark.read.schema(FEEDBACK).parquet(f"{base}/feedback"), spark.read.schema(FEEDBACK_TAGS).parquet(f"{base}/feedback_tags")
 
 
 def load_warehouse(
@@ -167,49 +133,10 @@ def load_warehouse(
         storage.remove_own_dir(spark, base)
         return _counts(spark, current_feedback, current_tags)
 
-    storage.create_marker(spark, f"{warehouse}/_published/{version}", FULL)
+    storage.create_marker(spark, f"{warehouse}/_published/{version}")
     return _counts(spark, written_feedback, written_tags)
 
 
-def append_load(
-    spark: SparkSession, incoming: DataFrame, warehouse: str, loaded_at: str | dt.datetime
-) -> DataFrame:
-    """Publish tagged rows as a delta on top of the published tables: cost grows with the load.
-
-    Only the incoming rows are written (stamped with ``loaded_at``) and checked:
-    required values present and one row per id. The published tables are taken as
-    valid, and readers apply the delta on read (:func:`read_published`); a load
-    that fails a check publishes nothing. :func:`compact_warehouse` folds the
-    deltas into a new full snapshot. Returns the row counts as published.
-    """
-    if published_version(spark, warehouse) is None:
-        raise FileNotFoundError(f"no published tables under {warehouse} to load onto")
-    version = _new_version(spark, warehouse)
-    base = f"{warehouse}/versions/{version}"
-    incoming.select(
-        *FEEDBACK_COLUMNS, "sentiment", "root_cause", "urgency", "summary", ts_lit(loaded_at).alias("tagged_at")
-    ).write.mode("errorifexists").parquet(f"{base}/_incoming")
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{base}/_incoming")
-    bad = staged.filter(F.exists(F.array(*[F.col(c).isNull() for c in REQUIRED_INCOMING]), lambda x: x))
-    repeated = staged.groupBy("review_id").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
-    if bad.limit(1).count() or repeated.limit(1).count():
-        storage.remove_own_dir(spark, base)
-        return _counts(spark, *read_published(spark, warehouse))
-    storage.create_marker(spark, f"{warehouse}/_published/{version}", DELTA)
-    return _counts(spark, *read_published(spark, warehouse))
-
-
-def compact_warehouse(spark: SparkSession, warehouse: str) -> str:
-    """Write the published tables, deltas applied, as a new full snapshot; returns its version."""
-    feedback, tags = read_published(spark, warehouse)
-    version = _new_version(spark, warehouse)
-    base = f"{warehouse}/versions/{version}"
-    feedback.write.mode("errorifexists").parquet(f"{base}/feedback")
-    tags.write.mode("errorifexists").parquet(f"{base}/feedback_tags")
-    storage.create_marker(spark, f"{warehouse}/_published/{version}", FULL)
-    return version
-
-
 def _counts(spark: SparkSession, feedback: DataFrame, tags: DataFrame) -> DataFrame:
     f = feedback.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("feedback").alias("table_name"), "row_count")
     t = tags.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("feedback_tags").alias("table_name"), "row_count")
@@ -222,7 +149,7 @@ def write_partitioned(feedback: DataFrame, tags: DataFrame, out: str, rows_per_f
     Feedback goes to ``<out>/feedback/day=YYYY-MM-DD/``, so a filter on ``day``
     prunes whole folders. Each day is spread over ceil(rows / rows_per_file) hash
     buckets of the id before the write, so a hot day is written by many tasks and
-    no day becomes one huge file. Tags are range-partitioned on (root_cause,
+    no day becomes one huge file; rows without a time form a day of their own. Tags are range-partitioned on (root_cause,
     urgency, review_id) and sorted within each file, so Parquet min/max
     statistics let cause and urgency filters skip files and row groups; the id in
     the range key splits a hot cause over several files.
@@ -230,13 +157,13 @@ def write_partitioned(feedback: DataFrame, tags: DataFrame, out: str, rows_per_f
     day = F.to_date("created_at")
     dated = feedback.withColumn("day", day)
     per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("_m")).select(
-        "day", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(float(rows_per_file)))).cast("long").alias("_nb")
+        F.col("day").alias("_day"), F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(float(rows_per_file)))).cast("long").alias("_nb")
     )
-    salted = dated.join(F.broadcast(per_day), "day").withColumn("_bucket", F.pmod(F.xxhash64("review_id"), F.col("_nb")))
+    salted = dated.join(F.broadcast(per_day), F.col("day").eqNullSafe(F.col("_day"))).withColumn("_bucket", F.pmod(F.xxhash64("review_id"), F.col("_nb")))
     (
         salted.repartition("day", "_bucket")
         .sortWithinPartitions("day", "created_at")
-        .drop("_nb", "_bucket")
+        .drop("_day", "_nb", "_bucket")
         .write.mode("errorifexists")
         .partitionBy("day")
         .parquet(f"{out}/feedback")
