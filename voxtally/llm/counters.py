@@ -21,15 +21,9 @@ def sum_counters(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(counters, np.uint32)
-        waiting, held = [np.empty(0, np.int64)], 0
         for batch in batches:
             for keys in keys_of(batch):
-                waiting.append(keys)
-                held += len(keys)
-                if held > counters:
-                    total += np.bincount(np.concatenate(waiting), minlength=counters).astype(np.uint32)
-                    waiting, held = [np.empty(0, np.int64)], 0
-        total += np.bincount(np.concatenate(waiting), minlength=counters).astype(np.uint32)
+                np.add.at(total, keys, np.uint32(1))
         parts = [zlib.compress(part.tobytes(), 1) for part in total.reshape(SLICES, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
 

@@ -7,10 +7,11 @@ elements in a common order. The join therefore looks at these prefixes alone:
    so prefixes hold rare shingles and boilerplate makes no candidates.
 2. Documents with the same prefix and size collapse into one group. Only groups that share
    a prefix shingle meet, and filters on size, position and common prefix drop most pairs.
-3. Groups are expanded and their members compared on whole sets. Each member first meets
-   one pivot of its group or shingle. Only pairs not yet connected by that are compared
-   after it, so a large group of copies costs its size, not its square, and no link
-   between components is lost.
+3. Groups are expanded and their members compared, first on one bit per few shingles, which
+   proves most pairs too different, then on whole sets. Each member first meets one pivot of
+   its group or shingle. Only pairs not yet connected by that are compared after it, so a
+   large group of copies costs its size, not its square, and no link between components is
+   lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ COUNTERS = 1 << 22
 """Counters of the frequency table: 4 MB as broadcast, whatever the corpus."""
 BROADCAST_ROWS = 2_000_000
 """Tables of numbers are broadcast up to so many rows, and shuffled beyond."""
+SETS_AT_ONCE = 200
+"""Whole sets that a Python task holds before it passes them on."""
 
 
 def _document_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -66,23 +69,43 @@ def _digest(*parts: bytes) -> bytes:
     return digest.digest()
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Two to four bits per shingle: whether an odd number of shingles falls on each.
+
+    Every shingle that only one of two sets has flips one bit, so the sets differ in at
+    least as many shingles as their parities differ in bits.
+    """
+    slots = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=slots) & 1).astype(bool))
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """The number of differing bits of two parities, the longer one folded to fit."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):
+        half = len(long) // 2
+        long = long[:half] ^ long[half:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, digest of its set, digest of its group, and its prefix."""
+    """Per document: set size, digest of its set, digest of its group, its prefix and parities."""
     classes = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = classes.value
         for batch in batches:
-            sizes, nodes, groups, prefixes = [], [], [], []
+            sizes, nodes, groups, prefixes, parities = [], [], [], [], []
             for shingles in _document_sets(batch.column(1), size):
                 n = len(shingles)
                 sizes.append(n)
                 if not n:
-                    nodes.append(None), groups.append(None), prefixes.append(None)
+                    nodes.append(None), groups.append(None), prefixes.append(None), parities.append(None)
                     continue
                 length = n - -(-percent * n // 100) + 1
                 order = np.argsort(table[shingles & np.uint64(COUNTERS - 1)], kind="stable")
@@ -90,14 +113,15 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 nodes.append(_digest(shingles.tobytes()))
                 groups.append(_digest(prefix.tobytes(), n.to_bytes(8, "little")))
                 prefixes.append(prefix)
+                parities.append(_parities(shingles).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(groups, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n", "node", "key", "prefix"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(parities, pa.binary())],
+                ["id", "n", "node", "key", "prefix", "parities"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    signed = docs.mapInArrow(sign, f"id {kind}, n bigint, node binary, key binary, prefix array<bigint>")
+    signed = docs.mapInArrow(sign, f"id {kind}, n bigint, node binary, key binary, prefix array<bigint>, parities binary")
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -122,17 +146,35 @@ def _alike_prefixes(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFr
     return materialize(both.where(fits).select(F.col("x.group").alias("x"), F.col("y.group").alias("y")), "close-groups")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+def _alike_parities(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs ``a``, ``b`` of sets whose parities prove them too different to link."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, left, right = (batch.column(k).to_pylist() for k in (2, 3, 4))
+            fits = [(100 + percent) * _least_difference(x, y) <= (100 - percent) * n for n, x, y in zip(total, left, right, strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(fits, pa.bool_()))
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    sides = signed.join(_small(ends), "row", "left_semi")
+    both = sides.select(F.col("row").alias("a"), F.col("n").alias("x"), F.col("parities").alias("left")).join(_small(pairs), "a")
+    both = both.join(sides.select(F.col("row").alias("b"), F.col("n").alias("y"), F.col("parities").alias("right")), "b")
+    return materialize(both.select("a", "b", F.expr("x + y"), "left", "right").mapInArrow(compare, "a bigint, b bigint"), "close-pairs")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs ``a``, ``b`` of sets that reach the similarity, compared on whole sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_document_sets(batch.column(0), size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_digest(x.tobytes()) for x in found], pa.binary()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
-                ["node", "shingles"],
-            )
-
+            for at in range(0, batch.num_rows, SETS_AT_ONCE):
+                found = list(_document_sets(batch.column(0).slice(at, SETS_AT_ONCE), size))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_digest(x.tobytes()) for x in found], pa.binary()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
+                    ["node", "shingles"],
+                )
+
+    pairs = _alike_parities(pairs, signed, percent)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     owners = materialize(placed.join(_small(ends), "row").select("id", "node", F.col("row").alias("set")), "wanted-sets")
     whole = docs.join(_small(owners.select("id").distinct()), "id", "left_semi").select("text").mapInArrow(sets, "node binary, shingles array<bigint>")
@@ -179,7 +221,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = stars.select(F.least("x.group", "y.group").alias("x"), F.greatest("x.group", "y.group").alias("y"))
     tried = _alike_prefixes(stars, groups, min_percent).select(F.col("x").alias("a"), F.col("y").alias("b"))
     tried = materialize(tried.unionByName(members.where("set <> group").select(F.col("group").alias("a"), F.col("set").alias("b"))), "first-pairs")
-    links = _verified(tried, docs, placed, shingle_words, min_percent)
+    links = _verified(tried, docs, signed, placed, shingle_words, min_percent)
     labels = connected_components(links)
 
     # then those that are still apart meet, groups first, then their members
@@ -197,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = rest.select(F.least("left.set", "right.set").alias("a"), F.greatest("left.set", "right.set").alias("b")).distinct()
     rest = materialize(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():
-        labels = connected_components(links.unionByName(_verified(rest, docs, placed, shingle_words, min_percent)))
+        labels = connected_components(links.unionByName(_verified(rest, docs, signed, placed, shingle_words, min_percent)))
 
     placed = placed.join(labels.withColumnRenamed("node", "label"), F.col("set") == F.col("label"), "left")
     placed = placed.select("id", "n", F.coalesce("component", "set").alias("component"))
