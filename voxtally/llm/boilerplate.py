@@ -33,14 +33,15 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def remove_boilerplate(
-    docs: DataFrame, text_column: str = "text", site_column: str = "source", min_sites: int = MIN_SITES, max_share: float = 0.5
+    docs: DataFrame, text_column: str = "text", site_column: str = "source", min_sites: int = MIN_SITES, max_own: float = 0.1
 ) -> DataFrame:
     """Remove lines that ``min_sites`` or more sites share, and count them in ``removed_lines``.
 
-    Lines are compared without case and outer white space; blank ones stay. Where such
-    lines make up more than ``max_share`` of a text's characters, it is a copy that others
-    share as a whole, not a page with boilerplate: it stays as it is, for deduplication of
-    whole documents.
+    Lines are compared without case and outer white space; blank ones stay. Only copies of
+    whole texts stay as they are, for deduplication of documents: texts where lines of their
+    own make up at most ``max_own`` of the characters (a repeated line counts once), and
+    whose shared lines all stand together in such texts of ``min_sites`` or more sites. From
+    any other page the lines go, however little is left.
 
     All rows and columns come back, in no set order. Null texts stay null, rows without a
     site don't count as one, and repeated rows are treated alike. An existing
@@ -48,16 +49,23 @@ def remove_boilerplate(
     """
     docs = docs.drop("removed_lines")
     whole = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"), F.col(site_column).cast("string").alias("site"))
+    whole = whole.withColumn("key", F.xxhash64("text"))
     cut = F.split("text", "\n", -1)
-    lines = whole.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "site", F.explode(F.array_distinct(F.transform(cut, line_key))).alias("line"))
-    lines = lines.where("line IS NOT NULL")
+    parts = F.array_distinct(F.transform(cut, lambda line: F.struct(line_key(line).alias("line"), F.length(F.trim(line, F.lit(" \t\r\x0b\x0c"))).alias("size"))))
+    parts = whole.where("text IS NOT NULL").select("key", "site", F.filter(parts, lambda part: part["line"].isNotNull()).alias("parts"))
+    lines = parts.select("key", "site", F.aggregate("parts", F.lit(0), lambda total, part: total + part["size"]).alias("total"), F.inline("parts"))
     found = materialize(widespread_lines(lines.select("line", "site"), min_sites), "boilerplate-lines")
-    marked = lines.select("key", "line").join(found, "line").groupBy("key").agg(F.collect_set("line").alias("drop"))
+    marked = lines.join(found, "line").groupBy("key").agg(F.collect_set(F.struct("line", "size")).alias("parts"), F.first("total").alias("total"))
+    shared = F.aggregate("parts", F.lit(0), lambda total, part: total + part["size"])
+    marked = materialize(marked.select("key", F.array_sort("parts.line").alias("drop"), (F.col("total") - shared <= max_own * F.col("total")).alias("bare")), "marked-texts")
 
-    joined = whole.withColumn("key", F.xxhash64("text")).join(marked, "key", "left")
+    bare = marked.where("bare").select("key", F.xxhash64("drop").alias("line"))
+    copied = widespread_lines(whole.select("key", "site").join(bare, "key").select("line", "site"), min_sites)
+    marked = marked.join(bare.join(copied, "line", "left_semi"), "key", "left_anti").select("key", "drop")
+
+    joined = whole.join(marked, "key", "left")
     kept = F.filter(cut, lambda line: ~F.coalesce(F.array_contains("drop", line_key(line)), F.lit(False)))
     joined = joined.select("row", "text", F.when(F.col("drop").isNotNull(), F.struct(F.array_join(kept, "\n").alias("text"), (F.size(cut) - F.size(kept)).alias("lines"))).alias("new"))
-    clean = F.length("new.text") >= (1 - max_share) * F.length("text")
-    text = F.when(clean, F.col("new.text")).otherwise(F.col("text"))
+    text = F.coalesce("new.text", "text")
     columns = [text.alias(name) if name == text_column else F.col("row")[name].alias(name) for name in docs.columns]
-    return joined.select(*columns, F.when(clean, F.col("new.lines")).otherwise(0).alias("removed_lines"))
+    return joined.select(*columns, F.coalesce("new.lines", F.lit(0)).alias("removed_lines"))
