@@ -16,6 +16,7 @@ from voxtally.llm.bpe import WordBpe, load_vocabulary
 from voxtally.llm.decontaminate import find_contamination
 from voxtally.llm.fluency import score_fluency
 from voxtally.llm.language import learn_languages, predict_language
+from voxtally.llm.manifest import dataset_manifest, fold_proof, proof_digest, record_digest
 from voxtally.llm.near_duplicates import near_duplicates
 from voxtally.llm.passages import shared_passages
 from voxtally.llm.quality import judge_quality
@@ -125,3 +126,22 @@ def fluency_scores(spark: SparkSession, tables: str) -> DataFrame:
 def passage_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 or more words that documents share."""
     return shared_passages(read_table(spark, tables, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's proof in the dataset's manifest, checked against a copy of the documents.
+
+    The copy stands for one that came back from elsewhere: a third of its texts have lost
+    their capitals, which the check must notice.
+    """
+    record = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables, "documents").select(*record)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(fold("doc_id", 3) == 0, lowered).otherwise(F.col("text"))
+    docs = docs.withColumn("received", record_digest(*[F.col(name) for name in record[:-1]], received))
+    found = dataset_manifest(docs, value_columns=record, keep=["received"])
+    folded = found.withColumn("folded_root", fold_proof(F.col("received"), F.col("siblings")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
