@@ -18,6 +18,7 @@ from voxtally.llm.fluency import score_fluency
 from voxtally.llm.language import learn_languages, predict_language
 from voxtally.llm.manifest import dataset_manifest, fold_proof, proof_digest, record_digest
 from voxtally.llm.near_duplicates import near_duplicates
+from voxtally.llm.packing import pack_documents
 from voxtally.llm.passages import shared_passages
 from voxtally.llm.quality import judge_quality
 from voxtally.llm.secrets import KINDS, find_secrets
@@ -145,3 +146,10 @@ def manifest_proofs(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of up to 2048 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        packed = pack_documents(read_table(spark, tables, "documents"), file.read())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step")
