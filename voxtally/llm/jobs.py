@@ -21,6 +21,7 @@ from voxtally.llm.near_duplicates import near_duplicates
 from voxtally.llm.packing import pack_documents
 from voxtally.llm.passages import shared_passages
 from voxtally.llm.quality import judge_quality
+from voxtally.llm.search import search_documents
 from voxtally.llm.secrets import KINDS, find_secrets
 from voxtally.llm.toxicity import FactorizationMachine, learn_toxicity, score_toxicity
 
@@ -153,3 +154,8 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         packed = pack_documents(read_table(spark, tables, "documents"), file.read())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step")
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents nearest to each benchmark item in wording."""
+    return search_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
