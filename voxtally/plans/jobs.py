@@ -18,6 +18,8 @@ from voxtally.operators import enrich, feed, quality, report, synth, tagging, tr
 from voxtally.operators.classify import classify_batches as classify
 from voxtally.operators.classify import retry_requests, template_backend_factory
 from voxtally.operators.classify import tag_live as live
+from voxtally.operators.clusters import complaint_clusters as clusters
+from voxtally.operators.contrast import explain_spikes as explain
 from voxtally.plans.pipeline import run_feedback_pipeline
 from voxtally.sources import csv, warehouse
 from voxtally.sources import feed as feed_source
@@ -142,6 +144,16 @@ def flagged_tickets(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, c
     return report.flagged_tickets(enriched(spark, root), as_of, cause)
 
 
+def explain_spikes(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Words that the recent feedback of each flagged cause uses more than its baseline does."""
+    return explain(enriched(spark, root), as_of)
+
+
+def complaint_clusters(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Complaints grouped by nearly equal wording, with each group's recent volume."""
+    return clusters(enriched(spark, root), as_of)
+
+
 def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS_OF, cause: str = FOCUS_CAUSE) -> DataFrame:
     """The report's one-row payload computed from a feedback and a tag table.
 
