@@ -212,3 +212,61 @@ def test_offline_tagging_keeps_unknown_causes(spark):
     assert set(got) == {"FB-00000", "FB-00001"}
     assert (got["FB-00000"]["root_cause"], got["FB-00000"]["summary"]) == ("Billing", "General feedback.")
     assert got["FB-00001"]["summary"] == "A charge."
+
+
+BACKLOG_TAGS = "review_id string, sentiment string, root_cause string, urgency string, summary string, tagged_at timestamp_ntz"
+
+
+def _recording(log: str, stop_at: int | None = None):
+    """A backend that notes the ids of each call it answers, and breaks down for good at one call."""
+
+    def factory():
+        def backend(system, prompt, max_tokens):
+            ids = [review_id for review_id, _ in classify.prompt_items(prompt)]
+            with open(log, "a+", encoding="utf-8") as file:
+                file.seek(0)
+                if stop_at is not None and len(file.readlines()) >= stop_at:
+                    raise KeyboardInterrupt  # not a failed call: the task itself dies
+                file.write(",".join(ids) + "\n")
+            assert max_tokens == 2000 and len(ids) <= 10
+            return [{"type": "text", "text": json.dumps([GOOD | {"root_cause": "nonsense"} if i.endswith("7") else GOOD for i in ids])}]
+
+        return backend
+
+    return factory
+
+
+def _answered(log: str) -> list[str]:
+    with open(log, encoding="utf-8") as file:
+        return [review_id for line in file for review_id in line.strip().split(",")]
+
+
+def test_backlog_survives_a_stop_and_asks_once(spark, scratch_dir):
+    rows = _feed_rows(spark, 45).select("review_id", "created_at", "source", "product", "raw_text")
+    present = [("FB-00003", "Positive", "", "low", None, None), ("FB-99999", "neutral", "other", "low", "orphan", None)]
+    tags, log, store = spark.createDataFrame(present, BACKLOG_TAGS), f"{scratch_dir}/asked.txt", f"{scratch_dir}/backlog"
+    options = {"pause": 0.0, "concurrency": 1, "round_batches": 1}
+    with pytest.raises(Exception):
+        classify.tag_backlog(spark, rows, tags, _recording(log, stop_at=3), store, "2026-09-01 00:00:00", **options)
+    assert len(_answered(log)) == 30
+    found = classify.tag_backlog(spark, rows, tags, _recording(log), store, "2026-09-01 00:00:00", **options)
+    found = spark.createDataFrame(found.collect(), found.schema)
+    assert sorted(_answered(log)) == sorted({r.review_id for r in rows.collect()} - {"FB-00003"})
+
+    by_id = {r.review_id: tuple(r)[1:] for r in found.collect()}
+    assert len(by_id) == found.count() == 46
+    assert [by_id[row[0]] for row in present] == [row[1:] for row in present]
+    at = dt.datetime(2026, 9, 1)
+    assert by_id["FB-00007"] == ("neutral", "other", "low", "(validation failed, defaulted)", at)
+    assert by_id["FB-00008"] == (*[GOOD[k] for k in ("sentiment", "root_cause", "urgency")], GOOD.get("summary"), at)
+
+    again = classify.tag_backlog(spark, rows, found, _recording(log), f"{scratch_dir}/backlog-2", "2026-10-01 00:00:00", **options)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, found.collect()))
+    assert len(_answered(log)) == 44
+
+
+def test_calls_are_paced(spark, scratch_dir):
+    requests = spark.createDataFrame([(i, [f"FB-{i}"], "s", "p") for i in range(3)], "batch_id long, item_ids array<string>, system string, prompt string")
+    times = classify.classify_batches(requests, _recording(f"{scratch_dir}/paced.txt"), pause=0.4, concurrency=1).select("responded_at")
+    moments = sorted(r[0] for r in times.collect())
+    assert all((b - a).total_seconds() >= 0.4 for a, b in zip(moments, moments[1:]))

@@ -7,12 +7,18 @@ import datetime as dt
 import glob
 import json
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import tables_dir
 from voxtally.operators import enrich, quality, report, trends
-from voxtally.sources import csv, warehouse
-from voxtally.sources.storage import new_run_dir
+from voxtally.operators.changes import enriched_changes
+from voxtally.plans import jobs
+from voxtally.plans.pipeline import run_feedback_pipeline
+from voxtally.sources import csv, tables, warehouse
+from voxtally.sources.storage import materialize, new_run_dir
 from voxtally.sources.tables import FEEDBACK, FEEDBACK_TAGS
 
 T0 = dt.datetime(2026, 8, 1, 9, 30)
@@ -228,3 +234,58 @@ def test_day_layout_keeps_rows_without_a_time(spark):
     out = warehouse.write_partitioned(spark.createDataFrame(rows, FEEDBACK), _tags(spark, ["FB-00001"]), new_run_dir(spark, "layout-test"))
     days = {r["review_id"]: r["day"] for r in warehouse.read_partitioned_feedback(spark, out).collect()}
     assert days == {"FB-00001": T0.date(), "FB-00002": None, "FB-00003": None}
+
+
+def test_strict_load_says_which_rules_it_breaks(spark):
+    refused = _tagged(spark, [("FB-00004", T0, "ticket", None, "t", "negative", "billing", "high", "s")] * 2)
+    wh = new_run_dir(spark, "wh-test")
+    with pytest.raises(warehouse.LoadRefused) as error:
+        warehouse.load_warehouse(
+            spark, _feedback(spark, ["FB-00001"]), _tags(spark, ["FB-00001"]), refused, wh, "2026-09-03 00:00:00", strict=True)
+    assert sorted(error.value.broken) == [("incoming", "not_null:product", 2), ("incoming", "primary_key", 2)]
+    assert warehouse.published_version(spark, wh) is None
+
+
+def test_pipeline_stops_when_its_load_is_refused(spark):
+    """A tagger that leaves a label out must not end in a report without the new rows."""
+    folder, work = tables_dir("sf0.001"), new_run_dir(spark, "pipeline-test")
+    with pytest.raises(warehouse.LoadRefused, match="not_null:root_cause"):
+        run_feedback_pipeline(
+            spark, *[tables.read_table(spark, folder, name) for name in ("feedback_feed", "feedback", "feedback_tags", "cause_catalog")],
+            work, "2026-08-30 17:00:00", "2026-09-01 00:00:00",
+            tagger=lambda rows: rows.selectExpr("*", "'neutral' AS sentiment", "CAST(NULL AS STRING) AS root_cause", "'low' AS urgency", "'' AS summary"))
+
+
+def test_changes_bring_daily_counts_up_to_date(spark):
+    """Old counts minus the old days and causes plus the new ones are the counts of the new tables."""
+    folder, wh = tables_dir("sf0.01"), new_run_dir(spark, "changes-test")
+    changes = jobs.warehouse_changes(spark, folder, out=wh).collect()
+    counts = Counter({(r["day"], r["root_cause"]): r["n"] for r in jobs.daily_volume(spark, folder).collect()})
+    for r in changes:
+        if r["change"] == "update":
+            counts[r["old_created_at"].date(), r["old_root_cause"]] -= 1
+        counts[r["created_at"].date(), r["root_cause"]] += 1
+    new = trends.daily_volume(enrich.enriched_feedback(*warehouse.read_published(spark, wh))).collect()
+    assert {key: n for key, n in counts.items() if n} == {(r["day"], r["root_cause"]): r["n"] for r in new}
+    assert {r["change"] for r in changes} == {"insert", "update"}
+
+
+def test_changes_compare_nulls_and_leave_equal_rows_out(spark):
+    row = ("FB-00001", T0, "ticket", "p", "t", "negative", "billing", "high", "s")
+    null = ("FB-00002", *row[1:8], None)
+    before = _tagged(spark, [row, null, ("FB-00003", *row[1:8], None)])
+    after = _tagged(spark, [row, null, ("FB-00003", *row[1:]), ("FB-00004", *row[1:])])
+    found = {r["review_id"]: (r["change"], r["old_root_cause"], r["summary"]) for r in enriched_changes(before, after).collect()}
+    assert found == {"FB-00003": ("update", "billing", "s"), "FB-00004": ("insert", None, "s")}
+
+
+@pytest.mark.parametrize("job", ["upsert_feedback", "upsert_tags"])
+def test_upserts_read_the_feed_once(spark, monkeypatch, job):
+    reads = []
+    read = jobs.tables.read_feed
+    monkeypatch.setattr(jobs.tables, "read_feed", lambda *args: reads.append(1) or read(*args))
+    staged = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: staged.append(df._jdf.queryExecution().optimizedPlan().toString()) or materialize(df, name))
+    getattr(jobs, job)(spark, tables_dir("sf0.001"))
+    assert len(reads) == 1 and len(staged) == 1
+    assert staged[0].count("feed_offset#") and staged[0].count("Relation [feed_offset#") == 1

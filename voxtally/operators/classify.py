@@ -31,10 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxtally.functions.labels import DEFAULT_ROOT_CAUSE, DEFAULT_SENTIMENT, DEFAULT_URGENCY
+from voxtally.functions.timeutil import ts_lit
+from voxtally.operators.enrich import untagged_feedback
+from voxtally.operators.feed import number_rows
 from voxtally.operators.tagging import assign_batches, render_batches, resume_tagging, tag_from_replies
 from voxtally.session import ship_package
 from voxtally.sources import storage
-from voxtally.sources.tables import CONTENT_BLOCKS
+from voxtally.sources.tables import CONTENT_BLOCKS, FEEDBACK_TAGS
 
 Backend = Callable[[str, str, int], list]
 
@@ -63,23 +66,22 @@ def _call_batches(
 ):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()
-        first_call = True
         for frame in frames:
-            out = []
             for row in frame.itertuples(index=False):
-                attempt = int(row.first_attempt)
+                out = []
                 for k in range(max_attempts):
-                    if not first_call:
-                        time.sleep(pause + (backoff * (2 ** (k - 1)) if k else 0.0))
-                    first_call = False
+                    if k:
+                        time.sleep(pause + backoff * 2 ** (k - 1))
+                    head = (row.batch_id, int(row.first_attempt) + k, list(row.item_ids))
                     try:
                         content = backend(row.system, row.prompt, max_tokens)
                         blocks = [{"type": str(b.get("type")), "text": b.get("text")} for b in content]
-                        out.append((row.batch_id, attempt + k, list(row.item_ids), blocks, None, _utc_now()))
+                        out.append((*head, blocks, None, _utc_now()))
                         break
                     except Exception as exc:
-                        out.append((row.batch_id, attempt + k, list(row.item_ids), None, f"{type(exc).__name__}: {exc}", _utc_now()))
-            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+                        out.append((*head, None, f"{type(exc).__name__}: {exc}", _utc_now()))
+                yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+                time.sleep(pause)
 
     return run
 
@@ -89,7 +91,7 @@ def classify_batches(
     backend_factory: Callable[[], Backend],
     max_tokens: int = 2000,
     pause: float = 0.2,
-    concurrency: int = 8,
+    concurrency: int | None = 8,
     max_attempts: int = 1,
     backoff: float = 1.0,
     namespace: str = "",
@@ -98,13 +100,16 @@ def classify_batches(
 
     Returns one row per attempt: request_id, batch_id, attempt, item_ids,
     content, error and responded_at, the shape of recorded replies. Only the
-    columns the call needs are shipped to Python.
+    columns the call needs are shipped to Python. Without ``concurrency``, the requests
+    stay in the partitions they are in.
     """
     ship_package(requests.sparkSession)
     if "first_attempt" not in requests.columns:
         requests = requests.withColumn("first_attempt", F.lit(1))
     shipped = requests.select("batch_id", "item_ids", "system", "prompt", F.col("first_attempt").cast("int"))
-    responses = shipped.repartition(concurrency).mapInPandas(
+    if concurrency:
+        shipped = shipped.repartition(concurrency)
+    responses = shipped.mapInPandas(
         _call_batches(backend_factory, max_tokens, pause, max_attempts, backoff), RESPONSE_SCHEMA
     )
     return responses.select(
@@ -116,10 +121,52 @@ def batch_requests(rows: DataFrame, batch_size: int = 10, namespace: int = 0) ->
     """Requests for rows (review_id, created_at, raw_text): batches within a day, rendered prompts."""
     batches = assign_batches(rows, batch_size, namespace=namespace)
     items = batches.join(rows.select("review_id", "raw_text"), "review_id").withColumn("p", F.col("pos") + 1)
-    rendered = render_batches(items)
-    ids = items.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("p", "review_id"))).alias("_ids"))
-    ids = ids.select("batch_id", F.transform("_ids", lambda x: x["review_id"]).alias("item_ids"))
-    return rendered.join(ids, "batch_id")
+    return render_batches(items, with_ids=True)
+
+
+REPLY_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), *RESPONSE_SCHEMA.fields])
+
+
+def stored_replies(spark: SparkSession, store: str) -> DataFrame:
+    """All replies stored by :func:`answer_rows`; a folder without a file, left by a stopped run, has none."""
+    folder = f"{store}/replies"
+    if not storage.list_names(spark, folder):
+        return spark.createDataFrame([], REPLY_SCHEMA)
+    return spark.read.schema(REPLY_SCHEMA).option("basePath", folder).parquet(f"{folder}/run=*")
+
+
+def answer_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    stored_tags: DataFrame,
+    backend_factory: Callable[[], Backend],
+    store: str,
+    batch_size: int = 10,
+    round_batches: int = 8,
+    concurrency: int = 8,
+    **call_options,
+) -> None:
+    """Send the rows (review_id, created_at, raw_text) that have neither a tag nor a stored reply.
+
+    Requests go out in rounds of ``round_batches``, dealt evenly to ``concurrency`` tasks.
+    Each task's replies are stored as soon as the task ends, also if the run is stopped
+    before the round is over (this needs a shared folder that can rename files). With
+    ``round_batches`` up to ``concurrency``, a task makes a single call, so a stopped run
+    loses only the calls it was waiting for; larger rounds start fewer jobs.
+    """
+    folder = f"{store}/replies"
+    runs = [int(n.removeprefix("run=")) for n in storage.list_names(spark, folder) if n.startswith("run=")]
+    run_no = max(runs, default=0) + 1
+    pending = resume_tagging(rows, stored_tags, stored_replies(spark, store))
+    requests = number_rows(batch_requests(pending, batch_size, namespace=run_no), "batch_id")
+    requests = storage.materialize(requests, "requests")
+    tasks = min(concurrency, round_batches)
+    for number, first in enumerate(range(1, max(requests.count(), 1) + 1, round_batches)):
+        part = requests.where(F.col("seq").between(first, first + round_batches - 1))
+        part = part.repartitionById(tasks, F.pmod("seq", F.lit(tasks)).cast("int"))
+        responses = classify_batches(part, backend_factory, concurrency=None, namespace=f"run-{run_no}", **call_options)
+        committed = responses.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        committed.parquet(f"{folder}/run={run_no + number}")
 
 
 def tag_live(
@@ -128,38 +175,41 @@ def tag_live(
     backend_factory: Callable[[], Backend],
     store: str,
     stored_tags: DataFrame | None = None,
-    batch_size: int = 10,
     round_batches: int = 10_000,
     **call_options,
 ) -> DataFrame:
     """Tag current feed rows by calling the classifier in batches; resumable.
 
-    Rows already tagged (``stored_tags``) or answered by a stored reply are not
-    sent again. Requests go out in rounds of about ``round_batches``, and each
-    round's responses are stored in a folder of their own before the next begins,
-    so a stopped run loses one round at most. The result tags every row answered
-    by any stored round, with its ``tag_status``.
+    Rows already tagged (``stored_tags``) or answered by a stored reply are not sent again
+    (see :func:`answer_rows`, which takes ``call_options``). The result tags every row
+    answered by any stored round, with its ``tag_status``.
     """
-    replies_dir = f"{store}/replies"
-    schema = T.StructType([T.StructField("request_id", T.LongType()), *RESPONSE_SCHEMA.fields])
+    tags = stored_tags if stored_tags is not None else spark.createDataFrame([], "review_id string")
+    answer_rows(spark, rows, tags, backend_factory, store, round_batches=round_batches, **call_options)
+    return tag_from_replies(rows, stored_replies(spark, store))
 
-    def stored_replies() -> DataFrame:
-        # a folder without a file, left by a stopped round, reads as no rows
-        if not storage.list_names(spark, replies_dir):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", replies_dir).parquet(f"{replies_dir}/run=*")
 
-    runs = [int(n.removeprefix("run=")) for n in storage.list_names(spark, replies_dir) if n.startswith("run=")]
-    run_no = max(runs, default=0) + 1
-    tags = stored_tags if stored_tags is not None else spark.createDataFrame([], "review_id string")
-    pending = resume_tagging(rows, tags, stored_replies())
-    requests = storage.materialize(batch_requests(pending, batch_size, namespace=run_no), "requests")
-    rounds = max(1, -(-requests.count() // round_batches))
-    for number in range(rounds):
-        part = requests.where(F.pmod(F.xxhash64("batch_id"), F.lit(rounds)) == number)
-        responses = classify_batches(part, backend_factory, namespace=f"run-{run_no}", **call_options)
-        responses.write.mode("errorifexists").parquet(f"{replies_dir}/run={run_no + number}")
-    return tag_from_replies(rows, stored_replies())
+def tag_backlog(
+    spark: SparkSession,
+    feedback: DataFrame,
+    tags: DataFrame,
+    backend_factory: Callable[[], Backend],
+    store: str,
+    tagged_at: str | dt.datetime,
+    **call_options,
+) -> DataFrame:
+    """The tag table with a new tag for every feedback row that had none.
+
+    Untagged rows are sent to the classifier through :func:`answer_rows`, which takes
+    ``call_options`` and stores every reply or error under ``store`` before it is parsed: a
+    run that was stopped goes on where it was when it is called again. Replies that cannot
+    be used, and calls that finally failed, give the safe default tag. Present tags stay as
+    they are.
+    """
+    untagged = untagged_feedback(feedback, tags)
+    answer_rows(spark, untagged, tags, backend_factory, store, **call_options)
+    new = tag_from_replies(untagged, stored_replies(spark, store)).withColumn("tagged_at", ts_lit(tagged_at))
+    return tags.select(*FEEDBACK_TAGS.fieldNames()).unionByName(new.select(*FEEDBACK_TAGS.fieldNames()))
 
 
 def retry_requests(failed: DataFrame, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ FEEDBACK_REQUIRED = ("review_id", "created_at", "source", "product", "raw_text")
 TAGS_REQUIRED = ("review_id", "sentiment", "root_cause", "urgency")
 
 
-def _key_checks(df: DataFrame, table: str, required: tuple[str, ...]) -> DataFrame:
+def key_checks(df: DataFrame, table: str, required: tuple[str, ...]) -> DataFrame:
     """not_null per required column and primary_key, from one grouping by the key.
 
     Rows are grouped by ``review_id`` once (partial aggregation keeps even a hot
@@ -48,8 +48,8 @@ def check_constraints(feedback: DataFrame, tags: DataFrame) -> DataFrame:
         F.lit("feedback_tags").alias("table_name"), F.lit("foreign_key").alias("rule"), "violations"
     )
     return (
-        _key_checks(feedback, "feedback", FEEDBACK_REQUIRED)
-        .unionByName(_key_checks(tags, "feedback_tags", TAGS_REQUIRED))
+        key_checks(feedback, "feedback", FEEDBACK_REQUIRED)
+        .unionByName(key_checks(tags, "feedback_tags", TAGS_REQUIRED))
         .unionByName(fk)
     )
 

@@ -180,20 +180,21 @@ def item_line(p: Column, review_id: Column, text: Column) -> Column:
     return F.format_string("%d. [%s] %s", p, F.coalesce(review_id, F.lit("")), F.coalesce(text, F.lit("")))
 
 
-def render_batches(items: DataFrame) -> DataFrame:
+def render_batches(items: DataFrame, with_ids: bool = False) -> DataFrame:
     """(batch_id, p, review_id, raw_text) items to one request per batch.
 
     ``items_text`` is one line per item in ``p`` order joined by LF; only the id
-    and the text are sent. A batch holds at most a few items, so grouping by it
-    is cheap and never hot.
+    and the text are sent. ``with_ids`` adds ``item_ids``, the ids in that order. A
+    batch holds at most a few items, so grouping by it is cheap and never hot.
     """
-    lines = items.select("batch_id", "p", item_line(F.col("p"), F.col("review_id"), F.col("raw_text")).alias("line"))
-    grouped = lines.groupBy("batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("p", "line"))).alias("_lines"),
-    )
+    line = item_line(F.col("p"), F.col("review_id"), F.col("raw_text"))
+    lines = items.select("batch_id", F.struct("p", line.alias("line"), "review_id").alias("line"))
+    grouped = lines.groupBy("batch_id").agg(F.array_sort(F.collect_list("line")).alias("_lines"))
     text = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")
+    ids = [F.transform("_lines", lambda x: x["review_id"]).alias("item_ids")] if with_ids else []
     return grouped.select(
         "batch_id",
+        *ids,
         F.size("_lines").cast("int").alias("n_items"),
         text.alias("items_text"),
         F.lit(SYSTEM_PROMPT).alias("system"),

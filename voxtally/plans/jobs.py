@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from voxtally.functions.replies import reply_text
 from voxtally.operators import anomalies as an
 from voxtally.operators import enrich, feed, quality, report, synth, tagging, trends
+from voxtally.operators.changes import enriched_changes
 from voxtally.operators.classify import classify_batches as classify
 from voxtally.operators.classify import retry_requests, template_backend_factory
+from voxtally.operators.classify import tag_backlog as backlog
 from voxtally.operators.classify import tag_live as live
 from voxtally.operators.clusters import complaint_clusters as clusters
 from voxtally.operators.contrast import explain_spikes as explain
+from voxtally.operators.history import feedback_history as history
 from voxtally.plans.pipeline import run_feedback_pipeline
 from voxtally.sources import csv, warehouse
 from voxtally.sources import feed as feed_source
@@ -227,6 +230,14 @@ def chronological_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.chronological_feed(latest(spark, root))
 
 
+def feedback_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every version of each review with the offsets between which it held; the table as written."""
+    path = out or f"{new_run_dir(spark, 'history')}/feedback_history"
+    versions = history(valid_feed(spark, root))
+    versions.write.parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ tagging
 
 
@@ -320,14 +331,16 @@ def planted_spike_check(spark: SparkSession, root: str, as_of: str = REPORT_AS_O
 def upsert_feedback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the validated feed into feedback; writes the new table and returns it as written."""
     path = out or f"{new_run_dir(spark, 'upsert-feedback')}/feedback"
-    warehouse.upsert_feedback(tables.read_feedback(spark, root), valid_feed(spark, root)).write.parquet(path)
+    incoming = materialize(latest(spark, root), "incoming")  # read for the ids to replace and for the rows
+    warehouse.replace_feedback(tables.read_feedback(spark, root), incoming).write.parquet(path)
     return spark.read.schema(tables.FEEDBACK).parquet(path)
 
 
 def upsert_tags(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
     """Upsert offline-tagged feed rows into feedback_tags; writes the new table and returns it."""
     path = out or f"{new_run_dir(spark, 'upsert-tags')}/feedback_tags"
-    new_tags = warehouse.upsert_tags(tables.read_tags(spark, root), tag_offline(spark, root), loaded_at)
+    incoming = materialize(tag_offline(spark, root), "incoming")  # read for the ids to replace and for the rows
+    new_tags = warehouse.upsert_tags(tables.read_tags(spark, root), incoming, loaded_at)
     new_tags.write.parquet(path)
     return spark.read.schema(tables.FEEDBACK_TAGS).parquet(path)
 
@@ -344,6 +357,16 @@ def load_warehouse(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, o
     )
 
 
+def warehouse_changes(spark: SparkSession, root: str, loaded_at: str = LOADED_AT, out: str | None = None) -> DataFrame:
+    """Load the tagged feed into the warehouse; the tagged reviews this added or changed."""
+    path = out or new_run_dir(spark, "warehouse")
+    before = enriched(spark, root)
+    load_warehouse(spark, root, loaded_at, path)
+    if warehouse.published_version(spark, path) is None:  # refused, so nothing changed
+        return enriched_changes(before, before.limit(0))
+    return enriched_changes(before, warehouse.read_incoming(spark, path))
+
+
 def feedback_end_to_end(
     spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, loaded_at: str = LOADED_AT, out: str | None = None
 ) -> DataFrame:
@@ -451,6 +474,24 @@ def tag_live(spark: SparkSession, root: str, backend_factory=None, store: str |
     )
 
 
+def tag_backlog(
+    spark: SparkSession, root: str, backend_factory=None, store: str | None = None, tagged_at: str = LOADED_AT, out: str | None = None, **call_options
+) -> DataFrame:
+    """Tag the warehouse's untagged feedback through the classifier; writes the new tag table and returns it.
+
+    Call it again with the same ``store`` to go on after a stop.
+    """
+    # calls to the offline backend cost nothing, so they need no round of their own
+    paced = _pace(backend_factory, call_options if backend_factory else {"round_batches": 10_000} | call_options)
+    new_tags = backlog(
+        spark, tables.read_feedback(spark, root), tables.read_tags(spark, root), backend_factory or _template_backend(spark, root),
+        store or new_run_dir(spark, "tag-backlog"), tagged_at, **paced,
+    )
+    path = out or f"{new_run_dir(spark, 'tag-backlog')}/feedback_tags"
+    new_tags.write.parquet(path)
+    return spark.read.schema(tables.FEEDBACK_TAGS).parquet(path)
+
+
 def retry_failed_batches(
     spark: SparkSession, root: str, backend_factory=None, max_attempts: int = 3, out: str | None = None, **call_options
 ) -> DataFrame:

@@ -50,6 +50,9 @@ def run_feedback_pipeline(
     4. aggregate the published tables once into a (cause, day) cube;
     5. from the cube, write the daily volume, cause mix, pain score and spike
        alert tables and the report payload.
+
+    A refused load raises :class:`voxtally.sources.warehouse.LoadRefused`, so that no
+    report is made from tables that lack the new rows.
     """
     ingested = f"{work_dir}/ingested"
     feed_source.write_ingested(feed, ingested)
@@ -58,12 +61,8 @@ def run_feedback_pipeline(
     current = latest_feed_rows(valid)
     tagged = tagger(current) if tagger is not None else tag_offline(current, catalog)
     wh = f"{work_dir}/warehouse"
-    counts = warehouse.load_warehouse(spark, current_feedback, current_tags, tagged, wh, loaded_at)
-
-    if warehouse.published_version(spark, wh) is None:
-        new_feedback, new_tags = current_feedback, current_tags
-    else:
-        new_feedback, new_tags = warehouse.read_published(spark, wh)
+    counts = warehouse.load_warehouse(spark, current_feedback, current_tags, tagged, wh, loaded_at, strict=True)
+    new_feedback, new_tags = warehouse.read_published(spark, wh)
     e = enrich.enriched_feedback(new_feedback, new_tags)
 
     reports = f"{work_dir}/reports"

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from voxtally.functions.timeutil import ts_lit
 from voxtally.operators.feed import latest_feed_rows
-from voxtally.operators.quality import blocking_violations, check_constraints
+from voxtally.operators.quality import FEEDBACK_REQUIRED, TAGS_REQUIRED, blocking_violations, key_checks
 from voxtally.sources import storage
 from voxtally.sources.tables import FEEDBACK, FEEDBACK_TAGS
 
@@ -41,9 +41,13 @@ def upsert_feedback(current: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     Current rows whose id is not incoming stay as they are. Applying the same
     input twice gives the same table.
     """
-    incoming = latest_feed_rows(incoming_valid).select(*FEEDBACK_COLUMNS)
+    return replace_feedback(current, latest_feed_rows(incoming_valid))
+
+
+def replace_feedback(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The current rows, with ``incoming`` ones (one per id) in place of those with their ids."""
     kept = current.select(*FEEDBACK_COLUMNS).join(incoming.select("review_id"), "review_id", "left_anti")
-    return kept.unionByName(incoming)
+    return kept.unionByName(incoming.select(*FEEDBACK_COLUMNS))
 
 
 def upsert_tags(current: DataFrame, tagged: DataFrame, loaded_at: str | dt.datetime) -> DataFrame:
@@ -85,19 +89,21 @@ def load_warehouse(
     warehouse: str,
     loaded_at: str | dt.datetime,
     trust_current: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Upsert tagged rows into both tables and publish them together.
 
     ``incoming`` holds tagged rows, one per review id (review_id, created_at,
     source, product, raw_text, sentiment, root_cause, urgency, summary). Returns
     (table_name, row_count) of the tables as published afterwards, which are the
-    unchanged current tables when the load is refused.
-
-    By default the new tables are checked whole (not-null and primary-key rules,
-    a shuffle of each table by id). With ``trust_current`` the current tables are
-    taken as already valid (for instance a version this module published), so
-    only the incoming rows are checked: the anti join keeps every kept id out of
-    the incoming ids, so no other violation can arise.
+    unchanged current tables when the load is refused; with ``strict`` a refused
+    load raises :class:`LoadRefused` instead.
+
+    Everything is checked before a table is written: the incoming rows, and the
+    current rows that the load keeps, by the not-null and primary-key rules. With
+    ``trust_current`` the current tables are taken as already valid (for instance a
+    version this module published), so only the incoming rows are checked: the anti
+    join keeps every kept id out of the incoming ids, so no other violation can arise.
     """
     version = _new_version(spark, warehouse)
     base = f"{warehouse}/versions/{version}"
@@ -107,34 +113,38 @@ def load_warehouse(
         "errorifexists"
     ).parquet(f"{base}/_incoming")
     staged = spark.read.parquet(f"{base}/_incoming")
-    nulls = staged.filter(
-        F.exists(F.array(*[F.col(c).isNull() for c in REQUIRED_INCOMING]), lambda x: x)
-    ).limit(1).count()
-    if nulls:
-        storage.remove_own_dir(spark, base)
-        return _counts(spark, current_feedback, current_tags)
-
-    if trust_current:
-        repeated = staged.groupBy("review_id").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
-        if repeated.limit(1).count():
-            storage.remove_own_dir(spark, base)
-            return _counts(spark, current_feedback, current_tags)
-
-    new_feedback = current_feedback.select(*FEEDBACK_COLUMNS).join(
-        staged.select("review_id"), "review_id", "left_anti"
-    ).unionByName(staged.select(*FEEDBACK_COLUMNS))
-    new_tags = upsert_tags(current_tags, staged, loaded_at)
-    new_feedback.write.mode("errorifexists").parquet(f"{base}/feedback")
-    new_tags.write.mode("errorifexists").parquet(f"{base}/feedback_tags")
-    written_feedback = spark.read.schema(FEEDBACK).parquet(f"{base}/feedback")
-    written_tags = spark.read.schema(FEEDBACK_TAGS).parquet(f"{base}/feedback_tags")
-
-    if not trust_current and blocking_violations(check_constraints(written_feedback, written_tags)).limit(1).count():
+    checks = key_checks(staged, "incoming", REQUIRED_INCOMING)
+    if not trust_current:
+        for table, name, required in ((current_feedback, "feedback", FEEDBACK_REQUIRED), (current_tags, "feedback_tags", TAGS_REQUIRED)):
+            kept = table.join(staged.select("review_id"), "review_id", "left_anti")
+            checks = checks.unionByName(key_checks(kept, name, required))
+    broken = blocking_violations(checks).collect()  # one row per rule at most
+    if broken:
         storage.remove_own_dir(spark, base)
+        if strict:
+            raise LoadRefused([(r["table_name"], r["rule"], r["violations"]) for r in broken])
         return _counts(spark, current_feedback, current_tags)
 
+    replace_feedback(current_feedback, staged).write.mode("errorifexists").parquet(f"{base}/feedback")
+    upsert_tags(current_tags, staged, loaded_at).write.mode("errorifexists").parquet(f"{base}/feedback_tags")
     storage.create_marker(spark, f"{warehouse}/_published/{version}")
-    return _counts(spark, written_feedback, written_tags)
+    return _counts(spark, *read_published(spark, warehouse))
+
+
+class LoadRefused(Exception):
+    """A load would break rules of the warehouse; nothing was published."""
+
+    def __init__(self, broken: list[tuple[str, str, int]]):
+        super().__init__("; ".join(f"{table} {rule}: {rows} rows" for table, rule, rows in broken))
+        self.broken = broken
+
+
+def read_incoming(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The tagged rows that the last published load brought, as they now stand in both tables."""
+    version = published_version(spark, warehouse)
+    if version is None:
+        raise FileNotFoundError(f"no version published under {warehouse}")
+    return spark.read.parquet(f"{warehouse}/versions/{version}/_incoming")
 
 
 def _counts(spark: SparkSession, feedback: DataFrame, tags: DataFrame) -> DataFrame:
