@@ -289,3 +289,12 @@ def test_upserts_read_the_feed_once(spark, monkeypatch, job):
     getattr(jobs, job)(spark, tables_dir("sf0.001"))
     assert len(reads) == 1 and len(staged) == 1
     assert staged[0].count("feed_offset#") and staged[0].count("Relation [feed_offset#") == 1
+
+
+def test_csv_keeps_private_characters_and_limits_files(spark):
+    out, texts = f"{new_run_dir(spark, 'csv-test')}/csv", ["\ue000", "", None, "empty", "a\r\nb", *map(str, range(20))]
+    rows = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "review_id string, raw_text string").coalesce(1)
+    csv.write_csv(rows, out, rows_per_file=10)
+    assert len(glob.glob(f"{out}/part-*")) == 3
+    found = csv.read_feedback_csv(spark, out, columns=("review_id", "raw_text"))
+    assert {r["review_id"]: r["raw_text"] for r in found.collect()} == {str(i): text for i, text in enumerate(texts)}

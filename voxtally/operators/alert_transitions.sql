@@ -23,7 +23,11 @@ history AS (
   SELECT as_of_day, root_cause, n_last_48h, ROUND(z, 2) AS z_score,
          CASE WHEN z > 2 THEN 'ANOMALY - investigate' ELSE 'normal' END AS flag
   FROM scored),
-lagged AS (
-  SELECT *, LAG(flag) OVER (PARTITION BY root_cause ORDER BY as_of_day) AS previous_flag FROM history)
-SELECT root_cause, as_of_day, previous_flag, flag, n_last_48h, z_score FROM lagged
+placed AS (
+  SELECT *, CASE WHEN LAG(as_of_day) OVER w = as_of_day - 1 THEN LAG(flag) OVER w END AS previous_flag,
+         COALESCE(LEAD(as_of_day) OVER w > as_of_day + 1, as_of_day < (SELECT MAX(as_of_day) FROM history)) AS silent
+  FROM history WINDOW w AS (PARTITION BY root_cause ORDER BY as_of_day))
+SELECT root_cause, as_of_day, previous_flag, flag, n_last_48h, z_score FROM placed
 WHERE (previous_flag IS NULL AND flag <> 'normal') OR (previous_flag IS NOT NULL AND flag <> previous_flag)
+UNION ALL
+SELECT root_cause, as_of_day + 1, flag, 'normal', NULL, NULL FROM placed WHERE silent AND flag <> 'normal'

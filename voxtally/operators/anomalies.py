@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxtally.functions.labels import NORMAL_FLAG
 from voxtally.functions.stats import anomaly_flag, round_half_away, z_score
 from voxtally.functions.timeutil import as_datetime, date_lit, day_of, ts_lit
 from voxtally.sources.storage import materialize
@@ -304,18 +305,25 @@ def anomaly_history(
 def alert_transitions(history: DataFrame, keys: Sequence[str] = ("root_cause",)) -> DataFrame:
     """From :func:`anomaly_history`: the as-of days on which a group's flag changes.
 
-    ``previous_flag`` is the flag on the group's previous scored day (null for its
-    first day, which is listed only when flagged). A window per group, ordered by
-    day, so each group's history is read by one task and groups spread out.
+    ``previous_flag`` is the flag on the day before; null for a group's first day and for
+    one that follows days without a row, which are listed only when flagged. A flagged
+    group that then has no row (nothing recent to score) goes back to normal on that day,
+    with null figures. A window per group, ordered by day, so each group's history is read
+    by one task and groups spread out.
     """
+    last = history.agg(F.max("as_of_day")).first()[0]
     w = Window.partitionBy(*keys).orderBy("as_of_day")
-    with_prev = history.withColumn("previous_flag", F.lag("flag").over(w))
-    changed = F.when(
-        F.col("previous_flag").isNull(), F.col("flag") != "normal"
-    ).otherwise(F.col("flag") != F.col("previous_flag"))
-    return with_prev.filter(changed).select(
-        *keys, "as_of_day", "previous_flag", "flag", "n_last_48h", "z_score"
+    day = F.col("as_of_day")
+    previous = F.when(F.lag(day).over(w) == F.date_sub(day, 1), F.lag("flag").over(w))
+    silent = F.coalesce(F.lead(day).over(w) > F.date_add(day, 1), day < F.lit(last))
+    placed = history.withColumn("previous_flag", previous).withColumn("_silent", silent)
+    changed = F.when(F.col("previous_flag").isNull(), F.col("flag") != NORMAL_FLAG).otherwise(F.col("flag") != F.col("previous_flag"))
+    columns = [*keys, "as_of_day", "previous_flag", "flag", "n_last_48h", "z_score"]
+    ended = placed.where(F.col("_silent") & (F.col("flag") != NORMAL_FLAG)).select(
+        *keys, F.date_add(day, 1).alias("as_of_day"), F.col("flag").alias("previous_flag"), F.lit(NORMAL_FLAG).alias("flag"),
+        F.lit(None).cast("long").alias("n_last_48h"), F.lit(None).cast("double").alias("z_score"),
     )
+    return placed.where(changed).select(*columns).unionByName(ended)
 
 
 def headline_alert(scored: DataFrame, prefer: str = "billing") -> DataFrame:

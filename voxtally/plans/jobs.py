@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voxtally.functions.replies import reply_text
 from voxtally.operators import anomalies as an
-from voxtally.operators import enrich, feed, quality, report, synth, tagging, trends
+from voxtally.operators import enrich, feed, incidents, quality, report, series, synth, tagging, text_tagger, trends
 from voxtally.operators.changes import enriched_changes
 from voxtally.operators.classify import classify_batches as classify
 from voxtally.operators.classify import retry_requests, template_backend_factory
@@ -157,6 +157,21 @@ def complaint_clusters(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
     return clusters(enriched(spark, root), as_of)
 
 
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken run of alerts with its size, products and newest feedback."""
+    return incidents.incident_report(enriched(spark, root))
+
+
+def change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a product's daily volume for a root cause moved to a new level."""
+    return series.change_points(enriched(spark, root))
+
+
+def cause_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each root cause's daily volume follows another's up to a week later."""
+    return series.cause_lead_lag(enriched(spark, root))
+
+
 def report_datasets(feedback: DataFrame, tags: DataFrame, as_of: str = REPORT_AS_OF, cause: str = FOCUS_CAUSE) -> DataFrame:
     """The report's one-row payload computed from a feedback and a tag table.
 
@@ -253,6 +268,17 @@ def assign_batches(spark: SparkSession, root: str, batch_size: int = 10) -> Data
     return tagging.assign_batches(latest(spark, root), batch_size)
 
 
+def tag_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Tag current feed rows by what other rows with the same words were labelled."""
+    return text_tagger.tag_from_text(latest(spark, root))
+
+
+def suspect_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Root causes from recorded replies, and which cause fits better where the text speaks against them."""
+    tagged = tagging.tag_from_replies(latest(spark, root), tables.read_replies(spark, root))
+    return text_tagger.suspect_tags(materialize(tagged.where("tag_status = 'ok'").select("review_id", "raw_text", "root_cause"), "reply-tags"))
+
+
 def build_prompts(spark: SparkSession, root: str) -> DataFrame:
     return tagging.build_prompts(tables.read_replies(spark, root), latest(spark, root))
 

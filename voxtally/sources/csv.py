@@ -3,12 +3,13 @@
 Written files have a header row; a field holding a comma, quote, CR or LF is
 quoted with quotes doubled, an empty string is written as ``""`` and a null as
 an empty field; nothing is trimmed. The reader needs ``multiLine`` to keep
-quoted line breaks, which makes each file one unsplittable task, so large
-exports should be written as many files.
+quoted line breaks, which makes each file one unsplittable task, so exports are
+written as files of limited length.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,6 @@ from pyspark.sql import types as T
 
 from voxtally.functions.timeutil import format_timestamp, parse_strict_timestamp
 
-# Stands for a quoted empty field while reading, so that "" can be told from an
-# empty (null) field; a private-use character that feedback text does not carry.
-_EMPTY_MARK = "\ue000"
-
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,10 +39,10 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write ``df`` to ``path`` as headered RFC 4180 CSV; timestamps as 'yyyy-MM-dd HH:mm:ss'.
 
-    An export replaces its target folder: whatever ``path`` held is overwritten.
+    Files hold up to ``rows_per_file`` rows, since one task must read a whole file back. An export replaces its target folder: whatever ``path`` held is overwritten.
     """
     cols = [
         format_timestamp(F.col(f.name)).alias(f.name)
@@ -53,7 +50,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         else F.col(f.name).cast("string").alias(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 TAGGED_CSV_COLUMNS = (
@@ -83,14 +80,17 @@ def read_csv_strings(spark: SparkSession, path: str, empty_as_null: bool, multi_
     line breaks inside quoted fields.
     """
     options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
-    raw = spark.read.options(**options).option("emptyValue", _EMPTY_MARK).csv(path)
+    # stands for a quoted empty field while reading, so that "" can be told from an
+    # empty (null) field; drawn anew for each read, so no text can hold it
+    empty = f"empty-{uuid.uuid4().hex}"
+    raw = spark.read.options(**options).option("emptyValue", empty).csv(path)
     cols = []
     for name in raw.columns:
         c = F.col(f"`{name}`")
         if empty_as_null:
-            cols.append(F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(name))
+            cols.append(F.when(c == empty, F.lit("")).otherwise(c).alias(name))
         else:
-            cols.append(F.when(c.isNull() | (c == _EMPTY_MARK), F.lit("")).otherwise(c).alias(name))
+            cols.append(F.when(c.isNull() | (c == empty), F.lit("")).otherwise(c).alias(name))
     return raw.select(*cols)
 
 
