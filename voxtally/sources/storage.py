@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -91,13 +94,33 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def materialize(df, name: str):
+_INTERMEDIATES: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within this block as soon as it ends.
+
+    For a job of several steps, where what one step needed would otherwise fill the disk
+    until the application ends. Write the step's result with ``keep=True``.
+    """
+    folders: list[str] = []
+    token = _INTERMEDIATES.set(folders)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(token)
+        for folder in folders:
+            remove_own_dir(spark, folder)
+
+
+def materialize(df, name: str, keep: bool = False):
     """Write ``df`` once as Parquet in a new run folder and return the table read back.
 
     This cuts the lineage like a checkpoint, but computes ``df`` a single time
     (a reliable checkpoint of an unpersisted frame computes it twice), and a lost
     executor then costs a re-read, not a recomputation of everything before it. The
-    run's folder goes when the application ends.
+    run's folder goes when the application ends, or with :func:`intermediates_removed`.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, name)
@@ -105,5 +128,7 @@ def materialize(df, name: str):
     fs, jfolder = hadoop_fs(spark, folder)
     fs.mkdirs(jfolder)
     fs.deleteOnExit(jfolder)
+    if not keep and (folders := _INTERMEDIATES.get()) is not None:
+        folders.append(folder)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
