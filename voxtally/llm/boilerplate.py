@@ -48,24 +48,30 @@ def remove_boilerplate(
     ``removed_lines`` column is replaced.
     """
     docs = docs.drop("removed_lines")
-    whole = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"), F.col(site_column).cast("string").alias("site"))
-    whole = whole.withColumn("key", F.xxhash64("text"))
-    cut = F.split("text", "\n", -1)
+    text, site = F.col(text_column), F.col(site_column).cast("string")
+    cut = F.split(text, "\n", -1)
     parts = F.array_distinct(F.transform(cut, lambda line: F.struct(line_key(line).alias("line"), F.length(F.trim(line, F.lit(" \t\r\x0b\x0c"))).alias("size"))))
-    parts = whole.where("text IS NOT NULL").select("key", "site", F.filter(parts, lambda part: part["line"].isNotNull()).alias("parts"))
-    lines = parts.select("key", "site", F.aggregate("parts", F.lit(0), lambda total, part: total + part["size"]).alias("total"), F.inline("parts"))
+    parts = F.filter(parts, lambda part: part["line"].isNotNull())
+    # texts are cut and hashed once; what follows reads the hashes
+    texts = materialize(docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), site.alias("site"), parts.alias("parts")), "line-hashes")
+    lines = texts.select("key", "site", F.aggregate("parts", F.lit(0), lambda total, part: total + part["size"]).alias("total"), F.inline("parts"))
     found = materialize(widespread_lines(lines.select("line", "site"), min_sites), "boilerplate-lines")
     marked = lines.join(found, "line").groupBy("key").agg(F.collect_set(F.struct("line", "size")).alias("parts"), F.first("total").alias("total"))
     shared = F.aggregate("parts", F.lit(0), lambda total, part: total + part["size"])
     marked = materialize(marked.select("key", F.array_sort("parts.line").alias("drop"), (F.col("total") - shared <= max_own * F.col("total")).alias("bare")), "marked-texts")
 
     bare = marked.where("bare").select("key", F.xxhash64("drop").alias("line"))
-    copied = widespread_lines(whole.select("key", "site").join(bare, "key").select("line", "site"), min_sites)
+    copied = widespread_lines(texts.select("key", "site").join(bare, "key").select("line", "site"), min_sites)
     marked = marked.join(bare.join(copied, "line", "left_semi"), "key", "left_anti").select("key", "drop")
 
-    joined = whole.join(marked, "key", "left")
+    # each row travels once, with its text, whatever the number of marked texts; null texts spread out
+    key = F.when(text.isNotNull(), F.xxhash64(text)).otherwise(F.monotonically_increasing_id())
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    joined = rows.join(marked.hint("merge"), "key", "left")
+    whole = F.col("row")[text_column]
+    cut = F.split(whole, "\n", -1)
     kept = F.filter(cut, lambda line: ~F.coalesce(F.array_contains("drop", line_key(line)), F.lit(False)))
-    joined = joined.select("row", "text", F.when(F.col("drop").isNotNull(), F.struct(F.array_join(kept, "\n").alias("text"), (F.size(cut) - F.size(kept)).alias("lines"))).alias("new"))
-    text = F.coalesce("new.text", "text")
-    columns = [text.alias(name) if name == text_column else F.col("row")[name].alias(name) for name in docs.columns]
+    new = F.when(F.col("drop").isNotNull(), F.struct(F.array_join(kept, "\n").alias("text"), (F.size(cut) - F.size(kept)).alias("lines")))
+    joined = joined.select("row", new.alias("new"))
+    columns = [F.coalesce("new.text", whole).alias(name) if name == text_column else F.col("row")[name].alias(name) for name in docs.columns]
     return joined.select(*columns, F.coalesce("new.lines", F.lit(0)).alias("removed_lines"))
