@@ -16,7 +16,7 @@ from voxtally.llm.decontaminate import find_contamination
 from voxtally.llm.jobs import read_table, toxicity_model, word_vocabulary
 from voxtally.llm.near_duplicates import near_duplicates
 from voxtally.llm.toxicity import score_toxicity
-from voxtally.sources.storage import materialize
+from voxtally.sources.storage import intermediates_removed, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -63,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with intermediates_removed(spark):
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs
