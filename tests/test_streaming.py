@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
+from voxtally.operators import anomalies, enrich
 from voxtally.plans import jobs
 from voxtally.sources import tables
 from voxtally.sources.storage import new_run_dir
@@ -59,15 +61,18 @@ def test_ingest_alerts_survive_restart(spark, landed):
         jobs.REPORT_AS_OF,
     )
     _copy_into(landing, files[:2])
-    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args, compact_every=2)
+    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args)
     _copy_into(landing, files)
-    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args, compact_every=2)
-    assert sorted(os.listdir(f"{state}/snapshots")) == ["batch_id=1", "batch_id=3"]
+    fs.stream_ingest_alerts(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *args)
     batches = [n for n in os.listdir(f"{state}/alerts") if n.startswith("batch_id=")]
     assert len(batches) == 4
     assert_same_rows(fs.published_alerts(spark, state), folder, result_sql("stream_ingest_alerts"))
-    quarantined = fs.FeedChangelog(spark, state).quarantine().drop("batch_id")
-    assert_same_rows(quarantined, folder, result_sql("feed_quarantine"))
+    assert_same_rows(spark.read.parquet(f"{state}/quarantine"), folder, result_sql("feed_quarantine"))
+    feedback, tags = fs.current_warehouse(spark, state, *args[:3])
+    loaded = jobs.upsert_tags(spark, folder).drop("tagged_at")
+    assert tags.drop("tagged_at").exceptAll(loaded).count() == 0 == loaded.exceptAll(tags.drop("tagged_at")).count()
+    alerts = anomalies.detect_anomalies(enrich.enriched_feedback(feedback, tags), jobs.REPORT_AS_OF)
+    assert_same_rows(alerts, folder, result_sql("stream_ingest_alerts"))
 
 
 def _empty_feed_file(spark) -> str:
@@ -82,9 +87,9 @@ def test_daily_volume_moves_corrected_rows(spark, landed):
     landing, state = f"{run}/landing", f"{run}/state"
     files = [_empty_feed_file(spark)] + files
     _copy_into(landing, files[:3])
-    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=2)
+    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state)
     _copy_into(landing, files)
-    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=2), state, compact_every=2)
+    fs.stream_daily_volume(spark, fs.feed_stream(spark, landing, files_per_trigger=2), state)
     assert_same_rows(fs.published_daily_volume(spark, state), folder, result_sql("stream_daily_volume"))
 
 
@@ -92,9 +97,12 @@ def test_tag_upsert_matches_batch_upsert(spark, landed):
     folder, files = landed
     run = new_run_dir(spark, "stream-test")
     landing, state = f"{run}/landing", f"{run}/state"
+    given = tables.read_tags(spark, folder), tables.read_catalog(spark, folder)
+    _copy_into(landing, files[:3])
+    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *given, state)
     _copy_into(landing, files)
-    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing, files_per_trigger=1), state, compact_every=3)
-    streamed = fs.upserted_tags(spark, state, tables.read_tags(spark, folder), tables.read_catalog(spark, folder))
+    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing, files_per_trigger=1), *given, state)
+    streamed = fs.upserted_tags(spark, state, given[0])
     fed = jobs.tag_offline(spark, folder).select("review_id")
     base = tables.read_tags(spark, folder)
     untouched = streamed.join(fed, "review_id", "left_anti")
@@ -106,15 +114,31 @@ def test_tag_upsert_matches_batch_upsert(spark, landed):
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
 
 
-def test_a_snapshot_left_unfinished_by_a_crash_is_ignored(spark, scratch_dir):
-    state = f"{scratch_dir}/crashed-snapshot"
-    log = fs.FeedChangelog(spark, state, compact_every=1)
-    deliveries = tables.read_feed(spark, tables_dir("sf0.001"))
-    log.append(deliveries, 0)
-    log.compact(0)
-    expected = log.current(0).count()
-    os.makedirs(f"{state}/snapshots/batch_id=1/_temporary")  # as a stopped write leaves it
-    log.append(deliveries.where("feed_offset < 0"), 1)
-    assert expected > 0 and log.current(1).count() == expected == log.current().count()
-    os.makedirs(f"{state}/alerts/batch_id=0/_temporary")
+def test_an_output_left_unfinished_by_a_crash_is_ignored(spark, scratch_dir):
+    state, deliveries = f"{scratch_dir}/crashed-output", tables.read_feed(spark, tables_dir("sf0.001"))
+    os.makedirs(f"{state}/alerts/batch_id=0/_temporary")  # as a stopped write leaves it
     assert fs.published_alerts(spark, state, deliveries).count() == deliveries.count()
+    counts = spark.createDataFrame([(None, "billing", 3)], fs.DAILY_SCHEMA)
+    counts.write.parquet(f"{state}/daily/batch_id=4")
+    os.makedirs(f"{state}/daily/batch_id=5/_temporary")
+    assert fs.published_daily_volume(spark, state).collect() == counts.collect()
+
+
+def test_a_correction_without_labels_takes_the_review_back(spark, scratch_dir):
+    """A review counts under its labels, then without any, then late news of an old version comes."""
+    at = dt.datetime(2026, 8, 29, 9)
+
+    def delivery(offset: int, cause: str | None, name: str = "FB-00001") -> tuple:
+        return (offset, name, "2026-08-29 09:00:00", "review", "p", "t", "neutral", cause, "low", at + dt.timedelta(minutes=offset))
+
+    tags = spark.createDataFrame([("FB-00001", "neutral", "given", "low", None, None)], tables.FEEDBACK_TAGS)
+    catalog = spark.createDataFrame([(0, "billing", "A charge.")], "cause_no int, root_cause string, summary string")
+    landing, state = f"{scratch_dir}/corrected/landing", f"{scratch_dir}/corrected/state"
+    seen = []
+    for number, rows in enumerate([[delivery(5, "billing")], [delivery(7, None), delivery(6, "other"), delivery(7, None)], [delivery(2, "late"), delivery(8, "ui_ux", "FB-00002")]]):
+        spark.createDataFrame(rows, tables.FEEDBACK_FEED).coalesce(1).write.mode("append").parquet(landing)
+        fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing), tags, catalog, f"{state}-tags")
+        fs.stream_daily_volume(spark, fs.feed_stream(spark, landing), f"{state}-daily")
+        causes = sorted(r.root_cause for r in fs.upserted_tags(spark, f"{state}-tags", tags).collect())
+        seen.append((causes, sorted((r.root_cause, r.n) for r in fs.published_daily_volume(spark, f"{state}-daily").collect())))
+    assert seen == [(["billing"], [("billing", 1)]), (["given"], []), (["given", "ui_ux"], [("ui_ux", 1)])]

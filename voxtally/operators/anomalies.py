@@ -40,6 +40,12 @@ def _midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time())
 
 
+def recent_rows(enriched: DataFrame, as_of: str | dt.datetime, hours: int = 48, baseline_days: int = 30, exclude_days: int = 2) -> DataFrame:
+    """The rows a detector at ``as_of`` can use, from the first baseline day on."""
+    start_day, _ = baseline_range(as_of, baseline_days, exclude_days)
+    return enriched.filter(F.col("created_at") >= ts_lit(min(_midnight(start_day), recent_cut(as_of, hours))))
+
+
 def group_day_counts(
     enriched: DataFrame,
     as_of: str | dt.datetime,
@@ -49,10 +55,8 @@ def group_day_counts(
     exclude_days: int = 2,
 ) -> DataFrame:
     """(keys..., day, n, n_recent) over the rows a detector at ``as_of`` can use."""
-    start_day, _ = baseline_range(as_of, baseline_days, exclude_days)
     cut = recent_cut(as_of, hours)
-    lower = min(_midnight(start_day), cut)
-    rows = enriched.filter(F.col("created_at") >= ts_lit(lower))
+    rows = recent_rows(enriched, as_of, hours, baseline_days, exclude_days)
     return rows.groupBy(*keys, day_of(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("created_at") >= ts_lit(cut)).alias("n_recent"),

@@ -449,8 +449,9 @@ def stream_ingest_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_
 def stream_tag_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the feed into the tag table; the table after the last batch."""
     state = state or new_run_dir(spark, "stream-tags")
-    fs.stream_tag_upsert(spark, _feed_as_stream(spark, root), state)
-    return fs.upserted_tags(spark, state, tables.read_tags(spark, root), tables.read_catalog(spark, root))
+    base_tags = tables.read_tags(spark, root)
+    fs.stream_tag_upsert(spark, _feed_as_stream(spark, root), base_tags, tables.read_catalog(spark, root), state)
+    return fs.upserted_tags(spark, state, base_tags)
 
 
 def stream_daily_volume(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

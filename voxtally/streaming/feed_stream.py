@@ -1,63 +1,43 @@
 """Structured Streaming over the raw feed: ingest, tag, upsert and alert per micro-batch.
 
-Source: a folder the feed lands in, read as a Parquet file stream with the
-declared feed schema. State: a *changelog* of validated deliveries, one folder
-per micro-batch (``changelog/batch_id=N``), plus the quarantine and the
-published outputs, all under one state folder next to the query checkpoint::
-
-    <state>/checkpoint/                  streaming progress (offsets, commits)
-    <state>/changelog/batch_id=N/status=valid|quarantine/
-    <state>/alerts/batch_id=N/           spike alerts after batch N
-    <state>/daily/batch_id=N/            daily counts after batch N
-
-Every write of batch N goes to batch N's own folders, which only this job
-creates, in overwrite mode, and depends only on committed earlier batches, so a
-batch replayed after a crash rewrites exactly what it wrote before: the upserts
-are idempotent, and a restart neither skips nor repeats feed rows (the
-checkpoint tracks the files read).
-
-The current version of a review is the valid delivery with the highest feed
-offset seen so far; the warehouse is the given base tables with those versions
-upserted, read on demand (merge on read), so a micro-batch costs its own rows
-plus one pass over the changelog rather than a rewrite of the warehouse.
+The feed lands in a folder that is read as a Parquet file stream. What counts for each
+review, its valid delivery with the highest offset, is held in Spark's streaming state:
+:func:`version_changes` passes a review on only when a micro-batch brings a newer version,
+together with the day and cause under which it counted until then. Each job applies these
+changes to its own result, so a micro-batch costs what it changes, not what came before::
+
+    <state>/checkpoint/            progress and current versions, kept by Spark
+    <state>/<output>/batch_id=N/   what the job published after batch N
+
+A batch that runs again after a crash gets the same changes from the state and rewrites
+its own folder from the one before, so a restart neither skips nor repeats feed rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxtally.operators import anomalies, enrich
 from voxtally.operators.tagging import tag_offline
+from voxtally.session import ship_package
 from voxtally.sources import storage
-from voxtally.sources.feed import FEED_COLUMNS, validate_feed
+from voxtally.sources.feed import FEED_COLUMNS, feed_quarantine, ingest_feed
 from voxtally.sources.tables import FEEDBACK_FEED, FEEDBACK_TAGS
 
 TAG_COLUMNS = tuple(FEEDBACK_TAGS.fieldNames())
+LABELS = ("_true_sentiment", "_true_root_cause", "_true_urgency")
 
-# Layout of the changelog (partition columns last) and of its snapshots.
-CHANGELOG_SCHEMA = T.StructType(
-    [f for f in FEEDBACK_FEED.fields if f.name != "created_at"]
-    + [
-        T.StructField("created_at_text", T.StringType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("batch_time", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        *[T.StructField(c, FEEDBACK_FEED[c].dataType if c != "created_at" else T.TimestampNTZType()) for c in FEED_COLUMNS],
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("batch_time", T.TimestampNTZType()),
-    ]
-)
+VERSION_FIELDS = [T.StructField(c, T.TimestampNTZType() if c == "created_at" else FEEDBACK_FEED[c].dataType) for c in FEED_COLUMNS]
+CHANGE_SCHEMA = T.StructType([*VERSION_FIELDS, T.StructField("old_created_at", T.TimestampNTZType()), T.StructField("old_root_cause", T.StringType())])
+STATE_SCHEMA = T.StructType([T.StructField("feed_offset", T.LongType()), T.StructField("created_at", T.TimestampNTZType()), T.StructField("root_cause", T.StringType())])
 
 
 def feed_stream(
@@ -72,109 +52,37 @@ def feed_stream(
     return reader.parquet(folder)
 
 
-class FeedChangelog:
-    """Validated feed deliveries stored per micro-batch, and the current versions they give.
-
-    Every ``compact_every`` batches the current versions are written as a snapshot
-    (``snapshots/batch_id=N``); the current view then reads the newest snapshot
-    plus only the batches after it, so a micro-batch's cost does not grow with
-    the number of batches before it.
+def _newer_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the newest of a review's deliveries if it is newer than the version in the state."""
+    old_offset, old_created_at, old_cause = state.get if state.exists else (None, None, None)
+    newest = None
+    for frame in frames:
+        row = frame.iloc[[int(frame["feed_offset"].to_numpy().argmax())]]
+        if newest is None or row["feed_offset"].iloc[0] > newest["feed_offset"].iloc[0]:
+            newest = row
+    offset = int(newest["feed_offset"].iloc[0])
+    if old_offset is None or offset > old_offset:
+        labelled = bool(newest[list(LABELS)].notna().to_numpy().all())
+        created_at = newest["created_at"].iloc[0].to_pydatetime() if labelled else None
+        state.update((offset, created_at, newest["_true_root_cause"].iloc[0] if labelled else None))
+        yield newest.assign(old_created_at=pd.Series([old_created_at], newest.index, "datetime64[us]"), old_root_cause=old_cause)
+
+
+def version_changes(feed: DataFrame) -> DataFrame:
+    """The new current version of every review that a micro-batch changes, as a stream.
+
+    ``old_created_at`` and ``old_root_cause`` are those of the version before; null if there
+    was none or if it lacked a label and so didn't count. Late deliveries that are older than
+    the current version change nothing.
     """
-
-    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 20):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.path = f"{state_dir}/changelog"
-        self.snapshots = f"{state_dir}/snapshots"
-        self.compact_every = compact_every
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate one micro-batch once and write both outcomes to its own folder.
-
-        Rows carry ``batch_time``, the batch's latest arrival time: one scalar
-        per batch that a replay reproduces exactly.
-        """
-        batch_time = batch.agg(F.max("ingested_at")).first()[0]
-        validated = validate_feed(batch)
-        out = validated.select(
-            *[c for c in FEED_COLUMNS if c != "created_at"],
-            F.col("created_at").alias("created_at_text"),
-            F.col("_created_ts").alias("created_at"),
-            F.col("_reason").alias("reason"),
-            F.lit(batch_time).cast("timestamp_ntz").alias("batch_time"),
-            F.when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
-        )
-        out.write.mode("overwrite").partitionBy("status").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def _all(self) -> DataFrame:
-        if not storage.list_names(self.spark, self.path):
-            return self.spark.createDataFrame([], CHANGELOG_SCHEMA)
-        return (
-            self.spark.read.schema(CHANGELOG_SCHEMA)
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/batch_id=*")
-        )
-
-    def valid(self, upto: int | None = None, after: int | None = None) -> DataFrame:
-        """Valid rows of batches in (after, upto]; the batch range prunes whole folders."""
-        rows = self._all().filter(F.col("status") == "valid")
-        if upto is not None:
-            rows = rows.filter(F.col("batch_id") <= upto)
-        if after is not None:
-            rows = rows.filter(F.col("batch_id") > after)
-        return rows.select(*FEED_COLUMNS, "batch_id", "batch_time")
-
-    def quarantine(self) -> DataFrame:
-        rows = self._all().filter(F.col("status") == "quarantine")
-        return rows.select("feed_offset", "review_id", F.col("created_at_text").alias("created_at"), "reason", "batch_id")
-
-    def _snapshot(self, upto: int | None) -> int | None:
-        # a batch that runs again may rewrite its own snapshot, so it reads an older one
-        return _last_batch(self.spark, self.snapshots, before=upto)
-
-    def current(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """Current version per review id (highest offset; among copies, the latest batch)."""
-        snap = self._snapshot(upto)
-        rows = self.valid(upto, after=snap)
-        if snap is not None:
-            snapshot = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.snapshots}/batch_id={snap}")
-            rows = snapshot.unionByName(rows)
-        if ids is not None:
-            rows = rows.join(ids, "review_id", "left_semi")
-        w = Window.partitionBy("review_id").orderBy(F.desc("feed_offset"), F.desc("batch_id"))
-        return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-    def compact(self, batch_id: int) -> None:
-        """Write the snapshot for ``batch_id`` when it falls on the compaction period."""
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.current(batch_id).write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
-
-
-def merged_feedback(base_feedback: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Base feedback with the tagged rows' feedback columns upserted by id."""
-    cols = ("review_id", "created_at", "source", "product", "raw_text")
-    kept = base_feedback.select(*cols).join(tagged.select("review_id"), "review_id", "left_anti")
-    return kept.unionByName(tagged.select(*cols))
-
-
-def merged_tags(base_tags: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Base tags with the tagged rows upserted by id, stamped with their ``batch_time``."""
-    kept = base_tags.select(*TAG_COLUMNS).join(tagged.select("review_id"), "review_id", "left_anti")
-    return kept.unionByName(
-        tagged.select(
-            "review_id", "sentiment", "root_cause", "urgency", "summary",
-            F.col("batch_time").cast("timestamp_ntz").alias("tagged_at"),
-        )
+    ship_package(feed.sparkSession)
+    return ingest_feed(feed).groupBy("review_id").applyInPandasWithState(
+        _newer_version, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def _tagged_current(changelog: FeedChangelog, catalog: DataFrame, upto: int | None) -> DataFrame:
-    """Offline tags of the current versions, with the arrival time of the batch holding each."""
-    return tag_offline(changelog.current(upto), catalog, with_offset=True, keep=("batch_time",))
-
-
-def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, available_now: bool):
-    writer = query_df.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/checkpoint")
+def _run(changes: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, available_now: bool):
+    writer = changes.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -189,9 +97,29 @@ def _last_batch(spark: SparkSession, folder: str, before: int | None = None) ->
     return next((i for i in newest_first if storage.path_exists(spark, f"{folder}/batch_id={i}/_SUCCESS")), None)
 
 
+def _published(spark: SparkSession, folder: str, otherwise: DataFrame, before: int | None = None) -> DataFrame:
+    """What ``folder`` holds after its latest completed batch, ``otherwise`` while there is none."""
+    last = _last_batch(spark, folder, before)
+    return otherwise if last is None else spark.read.schema(otherwise.schema).parquet(f"{folder}/batch_id={last}")
+
+
+def _labelled() -> Column:
+    return reduce(lambda a, b: a & b, [F.col(label).isNotNull() for label in LABELS])
+
+
 # ------------------------------------------------------------------ ingest, tag, upsert, alert
 
 
+def quarantine_stream(feed: DataFrame, state_dir: str, available_now: bool = True):
+    """Append the feed's invalid rows, with their reasons, to ``<state>/quarantine``."""
+    writer = feed_quarantine(feed).writeStream.format("parquet").option("path", f"{state_dir}/quarantine")
+    writer = writer.option("checkpointLocation", f"{state_dir}/quarantine-checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def stream_ingest_alerts(
     spark: SparkSession,
     feed: DataFrame,
@@ -201,23 +129,39 @@ def stream_ingest_alerts(
     state_dir: str,
     as_of: str | dt.datetime,
     available_now: bool = True,
-    compact_every: int = 20,
 ):
-    """Per micro-batch: validate and quarantine, tag offline, upsert, republish spike alerts.
+    """Per micro-batch: quarantine, tag offline, upsert, republish spike alerts.
+
+    The alerts come from counts per cause and day. They are taken from the base tables once;
+    after that each micro-batch moves only the reviews it changes, from their old day and
+    cause to their new ones. A review without labels counts as it does in the base tables.
+    The upserted rows are stored per batch; :func:`current_warehouse` shows them in the tables.
 
     Returns the streaming query (already finished when ``available_now``).
     """
-    changelog = FeedChangelog(spark, state_dir, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(batch, batch_id)
-        tagged = _tagged_current(changelog, catalog, batch_id)
-        feedback, tags = merged_feedback(base_feedback, tagged), merged_tags(base_tags, tagged)
-        alerts = anomalies.detect_anomalies(enrich.enriched_feedback(feedback, tags), as_of)
-        alerts.write.mode("overwrite").parquet(f"{state_dir}/alerts/batch_id={batch_id}")
-        changelog.compact(batch_id)
-
-    return _run(feed, handle, state_dir, available_now)
+    quarantine_stream(feed, state_dir, available_now)
+    base = enrich.enriched_feedback(base_feedback, base_tags)
+    counted = storage.materialize(anomalies.recent_rows(base, as_of).select("review_id", "created_at", "root_cause"), "base-counted")
+    counts = storage.materialize(anomalies.group_day_counts(counted, as_of), "base-counts")
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        upserts = f"{state_dir}/upserts/batch_id={batch_id}"
+        changes.write.mode("overwrite").parquet(upserts)
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(upserts)
+        given = counted.select("review_id", F.struct("created_at", "root_cause").alias("given"))
+        both = changes.join(given, "review_id", "left")
+        old = F.when(F.col("old_created_at").isNotNull(), F.struct(F.col("old_created_at").alias("created_at"), F.col("old_root_cause").alias("root_cause")))
+        new = F.when(_labelled(), F.struct("created_at", F.col("_true_root_cause").alias("root_cause")))
+        moves = F.array(*[F.struct(F.coalesce(at, "given").alias("at"), F.lit(n).alias("sign")) for at, n in ((old, -1), (new, 1))])
+        moved = both.select(F.explode(moves).alias("move")).where("move.at IS NOT NULL").select("move.at.*", "move.sign")
+        deltas = [anomalies.group_day_counts(moved.where(F.col("sign") == n), as_of).selectExpr("root_cause", "day", f"{n} * n AS n", f"{n} * n_recent AS n_recent") for n in (-1, 1)]
+        before = _published(spark, f"{state_dir}/counts", counts, before=batch_id)
+        after = reduce(DataFrame.unionByName, [before, *deltas]).groupBy("root_cause", "day").agg(F.sum("n").alias("n"), F.sum("n_recent").alias("n_recent"))
+        after.where("n <> 0").write.mode("overwrite").parquet(f"{state_dir}/counts/batch_id={batch_id}")
+        scored = anomalies.score_day_counts(spark.read.schema(counts.schema).parquet(f"{state_dir}/counts/batch_id={batch_id}"), as_of)
+        scored.drop("_z").write.mode("overwrite").parquet(f"{state_dir}/alerts/batch_id={batch_id}")
+
+    return _run(version_changes(feed), handle, state_dir, available_now)
 
 
 def published_alerts(spark: SparkSession, state_dir: str, before_any: DataFrame | None = None) -> DataFrame:
@@ -237,84 +181,79 @@ def published_alerts(spark: SparkSession, state_dir: str, before_any: DataFrame
 def current_warehouse(
     spark: SparkSession, state_dir: str, base_feedback: DataFrame, base_tags: DataFrame, catalog: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """(feedback, feedback_tags) as upserted by every micro-batch so far."""
-    tagged = _tagged_current(FeedChangelog(spark, state_dir), catalog, None)
-    return merged_feedback(base_feedback, tagged), merged_tags(base_tags, tagged)
+    """(feedback, feedback_tags) with the versions that :func:`stream_ingest_alerts` has upserted so far."""
+    feedback, tags = base_feedback, base_tags
+    if _last_batch(spark, f"{state_dir}/upserts") is None:
+        return feedback, tags
+    stored = spark.read.schema(CHANGE_SCHEMA).option("basePath", f"{state_dir}/upserts").parquet(f"{state_dir}/upserts/batch_id=*")
+    newest = stored.groupBy("review_id").agg(F.max_by(F.struct(*FEED_COLUMNS), "feed_offset").alias("version")).select("version.*")
+    tagged = tag_offline(newest, catalog, keep=("ingested_at",))
+    columns = ("review_id", "created_at", "source", "product", "raw_text")
+    feedback = feedback.select(*columns).join(tagged.select("review_id"), "review_id", "left_anti").unionByName(tagged.select(*columns))
+    tags = tags.select(*TAG_COLUMNS).join(tagged.select("review_id"), "review_id", "left_anti")
+    return feedback, tags.unionByName(tagged.withColumnRenamed("ingested_at", "tagged_at").select(*TAG_COLUMNS))
 
 
 # ------------------------------------------------------------------ tag upsert
 
 
 def stream_tag_upsert(
-    spark: SparkSession,
-    feed: DataFrame,
-    state_dir: str,
-    available_now: bool = True,
-    compact_every: int = 20,
+    spark: SparkSession, feed: DataFrame, base_tags: DataFrame, catalog: DataFrame, state_dir: str, available_now: bool = True
 ):
-    """Per micro-batch: validate and record the deliveries; tags are upserted on read.
+    """Per micro-batch: tag the changed reviews offline and write the next version of the tag table.
 
-    A review's ``tagged_at`` is the arrival time of the micro-batch holding its
-    current version.
+    New tags are stamped with the batch's latest arrival time. A review whose current version
+    lacks a label has the tag of ``base_tags`` again, if there is one. Plain Parquet has no
+    ``MERGE``, so each version is written whole; versions that this run has replaced are removed.
     """
-    changelog = FeedChangelog(spark, state_dir, compact_every)
+    folder, written = f"{state_dir}/feedback_tags", []
+    base_tags = base_tags.select(*TAG_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(batch, batch_id)
-        changelog.compact(batch_id)
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        changes = storage.materialize(changes, "tag-changes")
+        at = F.lit(changes.agg(F.max("ingested_at")).first()[0]).cast("timestamp_ntz")
+        tagged = tag_offline(changes, catalog).withColumn("tagged_at", at).select(*TAG_COLUMNS)
+        untagged = changes.where(~_labelled()).select("review_id")
+        kept = _published(spark, folder, base_tags, before=batch_id).join(changes.select("review_id"), "review_id", "left_anti")
+        given = base_tags.join(untagged, "review_id", "left_semi")
+        kept.unionByName(given).unionByName(tagged).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        written.append(batch_id)
+        # the one before is what this batch would start from if it had to run again
+        while len(written) > 2:
+            storage.remove_own_dir(spark, f"{folder}/batch_id={written.pop(0)}")
 
-    return _run(feed, handle, state_dir, available_now)
+    return _run(version_changes(feed), handle, state_dir, available_now)
 
 
-def upserted_tags(spark: SparkSession, state_dir: str, base_tags: DataFrame, catalog: DataFrame) -> DataFrame:
-    """feedback_tags after every micro-batch so far."""
-    return merged_tags(base_tags, _tagged_current(FeedChangelog(spark, state_dir), catalog, None))
+def upserted_tags(spark: SparkSession, state_dir: str, base_tags: DataFrame) -> DataFrame:
+    """feedback_tags after the latest completed micro-batch."""
+    return _published(spark, f"{state_dir}/feedback_tags", base_tags.select(*TAG_COLUMNS))
 
 
 # ------------------------------------------------------------------ daily counts
 
+DAILY_SCHEMA = "day date, root_cause string, n long"
 
-def stream_daily_volume(
-    spark: SparkSession, feed: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = 20
-):
-    """Keep counts per (day, root cause) of current labelled versions, incrementally.
 
-    For the ids a micro-batch touches, the version before the batch is retracted
-    (-1 at its day and cause) and the version after it is added (+1); the deltas
-    update the previous batch's counts table (days x causes rows). A late row
-    lands in its own day; no row is dropped for lateness.
+def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, available_now: bool = True):
+    """Keep counts per (day, root cause) of current labelled versions.
+
+    Each changed review is taken from its old day and cause (-1) and added to its new ones
+    (+1); these changes update the previous batch's counts, a table of days x causes rows. A
+    late row lands in its own day; no row is dropped for lateness.
     """
-    changelog = FeedChangelog(spark, state_dir, compact_every)
-    daily_dir = f"{state_dir}/daily"
-
-    def counted(versions: DataFrame, sign: int) -> DataFrame:
-        labelled = versions.filter(
-            F.col("_true_sentiment").isNotNull()
-            & F.col("_true_root_cause").isNotNull()
-            & F.col("_true_urgency").isNotNull()
-        )
-        return labelled.select(
-            F.to_date("created_at").alias("day"), F.col("_true_root_cause").alias("root_cause"), F.lit(sign).alias("n")
-        )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(batch, batch_id)
-        touched = changelog.valid(batch_id, after=batch_id - 1).select("review_id").distinct()
-        before = changelog.current(batch_id - 1, touched)
-        after = changelog.current(batch_id, touched)
-        deltas = counted(before, -1).unionByName(counted(after, 1))
-        previous = _last_batch(spark, daily_dir, before=batch_id)
-        if previous is not None:
-            deltas = spark.read.parquet(f"{daily_dir}/batch_id={previous}").unionByName(deltas)
-        counts = deltas.groupBy("day", "root_cause").agg(F.sum("n").cast("long").alias("n"))
-        counts.filter(F.col("n") != 0).write.mode("overwrite").parquet(f"{daily_dir}/batch_id={batch_id}")
-        changelog.compact(batch_id)
-
-    return _run(feed, handle, state_dir, available_now)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        old = F.when(F.col("old_created_at").isNotNull(), F.struct(F.to_date("old_created_at").alias("day"), F.col("old_root_cause").alias("root_cause"), F.lit(-1).alias("n")))
+        new = F.when(_labelled(), F.struct(F.to_date("created_at").alias("day"), F.col("_true_root_cause").alias("root_cause"), F.lit(1).alias("n")))
+        moves = changes.select(F.explode(F.array(old, new)).alias("move")).where("move IS NOT NULL").select("move.*")
+        before = _published(spark, f"{state_dir}/daily", spark.createDataFrame([], DAILY_SCHEMA), before=batch_id)
+        counts = before.unionByName(moves).groupBy("day", "root_cause").agg(F.sum("n").cast("long").alias("n"))
+        counts.where("n <> 0").write.mode("overwrite").parquet(f"{state_dir}/daily/batch_id={batch_id}")
+
+    return _run(version_changes(feed), handle, state_dir, available_now)
 
 
 def published_daily_volume(spark: SparkSession, state_dir: str) -> DataFrame:
-    last = _last_batch(spark, f"{state_dir}/daily")
-    if last is None:
-        return spark.createDataFrame([], "day date, root_cause string, n long")
-    return spark.read.parquet(f"{state_dir}/daily/batch_id={last}")
+    """The counts after the latest completed micro-batch."""
+    return _published(spark, f"{state_dir}/daily", spark.createDataFrame([], DAILY_SCHEMA))
