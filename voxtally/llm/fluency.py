@@ -29,6 +29,8 @@ from voxtally.sources.storage import materialize
 NUMBERED = 1 << 20
 """At most so many frequent words get numbers, which are broadcast; the others are joined."""
 FREQUENT = 1024
+LEAST_PARTS = 64
+"""A small corpus is dealt to as many parts as a cluster has tasks to count them."""
 PART_PAIRS = 4_000_000
 BACKOFF = 0.4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -168,7 +170,7 @@ def score_fluency(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield rank[:-1][both] * FREQUENT + rank[1:][both]
 
     table = context.broadcast(sum_counters(docs.select("text"), frequent_pairs, FREQUENT * FREQUENT))
-    parts = max(1, vocabulary.total // PART_PAIRS)
+    parts = max(LEAST_PARTS, vocabulary.total // PART_PAIRS)
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
