@@ -18,13 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the shared folder, so a lost executor costs a re-read.
     """
     stars = materialize(_rooted(links.where("a <> b")), "links")
-    while True:
+    known = _checksum(stars)
+    while known[0]:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         wide = _tied(both, "b > a")
         closer = materialize(_rooted(_tied(_rooted(wide), "true")), "links")
-        if closer.exceptAll(stars).isEmpty():
-            return _named(stars)
-        stars = closer
+        before, known, stars = known, _checksum(closer), closer
+        if known == before:
+            break
+    return _named(stars)
+
+
+def _checksum(links: DataFrame) -> tuple[int, int]:
+    """The number of links and a digest of them all, which changes when any of them does."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def _rooted(links: DataFrame) -> DataFrame:
