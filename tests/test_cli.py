@@ -17,3 +17,10 @@ def test_cli_prints_a_result(spark, capsys):
     out = capsys.readouterr().out
     assert "pain_score" in out and "rank" in out
     assert spark.range(1).count() == 1
+
+
+def test_cli_prints_whole_values_on_request(spark, capsys):
+    main(["build_prompts", tables_dir("sf0.001"), "--show", "1"])
+    assert "Allowed values of urgency" not in capsys.readouterr().out
+    main(["build_prompts", tables_dir("sf0.001"), "--show", "1", "--full-width"])
+    assert "Allowed values of urgency" in capsys.readouterr().out

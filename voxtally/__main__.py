@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--full-width", action="store_true", help="print whole values, not their first 80 characters")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster partition settings")
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.show, truncate=80)
+        result.show(args.show, truncate=False if args.full_width else 80)
     if owned:
         spark.stop()
 
