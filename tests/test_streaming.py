@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,25 @@ def test_a_correction_without_labels_takes_the_review_back(spark, scratch_dir):
         causes = sorted(r.root_cause for r in fs.upserted_tags(spark, f"{state}-tags", tags).collect())
         seen.append((causes, sorted((r.root_cause, r.n) for r in fs.published_daily_volume(spark, f"{state}-daily").collect())))
     assert seen == [(["billing"], [("billing", 1)]), (["given"], []), (["given", "ui_ux"], [("ui_ux", 1)])]
+
+
+def test_reviews_share_an_entry_of_the_state():
+    """One call brings many reviews up to date: new, corrected, late and unlabelled ones."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value: tuple) -> None:
+            self.exists, self.get = True, value
+
+    def changed(*deliveries: tuple) -> list[tuple]:
+        columns = ["feed_offset", "review_id", "created_at", *fs.LABELS, "bucket"]
+        frames = [pd.DataFrame([(*row, "neutral", cause, "low", 3)], columns=columns) for *row, cause in deliveries]
+        found = [frame.astype(object).where(frame.notna(), None) for frame in fs._newer_versions((3,), iter(frames), state)]
+        return [tuple(row) for frame in found for row in frame[["review_id", "feed_offset", "old_created_at", "old_root_cause"]].to_numpy()]
+
+    state = State()
+    assert changed((5, "a", 100, "billing"), (9, "b", 200, "other"), (7, "b", 201, "late")) == [("a", 5, None, None), ("b", 9, None, None)]
+    assert changed((8, "b", 202, "late"), (6, "a", 101, None), (1, "c", 300, "ui_ux")) == [("a", 6, 100, "billing"), ("c", 1, None, None)]
+    assert changed((7, "a", 102, "other"), (7, "a", 102, "other")) == [("a", 7, None, None)]
+    assert changed((7, "a", 102, "other")) == []

@@ -35,9 +35,25 @@ from voxtally.sources.tables import FEEDBACK_FEED, FEEDBACK_TAGS
 TAG_COLUMNS = tuple(FEEDBACK_TAGS.fieldNames())
 LABELS = ("_true_sentiment", "_true_root_cause", "_true_urgency")
 
-VERSION_FIELDS = [T.StructField(c, T.TimestampNTZType() if c == "created_at" else FEEDBACK_FEED[c].dataType) for c in FEED_COLUMNS]
-CHANGE_SCHEMA = T.StructType([*VERSION_FIELDS, T.StructField("old_created_at", T.TimestampNTZType()), T.StructField("old_root_cause", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("feed_offset", T.LongType()), T.StructField("created_at", T.TimestampNTZType()), T.StructField("root_cause", T.StringType())])
+STATE_GROUPS = 1 << 13
+"""Groups of reviews, by a hash of the id, that each share one entry of Spark's state.
+
+Calling Python costs far more than comparing two versions, so a micro-batch makes this many
+calls at most, however many reviews it brings. A checkpoint can't go on with another number.
+"""
+VERSION_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "created_at" else FEEDBACK_FEED[c].dataType) for c in FEED_COLUMNS])
+OLD_SCHEMA = T.StructType([T.StructField("old_created_at", T.LongType()), T.StructField("old_root_cause", T.StringType())])
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.TimestampNTZType()) if f.name.endswith("created_at") else f for f in (*VERSION_SCHEMA, *OLD_SCHEMA)]
+)
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.ArrayType(T.StringType())),
+        T.StructField("feed_offset", T.ArrayType(T.LongType())),
+        T.StructField("created_at", T.ArrayType(T.LongType())),
+        T.StructField("root_cause", T.ArrayType(T.StringType())),
+    ]
+)
 
 
 def feed_stream(
@@ -52,33 +68,42 @@ def feed_stream(
     return reader.parquet(folder)
 
 
-def _newer_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on the newest of a review's deliveries if it is newer than the version in the state."""
-    old_offset, old_created_at, old_cause = state.get if state.exists else (None, None, None)
-    newest = None
+def _newer_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on each review's newest delivery if it is newer than the version in the group's state."""
+    versions = {name: version for name, *version in zip(*state.get, strict=True)} if state.exists else {}
+    newest: dict[str, tuple] = {}
     for frame in frames:
-        row = frame.iloc[[int(frame["feed_offset"].to_numpy().argmax())]]
-        if newest is None or row["feed_offset"].iloc[0] > newest["feed_offset"].iloc[0]:
-            newest = row
-    offset = int(newest["feed_offset"].iloc[0])
-    if old_offset is None or offset > old_offset:
-        labelled = bool(newest[list(LABELS)].notna().to_numpy().all())
-        created_at = newest["created_at"].iloc[0].to_pydatetime() if labelled else None
-        state.update((offset, created_at, newest["_true_root_cause"].iloc[0] if labelled else None))
-        yield newest.assign(old_created_at=pd.Series([old_created_at], newest.index, "datetime64[us]"), old_root_cause=old_cause)
-
-
-def version_changes(feed: DataFrame) -> DataFrame:
+        names = frame.columns.tolist()
+        review, offset = names.index("review_id"), names.index("feed_offset")
+        for row in zip(*[frame[name].tolist() for name in names], strict=True):
+            if row[review] not in newest or row[offset] > newest[row[review]][offset]:
+                newest[row[review]] = row
+    newest = {name: row for name, row in newest.items() if name not in versions or row[offset] > versions[name][0]}
+    if not newest:
+        return
+    changes = pd.DataFrame(list(newest.values()), columns=names).drop(columns="bucket")
+    old = [versions.get(name, (None, None, None)) for name in newest]
+    counted = changes[["created_at", "_true_root_cause"]].astype(object).where(changes[list(LABELS)].notna().all(axis=1), None)
+    versions.update(zip(newest, zip(changes["feed_offset"].tolist(), *[counted[name].tolist() for name in counted], strict=True), strict=True))
+    state.update((list(versions), *map(list, zip(*versions.values(), strict=True))))
+    yield changes.assign(old_created_at=[created_at for _, created_at, _ in old], old_root_cause=[cause for _, _, cause in old])
+
+
+def version_changes(feed: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
     """The new current version of every review that a micro-batch changes, as a stream.
 
     ``old_created_at`` and ``old_root_cause`` are those of the version before; null if there
     was none or if it lacked a label and so didn't count. Late deliveries that are older than
-    the current version change nothing.
+    the current version change nothing. ``columns`` are those of the new version to pass on,
+    which must include the id, the offset, the time and the labels.
     """
     ship_package(feed.sparkSession)
-    return ingest_feed(feed).groupBy("review_id").applyInPandasWithState(
-        _newer_version, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    # whole seconds since 1970, since pandas has no room for every date
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', created_at)")
+    rows = ingest_feed(feed).select(*columns).withColumns({"created_at": seconds, "bucket": F.pmod(F.xxhash64("review_id"), F.lit(STATE_GROUPS))})
+    schema = T.StructType([*[VERSION_SCHEMA[c] for c in columns], *OLD_SCHEMA])
+    changes = rows.groupBy("bucket").applyInPandasWithState(_newer_versions, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return changes.withColumns({c: F.expr(f"timestampadd(SECOND, {c}, TIMESTAMP_NTZ '1970-01-01 00:00:00')") for c in ("created_at", "old_created_at")})
 
 
 def _run(changes: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, available_now: bool):
@@ -251,7 +276,7 @@ def stream_daily_volume(spark: SparkSession, feed: DataFrame, state_dir: str, av
         counts = before.unionByName(moves).groupBy("day", "root_cause").agg(F.sum("n").cast("long").alias("n"))
         counts.where("n <> 0").write.mode("overwrite").parquet(f"{state_dir}/daily/batch_id={batch_id}")
 
-    return _run(version_changes(feed), handle, state_dir, available_now)
+    return _run(version_changes(feed, ("feed_offset", "review_id", "created_at", *LABELS)), handle, state_dir, available_now)
 
 
 def published_daily_volume(spark: SparkSession, state_dir: str) -> DataFrame:
