@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,23 @@ def test_calls_are_paced(spark, scratch_dir):
     times = classify.classify_batches(requests, _recording(f"{scratch_dir}/paced.txt"), pause=0.4, concurrency=1).select("responded_at")
     moments = sorted(r[0] for r in times.collect())
     assert all((b - a).total_seconds() >= 0.4 for a, b in zip(moments, moments[1:]))
+
+
+def test_replies_to_many_requests_come_in_one_lot():
+    requests = pd.DataFrame({"batch_id": [1, 2, 3], "item_ids": [["a"], ["b"], ["c"]], "system": "s", "prompt": ["x", "y", "z"], "first_attempt": 1})
+
+    def answer(system: str, prompt: str, max_tokens: int) -> list:
+        if prompt == "y":
+            raise ValueError(prompt)
+        return [{"type": "text", "text": prompt}]
+
+    found = list(classify._call_batches(lambda: answer, 10, 0.0, 2, 0.0)(iter([requests])))
+    assert len(found) == 1
+    assert found[0][["batch_id", "attempt", "error"]].to_numpy().tolist() == [[1, 1, None], [2, 1, "ValueError: y"], [2, 2, "ValueError: y"], [3, 1, None]]
+
+
+def test_a_backend_without_a_bound_gets_all_requests_in_one_round(spark, scratch_dir):
+    rows, store = _feed_rows(spark, 25), f"{scratch_dir}/one-round"
+    tagged = classify.tag_live(spark, rows, lambda: classify.TemplateMatchBackend([], {}), store, round_batches=1, concurrency=None, pause=0.0)
+    assert tagged.where("tag_status = 'ok'").count() == 25
+    assert os.listdir(f"{store}/replies") == ["run=1"]

@@ -67,8 +67,8 @@ def _call_batches(
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()
         for frame in frames:
+            out = []
             for row in frame.itertuples(index=False):
-                out = []
                 for k in range(max_attempts):
                     if k:
                         time.sleep(pause + backoff * 2 ** (k - 1))
@@ -80,8 +80,8 @@ def _call_batches(
                         break
                     except Exception as exc:
                         out.append((*head, None, f"{type(exc).__name__}: {exc}", _utc_now()))
-                yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
                 time.sleep(pause)
+            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
     return run
 
@@ -143,7 +143,7 @@ def answer_rows(
     store: str,
     batch_size: int = 10,
     round_batches: int = 8,
-    concurrency: int = 8,
+    concurrency: int | None = 8,
     **call_options,
 ) -> None:
     """Send the rows (review_id, created_at, raw_text) that have neither a tag nor a stored reply.
@@ -152,21 +152,29 @@ def answer_rows(
     Each task's replies are stored as soon as the task ends, also if the run is stopped
     before the round is over (this needs a shared folder that can rename files). With
     ``round_batches`` up to ``concurrency``, a task makes a single call, so a stopped run
-    loses only the calls it was waiting for; larger rounds start fewer jobs.
+    loses only the calls it was waiting for; larger rounds start fewer jobs. Without
+    ``concurrency``, for a backend that takes any number of calls at once, all requests go
+    out in a single round on every core there is.
     """
     folder = f"{store}/replies"
     runs = [int(n.removeprefix("run=")) for n in storage.list_names(spark, folder) if n.startswith("run=")]
     run_no = max(runs, default=0) + 1
     pending = resume_tagging(rows, stored_tags, stored_replies(spark, store))
-    requests = number_rows(batch_requests(pending, batch_size, namespace=run_no), "batch_id")
-    requests = storage.materialize(requests, "requests")
+    requests = batch_requests(pending, batch_size, namespace=run_no)
+
+    def send(part: DataFrame, run: int) -> None:
+        responses = classify_batches(part, backend_factory, concurrency=None, namespace=f"run-{run_no}", **call_options)
+        committed = responses.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        committed.parquet(f"{folder}/run={run}")
+
+    if concurrency is None:
+        send(requests, run_no)
+        return
+    requests = storage.materialize(number_rows(requests, "batch_id"), "requests")
     tasks = min(concurrency, round_batches)
     for number, first in enumerate(range(1, max(requests.count(), 1) + 1, round_batches)):
         part = requests.where(F.col("seq").between(first, first + round_batches - 1))
-        part = part.repartitionById(tasks, F.pmod("seq", F.lit(tasks)).cast("int"))
-        responses = classify_batches(part, backend_factory, concurrency=None, namespace=f"run-{run_no}", **call_options)
-        committed = responses.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        committed.parquet(f"{folder}/run={run_no + number}")
+        send(part.repartitionById(tasks, F.pmod("seq", F.lit(tasks)).cast("int")), run_no + number)
 
 
 def tag_live(
