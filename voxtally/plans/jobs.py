@@ -473,7 +473,8 @@ def _template_backend(spark: SparkSession, root: str):
 
 
 def _pace(backend_factory, call_options: dict) -> dict:
-    return {"pause": CALLER_PAUSE if backend_factory else 0.0} | call_options
+    """Bound the rate of calls to a caller's backend; the offline one may run on every core."""
+    return ({"pause": CALLER_PAUSE} if backend_factory else {"pause": 0.0, "concurrency": None}) | call_options
 
 
 def classify_batches(spark: SparkSession, root: str, backend_factory=None, out: str | None = None, **call_options) -> DataFrame:
@@ -508,11 +509,9 @@ def tag_backlog(
 
     Call it again with the same ``store`` to go on after a stop.
     """
-    # calls to the offline backend cost nothing, so they need no round of their own
-    paced = _pace(backend_factory, call_options if backend_factory else {"round_batches": 10_000} | call_options)
     new_tags = backlog(
         spark, tables.read_feedback(spark, root), tables.read_tags(spark, root), backend_factory or _template_backend(spark, root),
-        store or new_run_dir(spark, "tag-backlog"), tagged_at, **paced,
+        store or new_run_dir(spark, "tag-backlog"), tagged_at, **_pace(backend_factory, call_options),
     )
     path = out or f"{new_run_dir(spark, 'tag-backlog')}/feedback_tags"
     new_tags.write.parquet(path)
