@@ -165,3 +165,17 @@ def test_reviews_share_an_entry_of_the_state():
     assert changed((8, "b", 202, "late"), (6, "a", 101, None), (1, "c", 300, "ui_ux")) == [("a", 6, 100, "billing"), ("c", 1, None, None)]
     assert changed((7, "a", 102, "other"), (7, "a", 102, "other")) == [("a", 7, None, None)]
     assert changed((7, "a", 102, "other")) == []
+
+
+def test_earlier_versions_are_typed_columns():
+    """Columns of Python objects, all None for new reviews, take a look at every value to put together."""
+
+    class State:
+        exists = False
+
+        def update(self, value: tuple) -> None:
+            self.exists = True
+
+    rows = pd.DataFrame([(1, "a", 100, "neutral", "billing", "low", 3)], columns=["feed_offset", "review_id", "created_at", *fs.LABELS, "bucket"])
+    (changes,) = fs._newer_versions((3,), iter([rows]), State())
+    assert object not in changes[["old_created_at", "old_root_cause"]].dtypes.tolist()

@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,23 +71,29 @@ def feed_stream(
 
 def _newer_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass on each review's newest delivery if it is newer than the version in the group's state."""
-    versions = {name: version for name, *version in zip(*state.get, strict=True)} if state.exists else {}
-    newest: dict[str, tuple] = {}
+    newest = pd.DataFrame()
     for frame in frames:
-        names = frame.columns.tolist()
-        review, offset = names.index("review_id"), names.index("feed_offset")
-        for row in zip(*[frame[name].tolist() for name in names], strict=True):
-            if row[review] not in newest or row[offset] > newest[row[review]][offset]:
-                newest[row[review]] = row
-    newest = {name: row for name, row in newest.items() if name not in versions or row[offset] > versions[name][0]}
-    if not newest:
+        newest = pd.concat([newest, frame]) if len(newest) else frame
+        if not newest["review_id"].is_unique:
+            latest_first = np.argsort(-newest["feed_offset"].to_numpy(), kind="stable")
+            newest = newest.take(np.sort(latest_first[~newest["review_id"].take(latest_first).duplicated()]))
+    known = [np.array(column, object) for column in state.get] if state.exists else [np.empty(0, object)] * len(STATE_SCHEMA)
+    at = pd.Index(known[0]).get_indexer(newest["review_id"])
+    newer = at < 0
+    newer[~newer] = newest["feed_offset"].to_numpy()[~newer] > known[1][at[~newer]]
+    if not newer.any():
         return
-    changes = pd.DataFrame(list(newest.values()), columns=names).drop(columns="bucket")
-    old = [versions.get(name, (None, None, None)) for name in newest]
-    counted = changes[["created_at", "_true_root_cause"]].astype(object).where(changes[list(LABELS)].notna().all(axis=1), None)
-    versions.update(zip(newest, zip(changes["feed_offset"].tolist(), *[counted[name].tolist() for name in counted], strict=True), strict=True))
-    state.update((list(versions), *map(list, zip(*versions.values(), strict=True))))
-    yield changes.assign(old_created_at=[created_at for _, created_at, _ in old], old_root_cause=[cause for _, _, cause in old])
+    changes, at = newest[newer].drop(columns="bucket"), at[newer]
+    old = [np.append(column, None)[at] for column in known]
+    labelled = changes[list(LABELS)].notna().all(axis=1)
+    counted = [changes[name].astype(object).where(labelled, None) for name in ("created_at", "_true_root_cause")]
+    for i, column in enumerate((changes["review_id"], changes["feed_offset"], *counted)):
+        values = column.to_numpy(object)
+        known[i][at[at >= 0]] = values[at >= 0]
+        known[i] = np.append(known[i], values[at < 0])
+    state.update(tuple(column.tolist() for column in known))
+    # columns of Python objects that are all None take long to put together
+    yield changes.assign(old_created_at=pd.array(old[2], "Int64"), old_root_cause=pd.array(old[3], "string"))
 
 
 def version_changes(feed: DataFrame, columns: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
