@@ -167,6 +167,22 @@ def test_reviews_share_an_entry_of_the_state():
     assert changed((7, "a", 102, "other")) == []
 
 
+def test_tags_pass_no_text_through_python(spark, scratch_dir, monkeypatch):
+    """The tag stream takes along what its result needs, which leaves out the reviews' texts."""
+    passed, changes = [], fs.version_changes
+
+    def watched(*given):
+        passed.append(changes(*given))
+        return passed[-1]
+
+    monkeypatch.setattr(fs, "version_changes", watched)
+    folder, landing = tables_dir("sf0.001"), f"{scratch_dir}/narrow/landing"
+    tables.read_feed(spark, folder).limit(20).write.parquet(landing)
+    tags, catalog = tables.read_tags(spark, folder), tables.read_catalog(spark, folder)
+    fs.stream_tag_upsert(spark, fs.feed_stream(spark, landing), tags, catalog, f"{scratch_dir}/narrow/state")
+    assert not {"raw_text", "source", "product"} & set(passed[0].columns)
+
+
 def test_earlier_versions_are_typed_columns():
     """Columns of Python objects, all None for new reviews, take a look at every value to put together."""
 

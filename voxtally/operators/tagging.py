@@ -78,12 +78,15 @@ def _with_summary(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def tag_offline(latest: DataFrame, catalog: DataFrame, with_offset: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def tag_offline(
+    latest: DataFrame, catalog: DataFrame, with_offset: bool = False, keep: tuple[str, ...] = (), columns: tuple[str, ...] = TAGGED_COLUMNS
+) -> DataFrame:
     """Tag rows from their ground-truth label columns; rows missing any label are left out.
 
     The labels are taken unchanged (no validation), the summary comes from the
     cause catalogue. The text is never read. ``with_offset`` keeps ``feed_offset``,
-    and ``keep`` names further columns to carry along.
+    and ``keep`` names further columns to carry along. ``columns`` are those of the
+    tagged rows to return; ``latest`` needs no others, but for the labels.
     """
     labelled = latest.filter(
         F.col("_true_sentiment").isNotNull()
@@ -92,17 +95,13 @@ def tag_offline(latest: DataFrame, catalog: DataFrame, with_offset: bool = False
     )
     extra = [*(["feed_offset"] if with_offset else []), *keep]
     rows = labelled.select(
-        "review_id",
-        "created_at",
-        "source",
-        "product",
-        "raw_text",
+        *[c for c in columns if c not in ("sentiment", "root_cause", "urgency", "summary")],
         F.col("_true_sentiment").alias("sentiment"),
         F.col("_true_root_cause").alias("root_cause"),
         F.col("_true_urgency").alias("urgency"),
         *extra,
     )
-    return _with_summary(rows, catalog).select(*TAGGED_COLUMNS, *extra)
+    return _with_summary(rows, catalog).select(*columns, *extra)
 
 
 def summarize_by_cause(tags: DataFrame, catalog: DataFrame) -> DataFrame:

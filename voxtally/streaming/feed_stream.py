@@ -244,7 +244,7 @@ def stream_tag_upsert(
     def handle(changes: DataFrame, batch_id: int) -> None:
         changes = storage.materialize(changes, "tag-changes")
         at = F.lit(changes.agg(F.max("ingested_at")).first()[0]).cast("timestamp_ntz")
-        tagged = tag_offline(changes, catalog).withColumn("tagged_at", at).select(*TAG_COLUMNS)
+        tagged = tag_offline(changes, catalog, columns=TAG_COLUMNS[:-1]).withColumn("tagged_at", at)
         untagged = changes.where(~_labelled()).select("review_id")
         kept = _published(spark, folder, base_tags, before=batch_id).join(changes.select("review_id"), "review_id", "left_anti")
         given = base_tags.join(untagged, "review_id", "left_semi")
@@ -254,7 +254,7 @@ def stream_tag_upsert(
         while len(written) > 2:
             storage.remove_own_dir(spark, f"{folder}/batch_id={written.pop(0)}")
 
-    return _run(version_changes(feed), handle, state_dir, available_now)
+    return _run(version_changes(feed, ("feed_offset", "review_id", "created_at", *LABELS, "ingested_at")), handle, state_dir, available_now)
 
 
 def upserted_tags(spark: SparkSession, state_dir: str, base_tags: DataFrame) -> DataFrame:
