@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from voxtally.operators import clusters
 from voxtally.operators.clusters import complaint_clusters, linked_sets
 from voxtally.operators.components import connected_components
 
@@ -62,6 +63,20 @@ def test_linked_sets_equal_all_pairs(spark, percent):
     assert 5 < len(set(expected.values())) < len(sets)
 
 
+def test_variants_of_a_short_wording_are_not_compared(spark, monkeypatch):
+    """Four of six words are too few, which the place of the common words in the sets tells."""
+    compared, alike = [], clusters._alike
+
+    def watched(pairs, *given):
+        compared.append(pairs.count())
+        return alike(pairs, *given)
+
+    monkeypatch.setattr(clusters, "_alike", watched)
+    sets = spark.createDataFrame([(f"s{i}", ["a", "b", "c", "d", f"w{i}"]) for i in range(40)], "set string, words array<string>")
+    assert linked_sets(sets).count() == 0
+    assert compared == [0, 0]
+
+
 def test_exactly_seven_tenths_is_alike(spark):
     at = dt.datetime(2026, 8, 20)
     late = dt.datetime(2026, 8, 28, 17)

@@ -47,21 +47,32 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, set, n): pairs of a set's first words, and single ones where long sets take part."""
+    """(key, set, n, most): pairs of a set's first words, and single ones where long sets take part.
+
+    If a key's words are the first that two sets share, all others they share come after them.
+    So few are left that only a set of at most ``most`` words can be alike.
+    """
     differing = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int")
     first = F.slice("words", 1, differing + 2)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.concat_ws(" ", x, y))))
-    none = F.array().cast("array<string>")
-    keys = F.concat(
-        F.when(F.col("n") <= LONG_SET, pairs).otherwise(none),
-        F.when(F.col("n") * 100 > LONG_SET * percent, F.slice("words", 1, differing + 1)).otherwise(none),
+    # with each key, how many words of the set can be common: its own and those after it
+    pairs = F.flatten(
+        F.transform(
+            first,
+            lambda x, i: F.transform(
+                F.slice(first, i + 2, F.size(first)), lambda y, j: F.struct(F.concat_ws(" ", x, y).alias("key"), (F.col("n") - i - j).alias("common"))
+            ),
+        )
     )
-    return sets.select(F.explode(keys).alias("key"), "set", "n")
+    single = F.transform(F.slice("words", 1, differing + 1), lambda x, i: F.struct(x.alias("key"), (F.col("n") - i).alias("common")))
+    none = F.array().cast("array<struct<key: string, common: int>>")
+    keys = F.concat(F.when(F.col("n") <= LONG_SET, pairs).otherwise(none), F.when(F.col("n") * 100 > LONG_SET * percent, single).otherwise(none))
+    most = F.floor(F.col("key.common") * (100 + percent) / percent).cast("int") - F.col("n")
+    return sets.select(F.explode(keys).alias("key"), "set", "n").select("key.key", "set", "n", most.alias("most"))
 
 
 def _fits(percent: int) -> Column:
-    """Whether the sizes of ``x`` and ``y`` allow the similarity at all."""
-    return F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+    """Whether the sizes of ``x`` and ``y`` allow the similarity, given the key that they share."""
+    return F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND x.n <= y.most AND y.n <= x.most")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -84,18 +95,21 @@ def linked_sets(sets: DataFrame, percent: int = 70) -> DataFrame:
     sets = materialize(_rarest_first(sets), "word-sets")
     keys = materialize(_keys(sets, percent), "set-keys")
 
-    centers = [F.min_by(F.struct("set", "n"), F.xxhash64("set", F.lit(turn))) for turn in range(CENTERS)]
+    centers = [F.min_by(F.struct("set", "n", "most"), F.xxhash64("set", F.lit(turn))) for turn in range(CENTERS)]
     first = keys.groupBy("key").agg(F.array(*centers).alias("centers"), F.count("*").alias("sets")).where("sets > 1")
-    met = keys.select("key", F.struct("set", "n").alias("x")).join(first, "key").select("x", F.explode("centers").alias("y"))
+    met = keys.select("key", F.struct("set", "n", "most").alias("x")).join(first, "key").select("x", F.explode("centers").alias("y"))
     met = met.where(F.expr("x.set <> y.set") & _fits(percent))
     links = materialize(_alike(met.select(F.col("y.set").alias("a"), F.col("x.set").alias("b")), sets, percent), "alike-sets")
     groups = connected_components(links)
 
-    grouped = keys.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "n", F.coalesce("component", "set").alias("group"))
+    grouped = keys.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "n", "most", F.coalesce("component", "set").alias("group"))
     grouped = materialize(grouped, "grouped-keys")
     apart = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
     grouped = grouped.join(apart, "key", "left_semi")
-    met = grouped.alias("x").join(grouped.alias("y"), F.expr("x.key = y.key AND x.group < y.group") & _fits(percent))
+    # the smaller set of a pair needs room for one of its own size, which few have where a common wording varies
+    smaller = grouped.where("most >= n").alias("x")
+    ordered = F.expr("x.key = y.key AND x.group <> y.group AND (x.n < y.n OR x.n = y.n AND x.set < y.set)")
+    met = smaller.join(grouped.alias("y"), ordered & _fits(percent))
     more = _alike(met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), sets, percent)
     of_set = grouped.select("set", "group").distinct()
     more = more.join(of_set.select(F.col("set").alias("a"), F.col("group").alias("x")), "a").join(of_set.select(F.col("set").alias("b"), F.col("group").alias("y")), "b")
